@@ -1,0 +1,65 @@
+"""Each account's seven-day activation flag, kept current as events arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from runrate.functions.dates import date_of
+from runrate.operators.activation import WINDOW_DAYS
+from runrate.sources.warehouse import Warehouse
+from runrate.streaming.sinks import DEFAULT_BUCKETS, Split, SplitTable, start_stream
+from runrate.vocabulary import ACCOUNT_ACTIONS, SIGNUP
+
+
+class LiveActivation:
+    """Maintains ``account_activation``, with one row per account that has signed up.
+
+    A streaming aggregation remembers each account's first signup date and the dates on which it
+    took a core action: at most one entry per calendar day, however many events there were. An
+    earlier signup that arrives late can therefore move the window and undo an activation.
+    """
+
+    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> None:
+        self._warehouse = warehouse
+        by_account = Split.by_hash(["account_id"], buckets)
+        self._flags = SplitTable(warehouse, "account_activation", by_account)
+
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job on a stream of events."""
+        updates = _flag_updates(events)
+        return start_stream(updates, self.apply_batch, self._warehouse, "live_activation", every)
+
+    def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
+        """Store the flags that one micro-batch has updated, unless they are stored already."""
+        updates.persist()
+        try:
+            # Evaluated even for a batch that is stored, since Spark commits its state that way.
+            buckets = self._flags.split.values_in(updates)
+            if self._flags.awaits(batch_id):
+                self._flags.upsert(updates, updates.select("account_id"), buckets, batch_id)
+        finally:
+            updates.unpersist()
+
+    def flags(self) -> DataFrame:
+        """The current row of each account."""
+        return self._flags.read()
+
+
+def _flag_updates(events: DataFrame) -> DataFrame:
+    name, day, signup = F.col("event_name"), date_of("event_timestamp"), F.col("signup_date")
+    remembered = (
+        events.where(F.col("account_id").isNotNull() & name.isin(SIGNUP, *ACCOUNT_ACTIONS))
+        .groupBy("account_id")
+        .agg(
+            F.min(F.when(name == SIGNUP, day)).alias("signup_date"),
+            F.collect_set(F.when(name != SIGNUP, day)).alias("action_dates"),
+        )
+    )
+    in_window = F.filter(
+        "action_dates", lambda acted: F.datediff(acted, signup).between(0, WINDOW_DAYS - 1)
+    )
+    return (
+        remembered.where(signup.isNotNull())
+        .select("account_id", signup, F.array_min(in_window).alias("first_activation_date"))
+        .withColumn("activated_7d_flag", F.col("first_activation_date").isNotNull())
+    )

@@ -1,0 +1,59 @@
+"""Alerts for sales when an account becomes a product-qualified lead."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from runrate.functions.columns import or_else
+from runrate.operators import leads
+from runrate.operators.frames import lookup
+from runrate.sources.warehouse import Warehouse
+from runrate.streaming.sinks import DEFAULT_BUCKETS, Split, SplitTable, start_stream
+from runrate.vocabulary import SIGNUP
+
+
+class LeadAlerts:
+    """Maintains ``lead_alerts``, with one row per qualified account, from a stream of events.
+
+    A signup that arrives late can move an account's window to any earlier time, so all earlier
+    signals may matter again. They are kept as rows of ``lead_signals`` rather than as streaming
+    state, which for a very active account would outgrow a task. Signals after the window's
+    current end can never matter, as it only moves back, and are not kept.
+    """
+
+    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> None:
+        self._warehouse = warehouse
+        self._bucket = Split.by_hash(["account_id"], buckets)
+        self._signals = SplitTable(warehouse, "lead_signals", self._bucket)
+        self._alerts = SplitTable(warehouse, "lead_alerts", self._bucket)
+
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job on a stream of events."""
+        return start_stream(events, self.apply_batch, self._warehouse, "lead_alerts", every)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch to each table that does not have it yet."""
+        incoming = leads.named_events(batch, "account_id", (SIGNUP, *leads.SIGNALS)).drop("name")
+        buckets = self._bucket.values_in(incoming)
+        if self._signals.awaits(batch_id):
+            self._signals.append(self._still_relevant(incoming, buckets), batch_id)
+        if self._alerts.awaits(batch_id):
+            touched = incoming.select("account_id").distinct()
+            signals = self._signals.read(buckets)
+            if self._alerts.exists():
+                signals = lookup(signals, touched, ["account_id"], "left_semi")
+            self._alerts.upsert(leads.qualifications(signals), touched, buckets, batch_id)
+
+    def alerts(self) -> DataFrame:
+        """The current alerts; withdrawn ones are gone."""
+        return self._alerts.read()
+
+    def _still_relevant(self, incoming: DataFrame, buckets: list) -> DataFrame:
+        known = incoming
+        if self._signals.exists():
+            known = known.unionByName(self._signals.read(buckets))
+        return (
+            incoming.join(leads.signup_windows(known, "account_id"), "account_id", "left")
+            .where(or_else(F.col("event_timestamp") <= F.col("window_end"), True))
+            .select(*incoming.columns)
+        )

@@ -1,0 +1,98 @@
+"""Warehouse tables as targets of batch-by-batch updates, and starting a stream that feeds them."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from runrate.functions.dates import first_of_month
+from runrate.sources.warehouse import Warehouse, gathered
+
+# Buckets set how little of a table a small batch rewrites, not how many tasks write it.
+DEFAULT_BUCKETS = 8
+
+
+@dataclass(frozen=True)
+class Split:
+    """How a table's rows are divided among folders: a column's name and its expression."""
+
+    name: str
+    value: Column
+
+    @classmethod
+    def by_month(cls, name: str, moment: str) -> "Split":
+        """One folder per month of a date or timestamp column."""
+        return cls(name, first_of_month(moment))
+
+    @classmethod
+    def by_hash(cls, key: Sequence[str], buckets: int) -> "Split":
+        """A fixed number of folders, by the hash of a key. The name records that number."""
+        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+
+    def values_in(self, rows: DataFrame) -> list:
+        """The splits that the rows belong to: at most one value per month or bucket."""
+        return [row[0] for row in rows.select(self.value).distinct().collect()]
+
+
+class SplitTable:
+    """A warehouse table of which each batch reads and rewrites only the splits it touches."""
+
+    def __init__(self, warehouse: Warehouse, name: str, split: Split) -> None:
+        self.split = split
+        self._table = warehouse.table(name, split.name)
+        if self._table.exists() and split.name not in self._table.read().columns:
+            raise ValueError(f"{name} was created with another split than {split.name}")
+
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return self._table.exists()
+
+    def awaits(self, batch_id: int) -> bool:
+        """Whether the micro-batch has yet to be applied to this table."""
+        return self._table.awaits(batch_id)
+
+    def read(self, splits: list | None = None) -> DataFrame:
+        """The stored rows, or those of the given splits, without the split column."""
+        return self._table.read(splits).drop(self.split.name)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows to the table."""
+        self._table.append(self._arranged(rows), batch_id)
+
+    def rewrite(self, rows: DataFrame, splits: list, batch_id: int | None = None) -> None:
+        """Make ``rows`` the whole content of the given splits."""
+        self._table.replace_splits(self._arranged(rows), splits, batch_id)
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, splits: list, batch_id: int) -> None:
+        """Remove the stored rows that have one of the ``keys``, and add ``rows``."""
+        if self.exists():
+            kept = self._table.read(splits).join(keys, keys.columns, "left_anti")
+            rows = rows.unionByName(kept.select(*rows.columns))
+        self.rewrite(rows, splits, batch_id)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return gathered(rows.withColumn(self.split.name, self.split.value), self.split.name)
+
+
+def start_stream(
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Feed a stream to ``apply_batch``, resuming from the checkpoint kept in the warehouse.
+
+    With ``every``, such as '1 minute', the query runs until it is stopped. Without, it ends once
+    it has processed everything that has arrived.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        rows.writeStream.foreachBatch(apply_batch)
+        .outputMode("update")
+        .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}")
+        .trigger(**trigger)
+        .start()
+    )
