@@ -1,7 +1,8 @@
 """Sets of up to 64 consecutive days, held as the bits of one integer.
 
 Unlike a distinct count or a collected set, a day set is a fixed-size aggregate: it is combined
-before the shuffle and needs no shuffle of its own. Days are given as day numbers.
+before the shuffle and needs no shuffle of its own. Days are given as day numbers. Longer
+histories are kept as one set per :func:`block` of days.
 """
 
 from pyspark.sql import Column
@@ -9,31 +10,59 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import ColumnOrName, column, or_else
 
-CAPACITY = 64
+_BLOCK_BITS = 6
+_LAST_POSITION = 2**_BLOCK_BITS - 1
+
+
+def block(day: ColumnOrName) -> Column:
+    """Number of the block of 64 days that holds the day."""
+    return F.shiftright(day, _BLOCK_BITS)
+
+
+def first_day(number: ColumnOrName) -> Column:
+    """First day of a numbered block."""
+    return F.shiftleft(number, _BLOCK_BITS)
+
+
+def last_day(number: ColumnOrName) -> Column:
+    """Last day of a numbered block."""
+    return first_day(number) + _LAST_POSITION
 
 
 def collect(day: Column) -> Column:
-    """Aggregate days that lie within 64 days of each other into a day set, skipping nulls."""
-    return or_else(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit(day))), 0)
+    """Aggregate days that lie within 64 days of each other into a set, skipping nulls."""
+    return or_else(F.bit_or(_shift("shiftleft", F.lit(1), _position(day))), 0)
 
 
 def count_dates(day: ColumnOrName) -> Column:
     """Aggregate: the number of distinct dates, all of which lie within 64 days of each other."""
-    return F.bit_count(collect(F.unix_date(column(day)))).cast("bigint")
+    return F.bit_count(collect(F.unix_date(day))).cast("bigint")
+
+
+def between(first: ColumnOrName, last: ColumnOrName, number: ColumnOrName) -> Column:
+    """The set of the days ``first`` through ``last`` that lie in a block they overlap."""
+    lowest = _position(F.greatest(first, first_day(number)))
+    highest = _position(F.least(last, last_day(number)))
+    up_to_highest = _shift("shiftrightunsigned", F.lit(-1), _LAST_POSITION - highest)
+    return _shift("shiftleft", F.lit(-1), lowest).bitwiseAND(up_to_highest)
 
 
 def contains(days: ColumnOrName, day: Column) -> Column:
     """Whether the set holds the day."""
-    return F.getbit(days, _bit(day)) == 1
+    return F.getbit(days, _position(day)) == 1
 
 
 def distance_to_next(days: ColumnOrName, day: Column) -> Column:
-    """Days from ``day`` to the next member of a set that starts at a multiple of 64, or null."""
-    from_day = F.call_function("shiftrightunsigned", column(days), _bit(day))
-    later = F.shiftrightunsigned(from_day, 1)
+    """Days from ``day`` to the next member of its block's set; null if there is none."""
+    later = F.shiftrightunsigned(_shift("shiftrightunsigned", column(days), _position(day)), 1)
     # Subtracting 1 flips every bit up to and including the lowest one that is set.
     return F.when(later != 0, F.bit_count(later.bitwiseXOR(later - 1)))
 
 
-def _bit(day: Column) -> Column:
-    return F.pmod(day, F.lit(CAPACITY))
+def _position(day: Column) -> Column:
+    return day.bitwiseAND(_LAST_POSITION)
+
+
+def _shift(direction: str, bits: Column, places: Column) -> Column:
+    """Shift 64 bits by a column; the Python wrappers of these functions only take constants."""
+    return F.call_function(direction, bits.cast("bigint"), places)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.operators.leads import named_events
+from runrate.operators.signups import named_events
 from runrate.sources.scratch import stage
 from runrate.vocabulary import EVENT_NAMES
 

@@ -15,8 +15,6 @@ from runrate.operators.snapshots import day_terms
 from runrate.sources.scratch import stage
 from runrate.vocabulary import EVENT_NAMES, NO_PLAN, OTHER, SEAT_PLANS
 
-_BLOCK_DAYS = daysets.CAPACITY
-
 
 def rolling_active_users(
     events: DataFrame, calendar: DataFrame, spans: Sequence[int] = (1, 7, 28)
@@ -56,14 +54,13 @@ def _active_days(events: DataFrame) -> DataFrame:
     blocks = (
         events.where(F.col("user_id").isNotNull())
         .select("user_id", F.unix_date(date_of("event_timestamp")).alias("day"))
-        .groupBy("user_id", _block(day).alias("block"))
+        .groupBy("user_id", daysets.block(day).alias("block"))
         .agg(daysets.collect(day).alias("days"), F.min(day).alias("first"))
         .withColumn("next", F.lead("first").over(Window.partitionBy("user_id").orderBy("first")))
     )
-    end_of_block = (_block(F.col("first")) + 1) * _BLOCK_DAYS - 1
     days_to_next = F.coalesce(daysets.distance_to_next("days", day), F.col("next") - day)
     return (
-        blocks.withColumn("day", each_between("first", end_of_block))
+        blocks.withColumn("day", each_between("first", daysets.last_day("block")))
         .where(daysets.contains("days", day))
         .select("day", days_to_next.alias("days_to_next"))
     )
@@ -96,55 +93,47 @@ def seat_use(
     )
 
 
-def plan_timeline(subscriptions: DataFrame) -> DataFrame:
-    """Disjoint intervals of numbered days with the ``plan_id`` that each account held in them.
+def plan_days(subscriptions: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """The set of ``days`` on which each account held each plan, per ``block`` between two days.
 
-    Among overlapping subscriptions the latest start wins, then the smallest plan id. The winner
-    can only change where a subscription starts or ends, so only those days are examined. An
-    account has at most one such day per date and one merged term per date and plan.
+    An account holds one plan a day: among overlapping subscriptions the latest start wins, then
+    the smallest plan id. The window that decides this has one row per start date and plan.
     """
-    terms = (
+    blocks = each_between(
+        daysets.block(F.greatest("first", first_day)), daysets.block(F.least("last", last_day))
+    )
+    claims = (
         day_terms(subscriptions)
-        .groupBy("account_id", "first", "plan_id")
-        .agg(F.max("last").alias("last"))
+        .withColumn("block", blocks)
+        .groupBy("account_id", "block", "first", "plan_id")
+        .agg(F.bit_or(daysets.between("first", "last", "block")).alias("days"))
     )
-    first, last, account = F.col("first"), F.col("last"), Window.partitionBy("account_id")
-    turns = F.array_union(F.collect_set(first).over(account), F.collect_set(last + 1).over(account))
-    winners = (
-        terms.withColumn("turns", turns)
-        .withColumn("turn", F.explode(F.filter("turns", lambda day: day.between(first, last))))
-        .groupBy("account_id", "turn")
-        .agg(F.min(F.struct((-first).alias("age"), "plan_id", "last")).alias("winner"))
+    stronger = (
+        Window.partitionBy("account_id", "block")
+        .orderBy(F.desc("first"), "plan_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    next_turn = F.lead("turn").over(account.orderBy("turn"))
-    return winners.select(
-        "account_id",
-        "winner.plan_id",
-        F.col("turn").alias("first"),
-        F.least("winner.last", next_turn - 1).alias("last"),
+    still_free = F.bitwise_not(or_else(F.bit_or("days").over(stronger), 0))
+    return (
+        claims.withColumn("days", F.col("days").bitwiseAND(still_free))
+        .where(F.col("days") != 0)
+        .groupBy("account_id", "block", "plan_id")
+        .agg(F.bit_or("days").alias("days"))
     )
 
 
-def feature_use(events: DataFrame, subscriptions: DataFrame, today: date) -> DataFrame:
+def feature_use(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Events and distinct accounts per month, event name and the plan held on the event's date.
 
-    Events meet the plan timeline on account and block of days, so each is compared with only a
-    few intervals. All days from ``today`` on share one block, which keeps open subscriptions
-    finite; the result does not depend on that date.
+    An event is compared with one day set per plan, however many subscriptions its account has.
+    The sets are staged, so they are broadcast only if measured to be small.
     """
-
-    def block(day: Column) -> Column:
-        return _block(F.least(day, F.unix_date(F.lit(today))))
-
-    day, first, last = F.unix_date(date_of("event_timestamp")), F.col("first"), F.col("last")
-    held = stage(
-        plan_timeline(subscriptions)
-        .withColumnRenamed("account_id", "holder")
-        .withColumn("block", each_between(block(first), block(last)))
-    )
-    same_block = (F.col("account_id") == F.col("holder")) & (block(day) == F.col("block"))
+    day = F.unix_date(date_of("event_timestamp"))
+    earliest, latest = (events.select(or_else(end(day), 0)).scalar() for end in (F.min, F.max))
+    held = stage(plan_days(subscriptions, earliest, latest)).withColumnRenamed("account_id", "holder")
+    same_block = (F.col("account_id") == F.col("holder")) & (daysets.block(day) == F.col("block"))
     return (
-        events.join(held, same_block & day.between(first, last), "left")
+        events.join(held, same_block & daysets.contains("days", day), "left")
         .withColumn("event_name", F.lower("event_name"))
         .groupBy(
             first_of_month("event_timestamp").alias("event_month"),
@@ -153,7 +142,3 @@ def feature_use(events: DataFrame, subscriptions: DataFrame, today: date) -> Dat
         )
         .agg(F.count("*").alias("event_count"), F.count_distinct("account_id").alias("accounts"))
     )
-
-
-def _block(day: Column) -> Column:
-    return F.floor(day / _BLOCK_DAYS).cast("int")

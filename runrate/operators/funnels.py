@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_of, first_of_month
 from runrate.operators.frames import stack
-from runrate.operators.leads import early_events, named_events
+from runrate.operators.signups import early_events, named_events
 from runrate.sources.scratch import stage
 from runrate.vocabulary import SIGNUP
 
@@ -22,7 +22,7 @@ STORE_STEPS = ("view", "click", "purchase")
 
 def signup_funnel(events: DataFrame) -> DataFrame:
     """Users per signup month who go on to project, paywall and subscribe click within 28 days."""
-    journeys = early_events(events, "user_id", (SIGNUP, *PRODUCT_STEPS))
+    journeys = early_events(events, "user_id", (SIGNUP, *PRODUCT_STEPS), days=28)
     counts = _count_steps(
         journeys.withColumn("cohort_month", first_of_month("window_start")),
         named_events(events, "user_id", PRODUCT_STEPS),

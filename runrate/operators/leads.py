@@ -3,15 +3,12 @@
 Intent is a subscribe click or repeated metered use. The case of event names does not matter.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_of, days_later, first_of_month, midnight
-from runrate.operators.intervals import events_in_windows
+from runrate.functions.dates import date_of, first_of_month, midnight
 from runrate.operators.ledger import paid_dates
-from runrate.sources.scratch import stage
+from runrate.operators.signups import early_events
 from runrate.vocabulary import METERED_EVENTS, SIGNUP, SUBSCRIBE_CLICK
 
 WINDOW_DAYS = 28
@@ -19,37 +16,13 @@ USES_TO_QUALIFY = 3
 SIGNALS = (SUBSCRIBE_CLICK, *METERED_EVENTS)
 
 
-def named_events(events: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    """The events that have a key and one of the names, with the lower-cased name as ``name``."""
-    chosen = F.col(key).isNotNull() & F.col("name").isin(*names)
-    named = events.select(key, "event_timestamp", "event_name", F.lower("event_name").alias("name"))
-    return named.where(chosen)
-
-
-def signup_windows(events: DataFrame, key: str) -> DataFrame:
-    """Per key, ``window_start`` at its first signup and ``window_end`` 28 days later.
-
-    The signups are staged, so a join broadcasts them when they are measured to be small and the
-    events then need no shuffle at all.
-    """
-    signups = named_events(events, key, [SIGNUP]).groupBy(key)
-    firsts = stage(signups.agg(F.min("event_timestamp").alias("window_start")))
-    return firsts.withColumn("window_end", days_later("window_start", WINDOW_DAYS))
-
-
-def early_events(events: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    """The named events that lie in their key's signup window."""
-    windows = signup_windows(events, key)
-    return events_in_windows(named_events(events, key, names), windows, key, WINDOW_DAYS)
-
-
 def single_feature_leads(events: DataFrame) -> DataFrame:
     """Accounts that clicked subscribe or used one feature three times, dated by signup month.
 
     Uses are counted per stored spelling of the event name.
     """
     return (
-        early_events(events, "account_id", SIGNALS)
+        early_events(events, "account_id", SIGNALS, WINDOW_DAYS)
         .groupBy("account_id", "window_start", "event_name")
         .count()
         .where((F.lower("event_name") == SUBSCRIBE_CLICK) | (F.col("count") >= USES_TO_QUALIFY))
@@ -67,7 +40,7 @@ def qualifications(events: DataFrame) -> DataFrame:
     instant, clicked, position = F.col("event_timestamp"), F.col("clicked"), F.col("position")
     in_order = Window.partitionBy("account_id", "clicked").orderBy(instant)
     moments = (
-        early_events(events, "account_id", SIGNALS)
+        early_events(events, "account_id", SIGNALS, WINDOW_DAYS)
         .withColumn("clicked", F.col("name") == SUBSCRIBE_CLICK)
         .withColumn("position", F.row_number().over(in_order))
         .where(position <= USES_TO_QUALIFY)
@@ -94,7 +67,7 @@ def conversion_to_paid(events: DataFrame, subscriptions: DataFrame) -> DataFrame
     clicks, uses = F.count_if(name == SUBSCRIBE_CLICK), F.count_if(name.isin(*METERED_EVENTS))
     # The signup lies in its own window, which keeps the accounts that show no signal.
     accounts = (
-        early_events(events, "account_id", (SIGNUP, *SIGNALS))
+        early_events(events, "account_id", (SIGNUP, *SIGNALS), WINDOW_DAYS)
         .groupBy("account_id")
         .agg(
             date_of(F.min("window_start")).alias("signup_date"),

@@ -11,8 +11,8 @@ from runrate.operators import adjustments
 from runrate.operators.ledger import account_ledger, single_month_ledger
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
-from runrate.sources.warehouse import Warehouse, gathered
-from runrate.streaming.sinks import DEFAULT_BUCKETS
+from runrate.sources.splits import DEFAULT_BUCKETS, Split
+from runrate.sources.warehouse import Warehouse
 from runrate.streaming.subscriptions import SubscriptionStore
 
 
@@ -27,7 +27,8 @@ class MonthClose:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._table = warehouse.table("closed_months", split_by="month_end_date")
+        by_month = Split("month_end_date", F.col("month_end_date"))
+        self._table = warehouse.table("closed_months", by_month)
 
     def close(self, subscriptions: DataFrame, month: date) -> None:
         """Close the month that holds the given day, or close it again; no other month is touched.
@@ -39,12 +40,12 @@ class MonthClose:
         end = last_day_of(number)
         if closed is None:
             history = _closed_rows(account_ledger(subscriptions, end))
-            self._table.replace(gathered(history, "month_end_date"), progress=number)
+            self._table.replace(history, progress=number, gather=True)
         elif number > closed + 1:
             raise GapError(f"cannot close {end:%Y-%m} before {last_day_of(closed + 1):%Y-%m}")
         else:
             rows = _closed_rows(single_month_ledger(subscriptions, last_day_of(number - 1), end))
-            self._table.replace_splits(rows, [end], progress=max(number, closed))
+            self._table.replace_splits(rows, [str(end)], progress=max(number, closed))
 
     def catch_up(self, subscriptions: DataFrame, through: date) -> None:
         """Close, one by one, the months after the last closed one that have ended by ``through``."""

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import first_of_month
-from runrate.operators.frames import literal_table, stack
+from runrate.operators.frames import literal_table
 from runrate.operators.table_checks import lacks_required, missing_value_reason
 from runrate.session import side_by_side
 from runrate.sources.inputs import Inputs
 from runrate.sources.schemas import BASE_TABLES, DIMENSIONS
+from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
 
 # The large facts are stored by month: the added split column and the column it comes from.
@@ -19,8 +19,6 @@ MONTHLY_SPLITS = {
     "product_events": ("event_month", "event_timestamp"),
 }
 
-_COUNTS = ("rows_read", "rows_loaded", "rows_rejected")
-
 
 def base_tables_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -33,30 +31,24 @@ def base_tables_load(
     """
     sources = Inputs(spark, data_dir, verify=True).tables(BASE_TABLES)
     warehouse = Warehouse(spark, output_dir)
-    loads = [partial(_load, warehouse, name, rows) for name, rows in sources.items()]
-    tallies = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"))
-        for name, written in zip(sources, side_by_side(spark, *loads))
-        for kind, rows in enumerate((sources[name], *written))
-    ]
-    names = literal_table(spark, ({"table_name": name} for name in BASE_TABLES))
-    counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(_COUNTS))
-    return stack(*tallies, names).groupBy("table_name").agg(*counts)
-
-
-def _load(warehouse: Warehouse, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Load one table and return its loaded and its rejected rows as written."""
-    split_by, moment = MONTHLY_SPLITS.get(name, (None, None))
-    table, rejects = warehouse.table(name, split_by), warehouse.table(f"{name}_rejected")
-    lacking = lacks_required(name)
-    incomplete = rows.where(lacking).withColumn("reason", missing_value_reason(name))
-    if name in DIMENSIONS and table.exists():
-        return table.read(), rejects.create_if_absent(incomplete.limit(0))
-
-    complete = rows.where(~lacking)
-    if split_by:
-        # Facts arrive roughly in time order, so each task meets few months and needs no shuffle.
-        complete = complete.withColumn(split_by, first_of_month(moment))
-    # The rejects go first: a table that exists then always has them.
-    rejected = rejects.replace(incomplete)
-    return table.replace(complete), rejected
+    loads = (partial(_load, warehouse, name, rows) for name, rows in sources.items())
+    counts = literal_table(spark, side_by_side(spark, *loads))
+    return counts.withColumns({name: F.col(name).cast("bigint") for name in counts.columns[1:]})
+
+
+def _load(warehouse: Warehouse, name: str, rows: DataFrame) -> dict:
+    """Load one table and count its rows in the source and in what was written."""
+    # Facts arrive roughly in time order, so each task meets few months and needs no shuffle.
+    split = Split.by_month(*MONTHLY_SPLITS[name]) if name in MONTHLY_SPLITS else None
+    table, rejects = warehouse.table(name, split), warehouse.table(f"{name}_rejected")
+    if name not in DIMENSIONS or not table.exists():
+        lacking = lacks_required(name)
+        # The rejects go first, so that a stop between the two writes cannot lose them.
+        rejects.replace(rows.where(lacking).withColumn("reason", missing_value_reason(name)))
+        table.replace(rows.where(~lacking))
+    return {
+        "table_name": name,
+        "rows_read": rows.count(),
+        "rows_loaded": table.read().count(),
+        "rows_rejected": rejects.read().count() if rejects.exists() else 0,
+    }

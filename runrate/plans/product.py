@@ -84,9 +84,7 @@ def seat_utilisation(
     return engagement.seat_use(subscriptions, inputs["dim_user"], events, report_date, active_days)
 
 
-def feature_use_by_plan(
-    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
-) -> DataFrame:
+def feature_use_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly use of each feature by the plan that the account held on the day."""
     inputs = Inputs(spark, data_dir)
-    return engagement.feature_use(inputs["product_events"], inputs["subscriptions"], report_date)
+    return engagement.feature_use(inputs["product_events"], inputs["subscriptions"])

@@ -10,11 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.sources.inputs import Inputs
+from runrate.sources.splits import DEFAULT_BUCKETS
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.activation import LiveActivation
 from runrate.streaming.events import EventIngest
-from runrate.streaming.leads import LeadAlerts
-from runrate.streaming.sinks import DEFAULT_BUCKETS
+from runrate.streaming.onboarding import LeadAlerts, LiveActivation
 from runrate.streaming.subscriptions import LiveMrr
 from runrate.streaming.usage import MonthlyUsage
 
@@ -26,14 +25,13 @@ def stream_events_ingest(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    daily: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Validate, normalise and de-duplicate events into a table, and account for every row."""
     events = Inputs(spark, data_dir).stream("product_events", files_per_batch)
-    job = EventIngest(Warehouse(spark, output_dir))
-    job.start(events, every).awaitTermination()
-    return job.daily_counts()
+    return EventIngest(Warehouse(spark, output_dir), daily=daily).run(events, every)
 
 
 def stream_usage_monthly(
@@ -46,9 +44,7 @@ def stream_usage_monthly(
 ) -> DataFrame:
     """Keep each account's month-to-date consumption current, late and repeated rows included."""
     usage = Inputs(spark, data_dir).stream("usage_daily", files_per_batch)
-    job = MonthlyUsage(Warehouse(spark, output_dir))
-    job.start(usage, every).awaitTermination()
-    return job.totals()
+    return MonthlyUsage(Warehouse(spark, output_dir)).run(usage, every)
 
 
 def stream_activation_7d(
@@ -62,9 +58,7 @@ def stream_activation_7d(
 ) -> DataFrame:
     """Keep each account's seven-day activation flag current."""
     events = Inputs(spark, data_dir).stream("product_events", files_per_batch)
-    job = LiveActivation(Warehouse(spark, output_dir), buckets)
-    job.start(events, every).awaitTermination()
-    return job.flags()
+    return LiveActivation(Warehouse(spark, output_dir), buckets).run(events, every)
 
 
 def stream_pql_alerts(
@@ -78,9 +72,7 @@ def stream_pql_alerts(
 ) -> DataFrame:
     """Keep a table for sales of when and why each account became a qualified lead."""
     events = Inputs(spark, data_dir).stream("product_events", files_per_batch)
-    job = LeadAlerts(Warehouse(spark, output_dir), buckets)
-    job.start(events, every).awaitTermination()
-    return job.alerts()
+    return LeadAlerts(Warehouse(spark, output_dir), buckets).run(events, every)
 
 
 def stream_live_mrr(
@@ -97,5 +89,5 @@ def stream_live_mrr(
     inputs = Inputs(spark, data_dir, verify=True)
     changes = inputs.stream("subscription_changes", files_per_batch)
     job = LiveMrr(Warehouse(spark, output_dir), as_of, buckets)
-    job.start(inputs["subscriptions"], changes, every).awaitTermination()
-    return job.totals()
+    job.seed(inputs["subscriptions"])
+    return job.run(changes, every)

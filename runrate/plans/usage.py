@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.functions.dates import first_of_month
 from runrate.operators import usage
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
+from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
 
 
@@ -16,9 +16,9 @@ def usage_rollup_daily(
 ) -> DataFrame:
     """Publish the product events as one row per account and day, split by month."""
     daily = usage.daily_rollup(Inputs(spark, data_dir, verify=True)["product_events"])
-    by_month = daily.withColumn("usage_month", first_of_month("usage_date"))
-    published = Warehouse(spark, output_dir).publish("usage_rollup_daily", by_month, "usage_month")
-    return published.drop("usage_month")
+    by_month = Split.by_month("usage_month", "usage_date")
+    table = Warehouse(spark, output_dir).table("usage_rollup_daily", by_month)
+    return table.replace(daily, gather=True).drop(by_month.name)
 
 
 def usage_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:

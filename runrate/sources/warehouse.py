@@ -1,9 +1,9 @@
 """Publishing Parquet tables so that a stopped job never leaves a half-written result behind.
 
 Spark's overwrite mode deletes a table before it has written the replacement. Here every write
-goes to a new folder, ``<table>/version=<n>``, and ends by adding a small commit file that lists
-the folders the table now consists of. Readers follow the newest commit file, so a write that
-stopped early is invisible and a job may read the table it is replacing. Nothing is ever deleted;
+goes to a new folder, ``<table>/v<number>``, and ends by adding a small commit file that lists the
+folders the table now consists of. Readers follow the newest commit file, so a write that stopped
+early is invisible and a job may read the table it is replacing. Nothing is ever deleted;
 :meth:`Table.unused_folders` tells a retention policy what may go. A table has one writer at a time.
 """
 
@@ -18,26 +18,32 @@ from pyspark.sql.types import StructType
 from runrate.session import side_by_side
 from runrate.sources.folders import Folder
 from runrate.sources.scratch import scratch_location
+from runrate.sources.splits import Split
 
 _COMMIT_FILE = "_commit.json"
 
 
 @dataclass(frozen=True)
 class _Commit:
-    schema: dict
+    version: str
     folders: list[str]
+    schema: dict
+    split_by: str | None
     progress: int | None
 
 
 class Table:
-    """A published table, optionally split into one folder per value of ``split_by``.
+    """A published table, optionally with a :class:`Split` whose column is added to its rows.
 
     Each write may record ``progress``, such as the month or micro-batch it completes. It is
     committed together with the rows, so a restarted job knows exactly where it stands.
+
+    Rows that are scattered over the splits can be written with ``gather``. That costs a shuffle,
+    in which a large split gets many tasks, and saves each task from writing a file per split.
     """
 
-    def __init__(self, spark: SparkSession, location: str, split_by: str | None = None) -> None:
-        self.split_by = split_by
+    def __init__(self, spark: SparkSession, location: str, split: Split | None = None) -> None:
+        self.split = split
         self._spark = spark
         self._folder = Folder(spark, location)
 
@@ -55,16 +61,23 @@ class Table:
         progress = self.progress()
         return progress is None or progress < step
 
-    def read(self, splits: Collection | None = None) -> DataFrame:
-        """The current rows, or only those with one of the given ``split_by`` values."""
-        commit = self._last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"no table has been published at {self._folder.location}")
-        return self._scan(commit, splits)
+    def read(self, splits: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or only those of the given splits."""
+        commit = self._current()
+        wanted = [name for name in commit.folders if splits is None or _split_of(name) in splits]
+        return self._scan(commit, wanted)
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
+    def read_last_write(self) -> DataFrame:
+        """The rows that the last completed write brought."""
+        commit = self._current()
+        return self._scan(commit, [name for name in commit.folders if commit.version in name])
+
+    def replace(
+        self, rows: DataFrame, progress: int | None = None, *, gather: bool = False
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return it as written."""
-        return self._scan(self._commit(rows, [], progress))
+        commit = self._write(rows, [], progress, gather)
+        return self._scan(commit, commit.folders)
 
     def create_if_absent(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` unless the table exists, and return the table."""
@@ -72,66 +85,77 @@ class Table:
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._commit(rows, self._live_folders(), progress)
+        self.replace_splits(rows, [], progress)
 
     def replace_splits(
-        self, rows: DataFrame, splits: Collection, progress: int | None = None
+        self,
+        rows: DataFrame,
+        splits: Collection[str],
+        progress: int | None = None,
+        *,
+        gather: bool = False,
     ) -> None:
         """Put ``rows`` in place of the given splits, without touching any other file."""
-        live = self._live_folders()
-        replaced = set(_of_splits(live, splits))
-        self._commit(rows, [folder for folder in live if folder not in replaced], progress)
+        commit, kept = self._last_commit(), []
+        if commit:
+            if commit.split_by != self._split_by:
+                raise ValueError(f"{self._folder.location} is split by {commit.split_by}")
+            kept = [name for name in commit.folders if _split_of(name) not in splits]
+        self._write(rows, kept, progress, gather)
 
     def unused_folders(self) -> list[str]:
-        """Paths of the superseded and unfinished versions that no current row lies in."""
-        current = self._last_committed_version() or ""
-        used = {folder.split("/")[0] for folder in self._live_folders()}
-        unused = [name for name in self._versions() if name < current and name not in used]
-        return [self._folder.path(name) for name in unused]
-
-    def _commit(self, rows: DataFrame, kept: list[str], progress: int | None) -> _Commit:
-        versions = self._versions()
-        number = int(versions[-1].split("=")[1]) + 1 if versions else 1
-        version = f"version={number:010d}"
-        rows.write.parquet(self._folder.path(version), partitionBy=self.split_by)
+        """Paths of the superseded and abandoned versions, in which no current row lies."""
+        commit = self._current()
+        used = {name.split("/")[0] for name in commit.folders}
+        older = (version for version in self._versions() if version < commit.version)
+        return [self._folder.path(version) for version in older if version not in used]
+
+    @property
+    def _split_by(self) -> str | None:
+        return self.split.name if self.split else None
+
+    def _write(
+        self, rows: DataFrame, kept: list[str], progress: int | None, gather: bool
+    ) -> _Commit:
+        number = max((int(version[1:]) for version in self._versions()), default=0) + 1
+        version = f"v{number:010d}"
+        if self.split:
+            rows = rows.withColumn(self.split.name, self.split.value)
+            rows = rows.hint("rebalance", self.split.name) if gather else rows
+        rows.write.parquet(self._folder.path(version), partitionBy=self._split_by)
         written = [version]
-        if self.split_by:
-            splits = self._folder.matching(f"{version}/{self.split_by}=*")
-            written = [f"{version}/{split}" for split in splits]
-        commit = _Commit(rows.schema.jsonValue(), kept + written, progress)
+        if self.split:
+            written = [f"{version}/{name}" for name in self._folder.matching(f"{version}/*=*")]
+        commit = _Commit(version, kept + written, rows.schema.jsonValue(), self._split_by, progress)
         self._folder.create_text(f"{version}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
         return commit
 
-    def _scan(self, commit: _Commit, splits: Collection | None = None) -> DataFrame:
+    def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        folders = commit.folders if splits is None else _of_splits(commit.folders, splits)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.location)
-        return reader.parquet(*map(self._folder.path, folders)).select(*schema.names)
+        # The second option lets the partition folders lie under different version folders.
+        reader = self._spark.read.options(
+            basePath=self._folder.location, ignoreInvalidPartitionPaths=True
+        )
+        return reader.schema(schema).parquet(*map(self._folder.path, folders)).select(*schema.names)
 
     def _versions(self) -> list[str]:
-        return self._folder.matching("version=*")
+        return self._folder.matching("v[0-9]*")
 
-    def _last_committed_version(self) -> str | None:
+    def _last_commit(self) -> _Commit | None:
         for version in reversed(self._versions()):
             if self._folder.has(f"{version}/{_COMMIT_FILE}"):
-                return version
+                return _Commit(**json.loads(self._folder.read_text(f"{version}/{_COMMIT_FILE}")))
         return None
 
-    def _last_commit(self) -> _Commit | None:
-        version = self._last_committed_version()
-        if version is None:
-            return None
-        return _Commit(**json.loads(self._folder.read_text(f"{version}/{_COMMIT_FILE}")))
-
-    def _live_folders(self) -> list[str]:
+    def _current(self) -> _Commit:
         commit = self._last_commit()
-        return commit.folders if commit else []
+        if commit is None:
+            raise FileNotFoundError(f"no table has been published at {self._folder.location}")
+        return commit
 
 
-def _of_splits(folders: list[str], splits: Collection) -> list[str]:
-    """The folders that hold one of the split values, which are dates or integers."""
-    wanted = {str(split) for split in splits}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+def _split_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 class Warehouse:
@@ -141,24 +165,19 @@ class Warehouse:
         self.spark = spark
         self.location = str(location or scratch_location(spark)).rstrip("/")
 
-    def table(self, name: str, split_by: str | None = None) -> Table:
+    def table(self, name: str, split: Split | None = None) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{name}", split_by)
+        return Table(self.spark, f"{self.location}/{name}", split)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return it as written."""
-        return self.table(name, split_by).replace(gathered(rows, split_by) if split_by else rows)
+        return self.table(name).replace(rows)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace several tables at the same time and return them as written."""
         writes = (partial(self.publish, name, rows) for name, rows in tables.items())
         return dict(zip(tables, side_by_side(self.spark, *writes)))
-
-
-def gathered(rows: DataFrame, split_by: str) -> DataFrame:
-    """Bring each split's rows together so they fill few files; a large split gets many tasks."""
-    return rows.hint("rebalance", split_by)

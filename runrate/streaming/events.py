@@ -1,61 +1,56 @@
 """Validating, normalising and de-duplicating product events as they arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from runrate.functions.columns import sums
 from runrate.functions.dates import date_of
 from runrate.operators.frames import stack
 from runrate.operators.table_checks import missing_value_reason
 from runrate.session import side_by_side
-from runrate.sources.warehouse import Warehouse
-from runrate.streaming.sinks import Split, SplitTable, start_stream
+from runrate.sources.splits import Split
+from runrate.sources.warehouse import Table, Warehouse
+from runrate.streaming.base import StreamJob
 from runrate.vocabulary import EVENT_NAMES
 
 
-class EventIngest:
+class EventIngest(StreamJob):
     """Maintains three tables from a stream of raw events.
 
-    ``product_events`` holds each accepted event once, with its name trimmed and lower-cased, and
-    is split by month. ``rejected_events`` keeps the other rows as they came, with a ``reason``.
-    ``event_arrivals`` counts the rows read per date, so every row can be accounted for.
+    ``accepted_events`` holds each valid event once, with its name trimmed and lower-cased.
+    ``rejected_events`` keeps the other rows as they came, with a ``reason``. ``event_arrivals``
+    counts the rows read per date, so that every row can be accounted for.
+
+    A batch is checked for repeats against the splits it touches. These are months, or with
+    ``daily``, which suits a high volume, single days.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+    name = "accepted_events"
+
+    def __init__(self, warehouse: Warehouse, *, daily: bool = False) -> None:
+        super().__init__(warehouse)
+        by_day = Split("event_date", date_of("event_timestamp"))
         by_month = Split.by_month("event_month", "event_timestamp")
-        self._accepted = SplitTable(warehouse, "product_events", by_month)
+        self._accepted = warehouse.table(self.name, by_day if daily else by_month)
         self._rejected = warehouse.table("rejected_events")
         self._arrivals = warehouse.table("event_arrivals")
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job on a stream of events."""
-        return start_stream(events, self.apply_batch, self._warehouse, "event_ingest", every)
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch to each table that does not have it yet."""
-        name = F.lower(F.trim("event_name"))
-        unlisted = F.when(~name.isin(*EVENT_NAMES), "unlisted event_name")
-        reason = F.coalesce(missing_value_reason("product_events"), unlisted)
-
-        def store_accepted() -> None:
-            if self._accepted.awaits(batch_id):
-                valid = batch.where(reason.isNull()).withColumn("event_name", name)
-                self._accepted.append(self._unseen(valid), batch_id)
-
-        def store_rejected() -> None:
-            if self._rejected.awaits(batch_id):
-                rejected = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
-                self._rejected.append(rejected, batch_id)
-
-        def count_arrivals() -> None:
-            if self._arrivals.awaits(batch_id):
-                self._arrivals.append(_per_date(batch, "rows_read"), batch_id)
-
-        side_by_side(batch.sparkSession, store_accepted, store_rejected, count_arrivals)
+        def extend(table: Table, rows_for: Callable[[DataFrame], DataFrame]) -> None:
+            if table.awaits(batch_id):
+                table.append(rows_for(batch), batch_id)
+
+        side_by_side(
+            batch.sparkSession,
+            partial(extend, self._accepted, self._unseen),
+            partial(extend, self._rejected, _rejected),
+            partial(extend, self._arrivals, partial(_per_date, name="rows_read")),
+        )
 
-    def daily_counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """What became of the rows of each date: rejected, stored or dropped as repeats."""
         counts = stack(
             self._arrivals.read(),
@@ -69,12 +64,29 @@ class EventIngest:
             .withColumn("repeats_dropped", repeats)
         )
 
-    def _unseen(self, events: DataFrame) -> DataFrame:
-        """The distinct events that are not stored yet. A repeat lies in the same month."""
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        """The distinct valid events of a batch that are not stored yet."""
+        valid = batch.where(_reason().isNull()).withColumn("event_name", _normal_name())
         if not self._accepted.exists():
-            return events.distinct()
-        stored = self._accepted.read(self._accepted.split.values_in(events))
-        return events.distinct().join(stored, events.columns, "left_anti")
+            return valid.distinct()
+        stored = self._accepted.read(self._accepted.split.values_in(batch))
+        # Narrowed first, so that the stored rows need no shuffle when the batch is small.
+        repeats = stored.join(valid, valid.columns, "left_semi")
+        return valid.distinct().join(repeats, valid.columns, "left_anti")
+
+
+def _normal_name() -> Column:
+    return F.lower(F.trim("event_name"))
+
+
+def _reason() -> Column:
+    """Why a row is rejected; null for a valid one."""
+    unlisted = F.when(~_normal_name().isin(*EVENT_NAMES), "unlisted event_name")
+    return F.coalesce(missing_value_reason("product_events"), unlisted)
+
+
+def _rejected(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("reason", _reason()).where(F.col("reason").isNotNull())
 
 
 def _per_date(events: DataFrame, name: str) -> DataFrame:

@@ -4,14 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from runrate.functions.columns import or_else
 from runrate.operators import adjustments
 from runrate.operators.snapshots import plan_mrr_on
 from runrate.session import side_by_side
+from runrate.sources.splits import DEFAULT_BUCKETS, Split
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.sinks import DEFAULT_BUCKETS, Split, SplitTable, start_stream
+from runrate.streaming.base import StreamJob
 
 
 class SubscriptionStore:
@@ -22,13 +22,12 @@ class SubscriptionStore:
 
     def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> None:
         by_key = Split.by_hash(adjustments.KEY, buckets)
-        self._stored = SplitTable(warehouse, "tracked_subscriptions", by_key)
+        self._stored = warehouse.table("tracked_subscriptions", by_key)
         self._ignored = warehouse.table("ignored_changes")
 
     def seed(self, subscriptions: DataFrame) -> None:
         """Store the subscriptions to start from, unless the store exists."""
-        if not self._stored.exists():
-            self._stored.append(adjustments.tracked(subscriptions))
+        self._stored.create_if_absent(adjustments.tracked(subscriptions))
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes, rewriting only the buckets that hold their subscriptions."""
@@ -36,7 +35,8 @@ class SubscriptionStore:
         def merge() -> None:
             buckets = self._stored.split.values_in(changes.where(adjustments.is_applicable()))
             if buckets:
-                self._stored.rewrite(adjustments.merged(self._stored.read(buckets), changes), buckets)
+                merged = adjustments.merged(self._stored.read(buckets), changes)
+                self._stored.replace_splits(merged, buckets, gather=True)
 
         def set_aside() -> None:
             ignored = changes.where(~adjustments.is_applicable()).distinct()
@@ -51,36 +51,33 @@ class SubscriptionStore:
         return adjustments.current(self._stored.read())
 
 
-class LiveMrr:
-    """Maintains ``live_mrr``, the MRR by plan on a chosen day, from a stream of changes."""
+class LiveMrr(StreamJob):
+    """The MRR by plan on a chosen day, refreshed after every batch of subscription changes."""
+
+    name = "live_mrr"
 
     def __init__(self, warehouse: Warehouse, day: date, buckets: int = DEFAULT_BUCKETS) -> None:
-        self._warehouse = warehouse
+        super().__init__(warehouse)
         self._day = day
         self._store = SubscriptionStore(warehouse, buckets)
 
-    def start(
-        self, subscriptions: DataFrame, changes: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        """Start from ``subscriptions``, or resume, on a stream of changes."""
+    def seed(self, subscriptions: DataFrame) -> None:
+        """Store the subscriptions to start from, unless the store exists, and publish totals."""
         self._store.seed(subscriptions)
         self._refresh()
-        return start_stream(changes, self.apply_batch, self._warehouse, "live_mrr", every)
 
-    def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch and refresh the totals. Both steps may safely be repeated."""
-        self._store.apply(changes)
-        self._refresh(batch_id)
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._store.apply(batch)
+        self._refresh()
 
-    def totals(self) -> DataFrame:
-        """The current row of each plan that has an active subscription."""
-        return self._warehouse.read("live_mrr")
+    def result(self) -> DataFrame:
+        return self.warehouse.read(self.name)
 
-    def _refresh(self, batch_id: int | None = None) -> None:
+    def _refresh(self) -> None:
         totals = plan_mrr_on(self._store.subscriptions(), self._day).select(
             "plan_id",
             F.col("active_rows_per_plan").alias("active_rows"),
             F.col("distinct_accounts_per_plan").alias("accounts"),
             or_else("total_mrr_per_plan", 0.0).alias("total_mrr"),
         )
-        self._warehouse.table("live_mrr").replace(totals, batch_id)
+        self.warehouse.publish(self.name, totals)

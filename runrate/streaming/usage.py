@@ -1,47 +1,28 @@
 """Month-to-date consumption per account, kept current as daily usage arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from runrate.operators.frames import lookup
+from runrate.functions.dates import first_of_month
 from runrate.operators.usage import monthly_rollup
+from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.sinks import Split, SplitTable, start_stream
+from runrate.streaming.base import KeyedJob
 
-_KEY = ["account_id", "usage_month"]
 
+class MonthlyUsage(KeyedJob):
+    """One row per account and month. A late row counts, and a redelivered one counts once."""
 
-class MonthlyUsage:
-    """Maintains ``usage_monthly``, with one row per account and month, from a stream of usage.
-
-    The rows received are kept in ``usage_received``. Each batch recomputes from them the
-    account-months it touches, so a late row counts and a redelivered one does not count twice.
-    """
+    name = "usage_monthly"
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-        self._month = Split.by_month("usage_month", "usage_date")
-        self._received = SplitTable(warehouse, "usage_received", self._month)
-        self._totals = SplitTable(
-            warehouse, "usage_monthly", Split.by_month("usage_month", "usage_month")
-        )
-
-    def start(self, usage: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job on a stream of daily usage."""
-        return start_stream(usage, self.apply_batch, self._warehouse, "monthly_usage", every)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch to each table that does not have it yet."""
-        if self._received.awaits(batch_id):
-            self._received.append(batch, batch_id)
-        if self._totals.awaits(batch_id):
-            months = self._month.values_in(batch)
-            touched = batch.withColumn("usage_month", self._month.value).select(*_KEY).distinct()
-            rows = self._received.read(months).withColumn("usage_month", self._month.value)
-            if self._totals.exists():
-                rows = lookup(rows, touched, _KEY, "left_semi")
-            self._totals.upsert(monthly_rollup(rows.drop("usage_month")), touched, months, batch_id)
-
-    def totals(self) -> DataFrame:
-        """The current row of each account and month."""
-        return self._warehouse.read("usage_monthly")
+        by_month = Split.by_month("usage_month", "usage_month")
+        super().__init__(warehouse, ["account_id", "usage_month"], by_month)
+
+    def to_log(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumn("usage_month", first_of_month("usage_date"))
+
+    def derive(self, logged: DataFrame) -> DataFrame:
+        return monthly_rollup(logged.drop("usage_month"))
+
+    def result(self) -> DataFrame:
+        return self.table.read()
