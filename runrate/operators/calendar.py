@@ -55,8 +55,9 @@ def calendar_bounds(calendar: DataFrame) -> tuple[Column, Column]:
 
 def within_calendar(rows: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
     """Keep the rows whose ``day`` column is a calendar day."""
-    listed = F.broadcast(calendar.select(F.col("day").alias("calendar_date")))
-    return rows.join(listed, F.col(day) == F.col("calendar_date"), "left_semi")
+    # Spark probes integer keys in an array, several times faster than it hashes dates.
+    listed = F.broadcast(calendar.select(F.unix_date("day").alias("listed_day")))
+    return rows.join(listed, F.unix_date(day) == F.col("listed_day"), "left_semi")
 
 
 def subscription_days(subscriptions: DataFrame, calendar: DataFrame, today: date) -> DataFrame:

@@ -1,16 +1,20 @@
 """Building small input tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from runrate.catalog import JOBS
+from runrate.sources.folders import Folder
 from runrate.sources.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -106,3 +110,34 @@ def _close(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
+
+
+@contextmanager
+def configured(spark, settings):
+    """Run a block under other session settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_at(table):
+    """Expect a block to die after writing a table's files, just before they are committed."""
+    create_text = Folder.create_text
+
+    def fail_for_table(folder, name, text):
+        if folder.location.endswith(f"/{table}"):
+            raise OSError("simulated stop")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", fail_for_table):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield

@@ -1,18 +1,22 @@
 """Every job returns what its SQL states: on sample data, on awkward data and on no data."""
 
+from functools import partial
+
 import pytest
 
 from runrate.catalog import JOBS
+from runrate.session import side_by_side
 from tests.support import assert_matches_sql, statement_of
 
 STATED = [name for name in JOBS if statement_of(name)]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+
+    side_by_side(spark, *(partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)))
 
 
 def test_only_estimates_and_learned_models_lack_sql():
