@@ -9,6 +9,7 @@ from datetime import date
 
 from runrate.catalog import JOBS, Job, settings_of
 from runrate.session import build_session
+from runrate.sources.scratch import stage
 
 _PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
@@ -19,10 +20,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.job]
     settings = {name: value for name, value in vars(arguments).items() if name in settings_of(job)}
     result = job(build_session(arguments.master), arguments.data_dir, **settings)
+    if arguments.fail_if:
+        result = stage(result)
     if arguments.export:
         result.write.format(arguments.format).option("header", True).save(arguments.export)
     else:
         result.show(arguments.show, truncate=False)
+    if arguments.fail_if and (failing := result.where(arguments.fail_if).count()):
+        raise SystemExit(f"{failing} rows of {arguments.job} match: {arguments.fail_if}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,13 +40,20 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="an extract or a loaded warehouse")
         _add_job_options(command, job)
-        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
-        command.add_argument("--export", metavar="PATH", help="write the result to this new folder")
-        command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
+        _add_common_options(command)
     return parser
 
 
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
+    command.add_argument("--export", metavar="PATH", help="write the result to this new folder")
+    command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
+    command.add_argument(
+        "--fail-if", metavar="SQL", help="exit with status 1 if any result row meets this condition"
+    )
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer the settings of simple types. Structured ones, like a price list, need Python."""
     for name, setting in settings_of(job).items():

@@ -48,7 +48,8 @@ def churn_risk(
         .join(_usage_history(usage, months), _EXAMPLE, "left")
         .join(_support_history(tickets, months), _EXAMPLE, "left")
     )
-    probability = fit_probability(examples.where(F.col("as_of") < now), _features(), F.col("churned"))
+    history = examples.where(F.col("as_of") < now)
+    probability = fit_probability(history, _features(), F.col("churned"))
     return examples.where(F.col("as_of") == now).select(
         "account_id",
         dollars("cents").alias("mrr"),
@@ -154,5 +155,5 @@ def _in_history(day: str, months: list[int]) -> Column:
 
 def _per_example(rows: DataFrame, months: list[int]) -> DataFrame:
     """Repeat each row for the month ends ``as_of`` whose history holds its ``month``."""
-    age = F.col("as_of") - F.col("month")
-    return rows.withColumn("as_of", F.explode(F.lit(months))).where(age.between(0, _HISTORY_MONTHS - 1))
+    in_history = (F.col("as_of") - F.col("month")).between(0, _HISTORY_MONTHS - 1)
+    return rows.withColumn("as_of", F.explode(F.lit(months))).where(in_history)

@@ -1,26 +1,19 @@
-"""Looking ahead from the revenue history: MRR per plan, and accounts per plan."""
+"""Forecasting each plan's MRR from its own history."""
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import as_rows, or_else, sums
+from runrate.functions.columns import or_else, sums
 from runrate.functions.dates import each_between, last_ended_month, month_end
 from runrate.functions.money import dollars
 from runrate.operators.frames import stack
 from runrate.operators.ledger import month_terms
-from runrate.sources.scratch import stage
-from runrate.vocabulary import NO_PLAN
 
 # Each further month keeps this share of the trend, so growth levels off instead of running away.
 _DAMPING = 0.95
 
-# Up to this many distinct moves, the transition counts are multiplied locally.
-MAX_LOCAL_MOVES = 10_000
-
 
 def plan_mrr_forecast(
     subscriptions: DataFrame,
@@ -45,9 +38,8 @@ def plan_mrr_forecast(
         .agg(*sums("cents"))
         .withColumn("month", each_between(F.greatest("first", F.lit(earliest))))
     )
-    listed = plans.select(
-        "plan_id", each_between(F.lit(earliest), F.lit(latest)).alias("month"), F.lit(1).alias("listed")
-    )
+    every_month = each_between(F.lit(earliest), F.lit(latest)).alias("month")
+    listed = plans.select("plan_id", every_month, F.lit(1).alias("listed"))
     plan = Window.partitionBy("plan_id")
     series = (
         stack(revenue, listed)
@@ -66,91 +58,3 @@ def plan_mrr_forecast(
         F.when(month <= last_ended_month(today), dollars(amount)).alias("actual_mrr"),
         dollars(F.greatest(forecast, F.lit(0))).alias("forecast_mrr"),
     )
-
-
-def plan_moves(subscriptions: DataFrame, through: date, months: int) -> DataFrame:
-    """Count the accounts' monthly moves from ``state`` to ``next_state`` over the last ``months``.
-
-    An account's state is the plan of its largest priced subscription, or 'none'. Rows with a
-    null ``next_state`` count the accounts per state at the last month end.
-    """
-    last_month = last_ended_month(through)
-    first, last = F.greatest("first", F.lit(last_month - months)), F.col("last")
-    # Beside its plan, every subscription offers 'none' from its start on, at the lowest rank.
-    offers = as_rows(
-        [
-            {"state": F.col("plan_id"), "rank": -F.col("cents"), "last": last},
-            {"state": F.lit(NO_PLAN), "rank": F.lit(0), "last": F.lit(last_month)},
-        ]
-    )
-    states = (
-        month_terms(subscriptions, last_month)
-        .withColumn("last", F.when(F.col("cents") > 0, last))
-        .select("account_id", first.alias("first"), offers)
-        .where(F.col("first") <= last)
-        .groupBy("account_id", "state", "first", "last")
-        .agg(F.min("rank").alias("rank"))
-        .repartition("account_id")
-        .withColumn("month", each_between())
-        .groupBy("account_id", "month")
-        .agg(F.min(F.struct("rank", "state"))["state"].alias("state"))
-    )
-    next_state = F.lead("state").over(Window.partitionBy("account_id").orderBy("month"))
-    return states.withColumn("next_state", next_state).groupBy("state", "next_state").count()
-
-
-def project_states(
-    moves: DataFrame, months_ahead: int, max_local_moves: int = MAX_LOCAL_MOVES
-) -> DataFrame:
-    """Expected accounts per state when the counted :func:`plan_moves` repeat month after month.
-
-    The counts have one row per pair of plans, whatever the number of accounts. While they are
-    checked to be few they are multiplied locally; beyond that, each month is a join.
-    """
-    counts = moves.limit(max_local_moves + 1).toArrow()
-    if counts.num_rows > max_local_moves:
-        return _project_by_joins(stage(moves), months_ahead)
-    return moves.sparkSession.createDataFrame(_project_locally(counts, months_ahead))
-
-
-def _project_locally(counts: pa.Table, months_ahead: int) -> pa.Table:
-    table = counts.to_pandas()
-    start, moves = table[table.next_state.isna()], table.dropna()
-    states = sorted({*table.state, *moves.next_state})
-    sources, targets = np.searchsorted(states, moves.state), np.searchsorted(states, moves.next_state)
-
-    def per_state(positions: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(positions, weights, minlength=len(states))
-
-    leaving = per_state(sources, moves["count"])
-    shares = moves["count"].to_numpy() / leaving[sources]
-    months = [per_state(np.searchsorted(states, start.state), start["count"])]
-    for _ in range(months_ahead):
-        months.append(per_state(targets, months[-1][sources] * shares) + months[-1] * (leaving == 0))
-    return pa.table(
-        {
-            "months_ahead": np.repeat(np.arange(months_ahead + 1, dtype="int32"), len(states)),
-            "state": pa.array(states * len(months), pa.string()),
-            "expected_accounts": np.concatenate(months).astype("float64"),
-        }
-    )
-
-
-def _project_by_joins(moves: DataFrame, months_ahead: int) -> DataFrame:
-    target, count, expected = F.col("next_state"), F.col("count"), "expected_accounts"
-    counted = moves.where(target.isNotNull())
-    leaving = counted.groupBy("state").agg(F.sum(count).alias("leaving"))
-    shares = stage(counted.join(leaving, "state").withColumn("share", count / F.col("leaving")))
-    start = moves.select("state", F.when(target.isNull(), count.cast("double")).alias(expected))
-    arrivals = stack(start, counted.select(target.alias("state")))
-
-    months = []
-    for month in range(months_ahead + 1):
-        present = stage(arrivals.groupBy("state").agg(*sums(expected)))
-        months.append(present.select(F.lit(month).alias("months_ahead"), "*"))
-        moved = present.join(shares, "state", "left").select(
-            F.coalesce(target, "state").alias("state"),
-            (F.col(expected) * or_else("share", 1)).alias(expected),
-        )
-        arrivals = stack(moved, present.select("state"))
-    return stack(*months)

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runrate.functions.columns import named
 from runrate.operators.signups import named_events
 from runrate.sources.scratch import stage
 from runrate.vocabulary import EVENT_NAMES
@@ -18,7 +19,7 @@ def usage_clusters(events: DataFrame, segments: int, min_events: int) -> DataFra
     An account's profile is the share of each event name among its events. ``distance`` is how
     far that lies from the mean profile of its segment, so large values mark unusual accounts.
     """
-    shares = [(F.count_if(F.col("name") == name) / F.count("*")).alias(name) for name in EVENT_NAMES]
+    shares = named({name: F.count_if(F.col("name") == name) / F.count("*") for name in EVENT_NAMES})
     # Staged, because fitting, averaging and scoring would otherwise each read the events again.
     profiles = stage(
         named_events(events, "account_id", EVENT_NAMES)

@@ -38,7 +38,8 @@ def account_flags(
     The signup date is that of the first signup event, else the first-seen date. An action on it
     or on the six dates after it activates. Event names must match exactly.
     """
-    weeks = _weeks_with_signup(events.where(F.col("event_name").isin(SIGNUP, *actions)), "account_id", actions)
+    relevant = events.where(F.col("event_name").isin(SIGNUP, *actions))
+    weeks = _weeks_with_signup(relevant, "account_id", actions)
     signup_date = F.coalesce(date_of("signup"), "first_seen_date")
     last_date = F.date_add(signup_date, WINDOW_DAYS - 1)
     return (

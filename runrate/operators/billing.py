@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import or_else, sums, total
+from runrate.functions.columns import sums, total
 from runrate.functions.dates import (
     each_between,
     last_day_of,
@@ -29,7 +29,7 @@ def schedule(subscriptions: DataFrame, today: date, lookback_months: int) -> Dat
 
 
 def _billed_months(subscriptions: DataFrame, today: date, lookback_months: int) -> DataFrame:
-    """Add each ``month`` of the lookback from that of the start through that of the cancellation."""
+    """Add each ``month`` of the lookback from the start's through the cancellation's."""
     this_month = month_of(today)
     first = F.greatest(month_number("start_date"), F.lit(this_month - lookback_months))
     last = F.least(month_number("cancel_date"), F.lit(this_month))
@@ -120,30 +120,12 @@ def revenue_tie_out(subscriptions: DataFrame, invoices: DataFrame, through: date
     ``unexplained_usd`` is what the walk misses, and should be 0.
     """
     last_month = last_ended_month(through)
-    served_from = F.greatest("start_date", month_start())
-    served_to = F.least(F.date_sub("cancel_date", 1), month_end())
-    earned = _prorated(F.col("cents"), F.col("days"), F.dayofmonth(month_end()))
-    at_month_end = F.col("month") <= F.col("last")
-    service = (
-        month_terms(subscriptions, last_month)
-        .withColumn("month", each_between("first", F.least(F.col("last") + 1, F.lit(last_month))))
-        .withColumn("days", F.datediff(served_to, served_from) + 1)
-        .where(F.col("days") > 0)
-        .withColumn("earned", earned)
-        .withColumns(
-            {
-                "run_rate": F.when(at_month_end, F.col("cents")),
-                "deferred": F.when(at_month_end, F.col("cents") - F.col("earned")),
-                "ended_terms": F.when(~at_month_end, F.col("earned")),
-            }
-        )
-    )
     billed = _invoice_cents(invoices.where(F.col("invoice_month") <= last_day_of(last_month)))
     plain = ("run_rate", "deferred", "ended_terms", "invoices", "invoiced", "credits")
     in_service, was_billed = F.col("terms") > 0, F.col("invoices") > 0
     surplus = F.col("invoiced") - F.col("earned")
     months = (
-        stack(service, billed)
+        stack(_service_months(subscriptions, last_month), billed)
         .groupBy("month", "account_id", "plan_id")
         .agg(*sums(*plain, "terms", "earned"))
         .groupBy("month")
@@ -169,6 +151,25 @@ def revenue_tie_out(subscriptions: DataFrame, invoices: DataFrame, through: date
     )
 
 
-def _prorated(amount: Column, days: Column, days_in_month: Column) -> Column:
-    """The share of a monthly amount that falls on ``days`` days, cut to whole cents."""
-    return or_else(whole_quotient(amount * days, days_in_month), 0)
+def _service_months(subscriptions: DataFrame, last_month: int) -> DataFrame:
+    """Each subscription's months with a day of service, and what it ``earned`` in them.
+
+    That is its MRR prorated by day and cut to whole cents.
+    """
+    amount, earned, at_month_end = F.col("cents"), F.col("earned"), F.col("month") <= F.col("last")
+    served_from = F.greatest("start_date", month_start())
+    served_to = F.least(F.date_sub("cancel_date", 1), month_end())
+    return (
+        month_terms(subscriptions, last_month)
+        .withColumn("month", each_between("first", F.least(F.col("last") + 1, F.lit(last_month))))
+        .withColumn("days", F.datediff(served_to, served_from) + 1)
+        .where(F.col("days") > 0)
+        .withColumn("earned", whole_quotient(amount * F.col("days"), F.dayofmonth(month_end())))
+        .withColumns(
+            {
+                "run_rate": F.when(at_month_end, amount),
+                "deferred": F.when(at_month_end, amount - earned),
+                "ended_terms": F.when(~at_month_end, earned),
+            }
+        )
+    )

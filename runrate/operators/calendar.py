@@ -6,7 +6,7 @@ The calendar has one row per date, so it stays tiny at any data volume and is sa
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import or_else
@@ -15,6 +15,12 @@ from runrate.operators.frames import spread, stack
 from runrate.operators.intervals import consecutive_runs
 
 
+def new_calendar(spark: SparkSession, today: date, lookback_days: int) -> DataFrame:
+    """A calendar table of ``today`` and the ``lookback_days`` before it."""
+    offsets = spark.range(-lookback_days, 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(today), F.col("id").cast("int")).alias("day"))
+
+
 def day_spine(subscriptions: DataFrame, through: date) -> DataFrame:
     """Every day from the earliest subscription start through a date, with its month's ends."""
     days = (

@@ -130,7 +130,8 @@ def feature_use(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """
     day = F.unix_date(date_of("event_timestamp"))
     earliest, latest = (events.select(or_else(end(day), 0)).scalar() for end in (F.min, F.max))
-    held = stage(plan_days(subscriptions, earliest, latest)).withColumnRenamed("account_id", "holder")
+    held = stage(plan_days(subscriptions, earliest, latest))
+    held = held.withColumnRenamed("account_id", "holder")
     same_block = (F.col("account_id") == F.col("holder")) & (daysets.block(day) == F.col("block"))
     return (
         events.join(held, same_block & daysets.contains("days", day), "left")

@@ -78,7 +78,7 @@ def events_in_windows(
     block it touches. A very active key is thereby spread over its blocks, and as both sides
     come straight from a shuffle, adaptive execution can split a block that is still too large.
     """
-    blocks = each_between(day_block("window_start", block_days), day_block("window_end", block_days))
+    blocks = each_between(*(day_block(end, block_days) for end in ("window_start", "window_end")))
     return (
         events.withColumn("block", day_block("event_timestamp", block_days))
         .join(windows.withColumn("block", blocks), [key, "block"])

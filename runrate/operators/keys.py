@@ -81,6 +81,6 @@ def usage_instants(usage: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("step", hash_bucket(["account_id", "usage_date"]))
         .withColumn("score", step / SCORE_STEPS)
-        .withColumn("usage_timestamp", midnight("usage_date") + F.expr("INTERVAL 1 SECOND") * second)
+        .withColumn("usage_timestamp", midnight("usage_date") + F.make_dt_interval(secs=second))
         .drop("step")
     )

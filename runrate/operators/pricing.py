@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import sums
@@ -32,6 +32,18 @@ STANDARD_CATALOGUE = (
 )
 
 
+def price_list(spark: SparkSession, catalogue: Sequence[PlanPrice]) -> DataFrame:
+    """A catalogue in the form of the ``dim_plan`` table, with each plan named after its id."""
+    by_unit, price = F.col("pricing_model") == "usage", F.col("price").cast("double")
+    return literal_table(spark, map(asdict, catalogue)).select(
+        "plan_id",
+        F.initcap("plan_id").alias("plan_name"),
+        "pricing_model",
+        F.when(by_unit, 0.0).otherwise(price).alias("list_price_month"),
+        F.when(by_unit, price).alias("unit_rate_usd"),
+    )
+
+
 def with_list_price(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Keep only the commitment that each plan charges for, and price it as ``list_cents``.
 
@@ -47,7 +59,8 @@ def with_list_price(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
         priced_cents("monthly_commit_units", "unit_rate_usd"),
         F.when(plan == FREE_PLAN, 0),
     )
-    priced = subscriptions.withColumns(commitments).join(plans, "plan_id", "left")
+    # The price list has one row per plan and does not grow with the business.
+    priced = subscriptions.withColumns(commitments).join(F.broadcast(plans), "plan_id", "left")
     return priced.select(*subscriptions.columns, list_cents.alias("list_cents"))
 
 

@@ -1,23 +1,13 @@
-"""Sales deals: cleaning, conversion, the open book and the payback of selling costs."""
+"""Sales deals: cleaning, conversion and the open book."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import or_else, sums, total
-from runrate.functions.dates import (
-    each_between,
-    last_ended_month,
-    month_end,
-    month_number,
-    month_start,
-)
+from runrate.functions.columns import or_else, total
+from runrate.functions.dates import each_between, last_ended_month, month_end, month_number
 from runrate.functions.money import cents_or_zero, dollars
-from runrate.operators.frames import stack
-from runrate.operators.ledger import account_spells
 from runrate.vocabulary import CLOSED_STAGES, LOST, OPEN_STAGES, UNKNOWN, WON
 
 # Stages from the least to the furthest advanced. Any other stage comes before all of them.
@@ -81,88 +71,3 @@ def open_book(opportunities: DataFrame, through: date, stale_after_days: int) ->
             F.count_if(F.col("age") > stale_after_days).alias("stale_deals"),
         )
     )
-
-
-@dataclass(frozen=True)
-class SellingCosts:
-    """What selling is assumed to cost, for a business that does not track spend per account.
-
-    Every deal that is worked costs a flat amount by its source, whatever its outcome, and a won
-    deal also costs commission on its value. The defaults are placeholders for a finance team's
-    own figures.
-    """
-
-    per_deal_usd: Mapping[str, float] = field(
-        default_factory=lambda: {"inbound": 300.0, "outbound": 900.0, "partner": 500.0}
-    )
-    other_deal_usd: float = 500.0
-    commission_rate: float = 0.10
-
-    def spend(self, opportunities: DataFrame) -> DataFrame:
-        """``account_id`` and estimated ``cost_usd`` of each deal."""
-        effort = F.lit(self.other_deal_usd)
-        for source, cost in self.per_deal_usd.items():
-            effort = F.when(F.col("source") == source, cost).otherwise(effort)
-        won_value = F.when(F.col("stage") == WON, F.col("amount_usd"))
-        cost = effort + or_else(won_value, 0) * self.commission_rate
-        return one_row_per_deal(opportunities).select("account_id", cost.alias("cost_usd"))
-
-
-def acquisition_payback(
-    subscriptions: DataFrame,
-    accounts: DataFrame,
-    spend: DataFrame,
-    through: date,
-    gross_margin: float,
-) -> DataFrame:
-    """How long each monthly cohort of accounts takes to earn back the ``spend`` on it.
-
-    A cohort is the accounts first seen in a month, and it bears the cost of those that never
-    paid. ``payback_months`` is the usual estimate: cost over the margin on ``new_mrr``, the MRR
-    with which its customers started. ``months_to_recover`` is what happened: the months after
-    the cohort's own until its cumulative margin covered the cost, null while it has not.
-    """
-    last_month = last_ended_month(through)
-    cohorts = accounts.groupBy("account_id").agg(
-        month_number(F.min("first_seen_date")).alias("cohort")
-    )
-    costs = spend.groupBy("account_id").agg(F.sum(cents_or_zero("cost_usd")).alias("cost"))
-    paying = account_spells(subscriptions, through).where(F.col("cents") > 0)
-    # An account's window holds its cohort, its cost and at most one spell per month.
-    account = Window.partitionBy("account_id")
-    facts = stack(cohorts.withColumn("accounts", F.lit(1)), costs, paying).withColumns(
-        {"cohort": F.max("cohort").over(account), "entry": F.min("first").over(account)}
-    )
-    entering = (F.col("month") == F.col("entry")) & F.col("cents").isNotNull()
-    months = each_between(F.coalesce("first", "cohort"), F.coalesce("last", "cohort"))
-    monthly = (
-        facts.where(F.col("cohort") <= last_month)
-        .withColumn("month", months)
-        .groupBy("cohort", F.greatest(F.col("month") - F.col("cohort"), F.lit(0)).alias("age"))
-        .agg(
-            F.count_if(entering).alias("customers"),
-            total(F.when(entering, F.col("cents"))).alias("new"),
-            *sums("accounts", "cost", "cents"),
-        )
-    )
-    cohort = Window.partitionBy("cohort")
-    margin_so_far = F.sum("cents").over(cohort.orderBy("age")) * gross_margin
-    totals = (
-        monthly.withColumn("covered", margin_so_far >= F.sum("cost").over(cohort))
-        .groupBy("cohort")
-        .agg(
-            F.min(F.when(F.col("covered"), F.col("age"))).alias("months_to_recover"),
-            *sums("accounts", "customers", "cost", "new", "cents"),
-        )
-    )
-    return totals.select(
-        month_start("cohort").alias("cohort_month"),
-        "accounts",
-        "customers",
-        dollars("cost").alias("acquisition_cost_usd"),
-        F.try_divide(dollars("cost"), "customers").alias("cac_usd"),
-        dollars("new").alias("new_mrr"),
-        F.try_divide("cost", F.col("new") * gross_margin).alias("payback_months"),
-        F.try_divide(F.col("cents") * gross_margin, "cost").alias("recovered_share"),
-        "months_to_recover",
-    )

@@ -48,7 +48,7 @@ class MonthClose:
             self._table.replace_splits(rows, [str(end)], progress=max(number, closed))
 
     def catch_up(self, subscriptions: DataFrame, through: date) -> None:
-        """Close, one by one, the months after the last closed one that have ended by ``through``."""
+        """Close, one by one, the months that are still open and have ended by ``through``."""
         target, closed = last_ended_month(through), self._table.progress()
         for number in range(target if closed is None else closed + 1, target + 1):
             self.close(subscriptions, last_day_of(number))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.operators import health, linking, sales, support
+from runrate.operators import health, linking, payback, sales, support
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
 
@@ -31,16 +31,16 @@ def cac_payback(
     *,
     report_date: date = REPORT_DATE,
     gross_margin: float = 0.8,
-    costs: sales.SellingCosts = sales.SellingCosts(),
+    costs: payback.SellingCosts = payback.SellingCosts(),
 ) -> DataFrame:
     """The months each cohort of accounts needs to earn back what it cost to acquire.
 
     The tables hold no spend, so it is estimated from the deals worked, at the rates in ``costs``.
-    With real spend per account, call :func:`runrate.operators.sales.acquisition_payback`.
+    With real spend per account, call :func:`runrate.operators.payback.acquisition_payback`.
     """
     inputs = Inputs(spark, data_dir)
     spend = costs.spend(inputs["opportunities"])
-    return sales.acquisition_payback(
+    return payback.acquisition_payback(
         inputs["subscriptions"], inputs["dim_account"], spend, report_date, gross_margin
     )
 

@@ -1,12 +1,16 @@
 """Loading an extract into the warehouse."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.operators.frames import literal_table
+from runrate.operators import pricing
+from runrate.operators.calendar import new_calendar
+from runrate.operators.frames import literal_table, stack
 from runrate.operators.table_checks import lacks_required, missing_value_reason
+from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
 from runrate.sources.inputs import Inputs
 from runrate.sources.schemas import BASE_TABLES, DIMENSIONS
@@ -19,6 +23,8 @@ MONTHLY_SPLITS = {
     "product_events": ("event_month", "event_timestamp"),
 }
 
+_COUNTS = ("rows_read", "rows_loaded", "rows_rejected")
+
 
 def base_tables_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -32,23 +38,45 @@ def base_tables_load(
     sources = Inputs(spark, data_dir, verify=True).tables(BASE_TABLES)
     warehouse = Warehouse(spark, output_dir)
     loads = (partial(_load, warehouse, name, rows) for name, rows in sources.items())
-    counts = literal_table(spark, side_by_side(spark, *loads))
-    return counts.withColumns({name: F.col(name).cast("bigint") for name in counts.columns[1:]})
+    written = dict(zip(sources, side_by_side(spark, *loads)))
+    # Each row is tagged with the number of its table and of its count, and all are counted at once.
+    tagged = (
+        rows.select(F.lit(table).alias("table"), F.lit(kind).alias("kind"))
+        for table, name in enumerate(BASE_TABLES)
+        for kind, rows in enumerate((sources[name], *written[name]))
+    )
+    every_table = literal_table(spark, ({"table": table} for table in range(len(BASE_TABLES))))
+    return (
+        stack(every_table, *tagged)
+        .groupBy("table")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(_COUNTS)))
+        .select(F.get(F.lit(list(BASE_TABLES)), "table").alias("table_name"), *_COUNTS)
+    )
 
 
-def _load(warehouse: Warehouse, name: str, rows: DataFrame) -> dict:
-    """Load one table and count its rows in the source and in what was written."""
+def _load(warehouse: Warehouse, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Load one table, and return its loaded and its rejected rows as written."""
     # Facts arrive roughly in time order, so each task meets few months and needs no shuffle.
     split = Split.by_month(*MONTHLY_SPLITS[name]) if name in MONTHLY_SPLITS else None
     table, rejects = warehouse.table(name, split), warehouse.table(f"{name}_rejected")
-    if name not in DIMENSIONS or not table.exists():
-        lacking = lacks_required(name)
-        # The rejects go first, so that a stop between the two writes cannot lose them.
-        rejects.replace(rows.where(lacking).withColumn("reason", missing_value_reason(name)))
-        table.replace(rows.where(~lacking))
-    return {
-        "table_name": name,
-        "rows_read": rows.count(),
-        "rows_loaded": table.read().count(),
-        "rows_rejected": rejects.read().count() if rejects.exists() else 0,
-    }
+    if name in DIMENSIONS and table.exists():
+        return table.read(), rejects.read() if rejects.exists() else rows.where(F.lit(False))
+
+    lacking = lacks_required(name)
+    # The rejects go first, so that a stop between the two writes cannot lose them.
+    rejected = rejects.replace(rows.where(lacking).withColumn("reason", missing_value_reason(name)))
+    return table.replace(rows.where(~lacking)), rejected
+
+
+def create_lookup_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    lookback_days: int = 730,
+    catalogue: tuple[pricing.PlanPrice, ...] = pricing.STANDARD_CATALOGUE,
+) -> DataFrame:
+    """Create the calendar and the price list in a warehouse that lacks them; return the plans."""
+    warehouse, days = Warehouse(spark, data_dir), new_calendar(spark, report_date, lookback_days)
+    warehouse.table("calendar_day").create_if_absent(days)
+    return warehouse.table("dim_plan").create_if_absent(pricing.price_list(spark, catalogue))

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.models import churn, conversion, deals, forecast, segments
+from runrate.models import churn, conversion, deals, forecast, projection, segments
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
 
@@ -75,8 +75,8 @@ def plan_mix_projection(
 ) -> DataFrame:
     """Accounts per plan in the coming months if last year's moves between plans go on."""
     subscriptions = Inputs(spark, data_dir)["subscriptions"]
-    moves = forecast.plan_moves(subscriptions, report_date, history_months)
-    return forecast.project_states(moves, months_ahead)
+    moves = projection.plan_moves(subscriptions, report_date, history_months)
+    return projection.project_states(moves, months_ahead)
 
 
 def usage_segments(

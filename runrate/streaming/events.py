@@ -66,13 +66,13 @@ class EventIngest(StreamJob):
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         """The distinct valid events of a batch that are not stored yet."""
-        valid = batch.where(_reason().isNull()).withColumn("event_name", _normal_name())
+        valid = batch.where(_reason().isNull()).withColumn("event_name", _normal_name()).distinct()
         if not self._accepted.exists():
-            return valid.distinct()
+            return valid
         stored = self._accepted.read(self._accepted.split.values_in(batch))
         # Narrowed first, so that the stored rows need no shuffle when the batch is small.
         repeats = stored.join(valid, valid.columns, "left_semi")
-        return valid.distinct().join(repeats, valid.columns, "left_anti")
+        return valid.join(repeats, valid.columns, "left_anti")
 
 
 def _normal_name() -> Column:

@@ -49,9 +49,9 @@ class LiveActivation(_SignupWindowJob):
 
     def to_log(self, batch: DataFrame) -> DataFrame:
         """One event per account, date and name, as only dates matter. Names must match exactly."""
-        relevant = F.col("account_id").isNotNull() & F.col("event_name").isin(SIGNUP, *ACCOUNT_ACTIONS)
+        relevant = batch.where(F.col("event_name").isin(SIGNUP, *ACCOUNT_ACTIONS))
         day = midnight(date_of("event_timestamp")).alias("event_timestamp")
-        events = batch.where(relevant).select("account_id", day, "event_name")
+        events = relevant.select("account_id", day, "event_name").dropna()
         return self.up_to_window_end(events, activation.WINDOW_DAYS - 1).distinct()
 
     def derive(self, logged: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def _users(draw, homes):
 
 def _terms(draw):
     cancel = draw.maybe([draw.day(), draw.day(), draw.day(), date(2099, 12, 31)], 0.15)
-    return cancel, draw.maybe([0, 1, 3, 5, -1], 0.3), draw.maybe([0, 1, 333], 0.3), draw.maybe(AMOUNTS)
+    seats, units = draw.maybe([0, 1, 3, 5, -1], 0.3), draw.maybe([0, 1, 333], 0.3)
+    return cancel, seats, units, draw.maybe(AMOUNTS)
 
 
 def _changes(draw, keys):

@@ -21,7 +21,7 @@ def test_every_job_is_listed_with_its_purpose():
 
 def test_options_are_parsed_by_the_type_of_the_setting():
     parse = build_parser().parse_args
-    bands = parse(["acv_band_movements", "in", "--edges-usd", "1", "2.5", "--report-date=2024-02-29"])
+    bands = parse("acv_band_movements in --edges-usd 1 2.5 --report-date 2024-02-29".split())
     assert (bands.edges_usd, bands.report_date) == ([1, 2.5], date(2024, 2, 29))
     assert parse(["mrr_movements", "in", "--include-trailing"]).include_trailing
 
@@ -31,6 +31,12 @@ def test_a_job_prints_its_result(spark, data_dir, capsys):
     assert "|2024-01-15|1 " in capsys.readouterr().out
 
 
+def test_a_check_can_fail_the_command(spark, data_dir):
+    main(["qa_bridge_guardrails", data_dir, "--fail-if", "NOT passed"])
+    with pytest.raises(SystemExit, match="2 rows of qa_ref_integrity"):
+        main(["qa_ref_integrity", data_dir, "--fail-if", "orphan_rows > 0"])
+
+
 def test_an_export_never_overwrites_a_folder(spark, data_dir, tmp_path):
     arguments = ["mrr_as_of_by_plan", data_dir, "--export", str(tmp_path / "out"), "--format=csv"]
     main(arguments)

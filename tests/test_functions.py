@@ -67,10 +67,11 @@ def test_a_month_has_ended_on_its_last_day():
 def test_day_ranges_become_the_right_sets_in_every_block(spark):
     edges = [-65, -64, -1, 0, 1, 62, 63, 64, 130]
     ranges = [(first, last) for first in edges for last in edges if first <= last]
+    whole_block = dates.each_between(daysets.first_day("block"), daysets.last_day("block"))
     members = (
         spark.createDataFrame(ranges, "first int, last int")
         .withColumn("block", dates.each_between(daysets.block("first"), daysets.block("last")))
-        .withColumn("day", dates.each_between(daysets.first_day("block"), daysets.last_day("block")))
+        .withColumn("day", whole_block)
         .where(daysets.contains(daysets.between("first", "last", "block"), F.col("day")))
     )
     expected = [(first, last, day) for first, last in ranges for day in range(first, last + 1)]

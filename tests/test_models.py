@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runrate.models import churn, conversion, deals, forecast
+from runrate.models import churn, conversion, deals, forecast, projection
+from runrate.models.logistic import fit_probability
 from runrate.plans import REPORT_DATE, predictions
 from runrate.plans.shared_sql import BALANCES, SNAPSHOT
 from runrate.sources.inputs import Inputs
@@ -96,6 +97,20 @@ def test_a_classifier_scores_the_right_rows_and_beats_chance(spark, data_dir, la
         assert area_under_curve(scored) >= least_auc
 
 
+def test_a_fit_recovers_known_rates_and_reads_null_as_zero(spark):
+    rows = [(1.0, n < 80) for n in range(100)] + [(None, n < 20) for n in range(100)]
+    examples = spark.createDataFrame(rows, "x double, hit boolean")
+    probability = fit_probability(examples, {"x": F.col("x"), "constant": F.lit(1)}, F.col("hit"))
+    scores = [score for (score,) in rows_of(examples.select(probability).distinct())]
+    assert scores == pytest.approx([0.2, 0.8], abs=0.03)
+
+
+def test_a_fit_on_one_outcome_falls_back_to_its_smoothed_share(spark):
+    examples = spark.range(8)
+    probability = fit_probability(examples, {"id": F.col("id")}, F.lit(True))
+    assert rows_of(examples.select(probability).distinct()) == [(0.9,)]
+
+
 def test_churn_scores_use_nothing_from_after_the_cutoff(spark, sample_dir, sample):
     back_then = churn.churn_risk(
         as_known_on(sample["subscriptions"], CUTOFF, "start_date", "cancel_date"),
@@ -160,21 +175,22 @@ def test_the_forecast_reports_the_actuals_and_beats_a_flat_line(spark, data_dir,
 
 def test_the_forecast_uses_nothing_from_after_the_cutoff(spark, sample_dir, sample):
     known = as_known_on(sample["subscriptions"], CUTOFF, "start_date", "cancel_date")
-    back_then = forecast.plan_mrr_forecast(known, sample["dim_plan"], CUTOFF, CUTOFF, months_ahead=6)
+    plans = sample["dim_plan"]
+    back_then = forecast.plan_mrr_forecast(known, plans, CUTOFF, CUTOFF, months_ahead=6)
     today = predictions.mrr_forecast(spark, sample_dir)
     assert_same_scores(back_then, today, "plan_id", "month_end_date", "forecast_mrr")
 
 
-@pytest.mark.parametrize("max_local_moves", [100, 0])
-def test_projection_gives_the_same_locally_and_by_joins(spark, max_local_moves):
+@pytest.mark.parametrize("max_moves_in_one_row", [100, 0])
+def test_projection_gives_the_same_in_one_row_and_by_joins(spark, max_moves_in_one_row):
     rows = [
         subscription("stays", "2025-08-01"),
         subscription("upgrades", "2025-08-01", "2025-09-10"),
         subscription("upgrades", "2025-09-10", plan="pro"),
         subscription("leaves", "2025-08-01", "2025-09-10", plan="usage"),
     ]
-    moves = forecast.plan_moves(frame(spark, "subscriptions", rows), REPORT_DATE, months=12)
-    projected = rows_of(forecast.project_states(moves, 2, max_local_moves))
+    moves = projection.plan_moves(frame(spark, "subscriptions", rows), REPORT_DATE, months=12)
+    projected = rows_of(projection.project_states(moves, 2, max_moves_in_one_row))
     months = [(1, 1, 1, 0), (1, 1.5, 0.5, 0), (1, 1.75, 0.25, 0)]
     assert projected == [
         (month, state, accounts)

@@ -4,11 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from runrate.catalog import JOBS
-from runrate.plans.loading import base_tables_load
+from runrate.plans.loading import base_tables_load, create_lookup_tables
 from runrate.plans.marts import closed_mart_build, revenue_mart_build
 from runrate.plans.preparation import date_spine
 from runrate.plans.quality import mrr_assertions_run
 from runrate.plans.revenue import mrr_as_of_company, mrr_month_end_account
+from runrate.sources.inputs import Inputs
 from runrate.sources.schemas import SchemaMismatch
 from runrate.sources.warehouse import Warehouse
 from tests.support import (
@@ -61,6 +62,21 @@ def test_a_load_writes_nothing_if_a_column_is_missing_or_mistyped(spark, tmp_pat
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_lookup_tables_are_created_once_and_a_load_leaves_them_alone(spark, empty_dir, tmp_path):
+    create_lookup_tables(spark, str(tmp_path))
+    create_lookup_tables(spark, str(tmp_path), lookback_days=1)
+    counts = base_tables_load(spark, empty_dir, output_dir=str(tmp_path)).where("rows_loaded > 0")
+    assert rows_of(counts) == [("calendar_day", 0, 731, 0), ("dim_plan", 0, 4, 0)]
+
+    tables = Inputs(spark, str(tmp_path))
+    ends = tables["calendar_day"].selectExpr("min(day)", "max(day)")
+    assert rows_of(ends) == [("2023-10-01", "2025-09-30")]
+    assert rows_of(tables["dim_plan"])[-2:] == [
+        ("team", "Team", "seat", 20, None),
+        ("usage", "Usage", "usage", 0, 0.02),
+    ]
+
+
 def test_the_revenue_mart_publishes_each_metric_once(spark, awkward_dir, tmp_path, caplog):
     warehouse = Warehouse(spark, str(tmp_path))
     with stopped_at("arr_bridge"):
@@ -113,6 +129,7 @@ def test_the_spine_is_written_only_if_absent(spark, awkward_dir, empty_dir, tmp_
 def test_assertions_run_on_a_given_snapshot_and_list_its_months(spark, awkward_dir, tmp_path):
     path, warehouse = str(tmp_path / "snapshot"), Warehouse(spark, str(tmp_path / "warehouse"))
     mrr_month_end_account(spark, awkward_dir).write.parquet(path)
-    found = mrr_assertions_run(spark, awkward_dir, output_dir=warehouse.location, snapshot_path=path)
+    settings = {"output_dir": warehouse.location, "snapshot_path": path}
+    found = mrr_assertions_run(spark, awkward_dir, **settings)
     assert rows_of(found.where("violations > 0"), "check_name") == [("negative_mrr",)]
     assert_matches_sql(warehouse.read("given_reconciliation"), awkward_dir, "qa_plan_vs_company")

@@ -6,7 +6,7 @@ import pytest
 
 from runrate.operators import billing, bridge, concentration, metric_checks, movements, pricing
 from runrate.operators.ledger import account_ledger, plan_ledger
-from runrate.operators.sales import acquisition_payback
+from runrate.operators.payback import acquisition_payback
 from runrate.operators.snapshots import calendar_snapshot, month_end_snapshot
 from tests.support import frame, rows_of, subscription
 
@@ -93,7 +93,8 @@ def test_retention_leaves_out_new_revenue(subscriptions):
 
 def test_several_subscriptions_of_an_account_do_not_multiply(subscriptions):
     rows = subscriptions(
-        subscription("A", "2024-02-01", mrr=100), subscription("A", "2024-02-01", mrr=50, plan="pro")
+        subscription("A", "2024-02-01", mrr=100),
+        subscription("A", "2024-02-01", mrr=50, plan="pro"),
     )
     expected = [("2024-02-29", "new", "team", 150), ("2024-03-31", "flat", "team", 150)]
     assert movements_of(rows) == expected

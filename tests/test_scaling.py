@@ -13,7 +13,9 @@ from runrate.operators.intervals import events_in_windows, overlay
 from runrate.operators.keys import with_sequence_key
 from tests.support import configured, statement_of
 
-REPORTS = [name for name in JOBS if statement_of(name) and "output_dir" not in settings_of(JOBS[name])]
+REPORTS = [
+    name for name in JOBS if statement_of(name) and "output_dir" not in settings_of(JOBS[name])
+]
 
 # Makes a few megabytes behave as terabytes do: nothing is broadcast and a hot partition is split.
 AS_IF_LARGE = {
@@ -110,7 +112,7 @@ def test_many_intervals_of_one_key_become_one_spell_per_period(spark):
 
 def test_sequence_keys_are_gapless_across_partitions_and_never_cut(spark, hot_rows):
     with configured(spark, AS_IF_LARGE):
-        keyed = with_sequence_key(hot_rows.select("key"), "number", ["key"], "K", digits=3).toPandas()
-    in_order = keyed.sort_values("number", key=lambda numbers: numbers.str[1:].astype(int))
+        keyed = with_sequence_key(hot_rows.select("key"), "number", ["key"], "K", digits=3)
+    in_order = keyed.toPandas().sort_values("number", key=lambda keys: keys.str[1:].astype(int))
     assert list(in_order.number) == [f"K{number:03d}" for number in range(1, 90_001)]
     assert in_order.key.is_monotonic_increasing

@@ -16,9 +16,11 @@ def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
     def check(data_dir):
         assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
 
-    side_by_side(spark, *(partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)))
+    folders = (sample_dir, awkward_dir, empty_dir)
+    side_by_side(spark, *(partial(check, folder) for folder in folders))
 
 
-def test_only_estimates_and_learned_models_lack_sql():
-    areas = {JOBS[name].__module__ for name in JOBS if name not in STATED}
-    assert areas == {"runrate.plans.estimates", "runrate.plans.predictions"}
+def test_every_exact_job_that_reads_input_has_sql():
+    inexact = ("runrate.plans.estimates", "runrate.plans.predictions")
+    exact = [name for name, job in JOBS.items() if job.__module__ not in inexact]
+    assert set(exact) - set(STATED) == {"create_lookup_tables"}

@@ -26,8 +26,8 @@ class Feed:
         pq.write_table(arrow_table(table, rows), folder / f"{next(self._numbers)}.parquet")
 
     def run(self, job, **settings):
-        location = self.warehouse.location
-        return job(self.spark, str(self.extract), output_dir=location, files_per_batch=1, **settings)
+        settings.update(output_dir=self.warehouse.location, files_per_batch=1)
+        return job(self.spark, str(self.extract), **settings)
 
 
 @pytest.fixture
@@ -67,8 +67,9 @@ def test_ingest_stores_an_event_once_and_keeps_rejects_with_their_reason(feed):
     feed.run(streams.stream_events_ingest, daily=True)
     late = [event("2024-01-01", "signup"), event("2024-01-01", "signup", account=None, user=None)]
     feed.deliver("product_events", late)
+    counts = feed.run(streams.stream_events_ingest, daily=True)
 
-    assert rows_of(feed.run(streams.stream_events_ingest, daily=True)) == [("2024-01-01", 4, 2, 1, 1)]
+    assert rows_of(counts) == [("2024-01-01", 4, 2, 1, 1)]
     stored = feed.warehouse.table("accepted_events").read(["2024-01-01"])
     assert rows_of(stored, "event_name") == [("signup",)]
     assert rows_of(feed.warehouse.read("rejected_events"), "event_name", "reason") == [
@@ -93,7 +94,8 @@ def test_a_late_signup_withdraws_an_alert_and_later_events_are_not_kept(feed):
         feed.deliver("product_events", events)
         return rows_of(feed.run(streams.stream_pql_alerts), "reason")
 
-    tie = [event("2024-03-02", name) for name in ("job_run", "api_call", "job_run", "subscribe_click")]
+    signals = ("job_run", "api_call", "job_run", "subscribe_click")
+    tie = [event("2024-03-02", name) for name in signals]
     assert after(event("2024-03-01", "signup"), *tie) == [("subscribe_click",)]
     assert after(event("2024-01-01", "signup")) == []
     assert after(event("2024-06-01", "job_run")) == []
