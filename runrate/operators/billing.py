@@ -18,7 +18,7 @@ from runrate.functions.dates import (
 from runrate.functions.money import annual_dollars, cents_or_zero, dollars, whole_quotient
 from runrate.functions.revenue import MRR
 from runrate.operators.frames import stack
-from runrate.operators.ledger import month_terms
+from runrate.operators.ledger import lagged_spells, month_terms
 
 
 def schedule(subscriptions: DataFrame, today: date, lookback_months: int) -> DataFrame:
@@ -105,6 +105,35 @@ def variance_to_mrr(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def retention_after_credits(
+    subscriptions: DataFrame, invoices: DataFrame, through: date, months: int
+) -> DataFrame:
+    """Per month, how paying accounts with and without a credit stood ``months`` later.
+
+    This is a comparison, not a causal effect: credits tend to go to accounts already unhappy.
+    """
+    followed = (
+        lagged_spells(subscriptions, through, months)
+        .withColumn("month", each_between(F.col("first") - months, F.col("last") - months))
+        .select("account_id", "month", "then", "now")
+    )
+    granted = _invoice_cents(invoices.where(F.col("credit_amount_usd") != 0))
+    return (
+        stack(followed, granted)
+        .groupBy("account_id", "month")
+        .agg(*sums("then", "now", "credits"))
+        .where(F.col("then") > 0)
+        .groupBy(month_end(), (F.col("credits") > 0).alias("credited"))
+        .agg(
+            F.count("*").alias("accounts"),
+            dollars(F.sum("credits")).alias("credits_usd"),
+            dollars(F.sum("then")).alias("mrr"),
+            (F.count_if(F.col("now") > 0) / F.count("*")).alias("logo_retention"),
+            (F.sum("now") / F.sum("then")).alias("revenue_retention"),
+        )
+    )
+
+
 def revenue_tie_out(subscriptions: DataFrame, invoices: DataFrame, through: date) -> DataFrame:
     """Walk from ending ARR to recognised revenue, for each ended month that has any invoice.
 

@@ -6,33 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import as_rows, named, sums
+from runrate.functions.columns import named, sums
 from runrate.functions.dates import each_between, last_ended_month, month_end, month_start
 from runrate.functions.money import dollars
-from runrate.operators.intervals import overlay
-from runrate.operators.ledger import account_spells, month_terms
+from runrate.operators.ledger import account_spells, lagged_spells, paying_spells
 from runrate.operators.slices import with_profile
 
 
 def trailing_retention(subscriptions: DataFrame, through: date, months: int) -> DataFrame:
-    """Net, gross and logo retention of the accounts that were paying ``months`` earlier.
-
-    Each subscription is laid over the timeline twice, once shifted by the lag, so both values
-    meet in one spell without joining a monthly snapshot to itself.
-    """
-    last_month = last_ended_month(through)
-    first, last, amount, nothing = F.col("first"), F.col("last"), F.col("cents"), F.lit(0)
-    now_and_shifted = as_rows(
-        [
-            {"first": first, "last": last, "now": amount, "then": nothing},
-            {"first": first + months, "last": last + months, "now": nothing, "then": amount},
-        ]
-    )
-    intervals = month_terms(subscriptions, last_month).select("account_id", now_and_shifted)
+    """Net, gross and logo retention of the accounts that were paying ``months`` earlier."""
     totals = (
-        overlay(intervals, ["account_id"], ["now", "then"], last_month)
-        .where(F.col("then") > 0)
-        .withColumn("now", F.greatest("now", nothing))
+        lagged_spells(subscriptions, through, months)
         .withColumn("month", each_between())
         .groupBy("month")
         .agg(
@@ -86,11 +70,9 @@ def full_triangle(
 def revenue_cohorts(subscriptions: DataFrame, through: date) -> DataFrame:
     """Accounts and MRR kept in each month since the first month end at which they paid."""
     cells = (
-        account_spells(subscriptions, through)
-        .where(F.col("cents") > 0)
-        .withColumn("cohort", F.min("first").over(Window.partitionBy("account_id")))
+        paying_spells(subscriptions, through)
         .withColumn("month", each_between())
-        .groupBy("cohort", "month")
+        .groupBy(F.col("entry").alias("cohort"), "month")
         .agg(F.count("*").alias("accounts"), *sums("cents"))
     )
     return full_triangle(cells, [], ["accounts", "cents"], last_ended_month(through)).select(

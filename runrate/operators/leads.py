@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runrate.functions.dates import date_of, first_of_month, midnight
 from runrate.operators.ledger import paid_dates
 from runrate.operators.signups import early_events
-from runrate.vocabulary import METERED_EVENTS, SIGNUP, SUBSCRIBE_CLICK
+from runrate.vocabulary import METERED_EVENTS, SIGNUP, SUBSCRIBE_CLICK, WON
 
 WINDOW_DAYS = 28
 USES_TO_QUALIFY = 3
@@ -87,3 +87,28 @@ def conversion_to_paid(events: DataFrame, subscriptions: DataFrame) -> DataFrame
             F.avg(days_to_paid).alias("avg_days_to_paid"),
         )
     )
+
+
+def sales_follow_up(events: DataFrame, opportunities: DataFrame, days: int) -> DataFrame:
+    """Per month of qualifying, the leads for which sales opened a deal within ``days``, and won it.
+
+    Deals are first reduced to one row per account and date, so the join sees no hot account.
+    """
+    opened = opportunities.groupBy(F.col("account_id").alias("buyer"), "created_date").agg(
+        F.bool_or(F.col("stage") == WON).alias("won")
+    )
+    wait = F.datediff("created_date", date_of("qualified_ts"))
+    return (
+        qualifications(events)
+        .join(opened, (F.col("buyer") == F.col("account_id")) & wait.between(0, days), "left")
+        .groupBy("account_id", first_of_month("qualified_ts").alias("pql_month"))
+        .agg(F.min(wait).alias("wait"), F.bool_or("won").alias("won"))
+        .groupBy("pql_month")
+        .agg(
+            F.count("*").alias("leads"),
+            F.count("wait").alias("followed_up"),
+            F.count_if("won").alias("won"),
+            (F.count("wait") / F.count("*")).alias("follow_up_rate"),
+            F.avg("wait").alias("avg_days_to_deal"),
+        )
+    )

@@ -17,7 +17,7 @@ network are in proportion to the subscriptions, not to subscriptions times month
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import as_rows, or_else, total
@@ -61,6 +61,31 @@ def account_spells(
     return overlay(month_terms(subscriptions, last_month), keys, _MEASURES, last_month)
 
 
+def paying_spells(subscriptions: DataFrame, through: date) -> DataFrame:
+    """The spells with MRR above 0, each with ``entry``, the first month its account paid."""
+    paying = account_spells(subscriptions, through).where(F.col("cents") > 0)
+    return paying.withColumn("entry", F.min("first").over(Window.partitionBy("account_id")))
+
+
+def lagged_spells(subscriptions: DataFrame, through: date, months: int) -> DataFrame:
+    """Spells of the accounts that were paying ``months`` earlier, with MRR ``then`` and ``now``.
+
+    Each subscription is laid over the timeline twice, once shifted by the lag, so both values
+    meet in one spell without joining a monthly snapshot to itself. A negative ``now`` becomes 0.
+    """
+    last_month = last_ended_month(through)
+    first, last, amount, nothing = F.col("first"), F.col("last"), F.col("cents"), F.lit(0)
+    now_and_shifted = as_rows(
+        [
+            {"first": first, "last": last, "now": amount, "then": nothing},
+            {"first": first + months, "last": last + months, "now": nothing, "then": amount},
+        ]
+    )
+    intervals = month_terms(subscriptions, last_month).select("account_id", now_and_shifted)
+    spells = overlay(intervals, ["account_id"], ["now", "then"], last_month)
+    return spells.where(F.col("then") > 0).withColumn("now", F.greatest("now", nothing))
+
+
 def account_ledger(subscriptions: DataFrame, through: date) -> DataFrame:
     """The ledger of all month ends up to ``through``."""
     return _each_month(account_spells(subscriptions, through))

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import or_else
+from runrate.functions.columns import or_else, total
 from runrate.functions.dates import each_between, month_end, month_of, month_start
 from runrate.functions.money import dollars
 from runrate.functions.revenue import movement_amounts, movement_type
-from runrate.operators.ledger import account_spells, calendar_ledger, month_terms
+from runrate.operators.ledger import account_spells, calendar_ledger, month_terms, paying_spells
 from runrate.vocabulary import NO_PLAN
 
 
@@ -91,6 +91,27 @@ def plan_flows(ledger: DataFrame) -> DataFrame:
     return flows.select(month_end(), "*").drop("month")
 
 
+def new_and_returning(subscriptions: DataFrame, through: date) -> DataFrame:
+    """Split each month's new MRR between accounts that pay for the first time and returning ones.
+
+    The movements compare only adjacent months, and so report both kinds as new.
+    """
+    returning = F.col("first") > F.col("entry")
+    groups = {"first_time": ~returning, "returning": returning}
+    return (
+        paying_spells(subscriptions, through)
+        .where(F.col("previous_cents") == 0)
+        .groupBy(month_end("first"))
+        .agg(
+            *(F.count_if(member).alias(f"{name}_accounts") for name, member in groups.items()),
+            *(
+                dollars(total(F.when(member, F.col("cents")))).alias(f"{name}_mrr")
+                for name, member in groups.items()
+            ),
+        )
+    )
+
+
 def top_movers(subscriptions: DataFrame, through: date, count: int) -> DataFrame:
     """The ``count`` accounts that gained most and that lost most MRR in each month.
 

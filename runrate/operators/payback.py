@@ -11,7 +11,7 @@ from runrate.functions.columns import or_else, sums
 from runrate.functions.dates import each_between, last_ended_month, month_number, month_start
 from runrate.functions.money import cents_or_zero, dollars
 from runrate.operators.frames import stack
-from runrate.operators.ledger import account_spells
+from runrate.operators.ledger import paying_spells
 from runrate.operators.sales import one_row_per_deal
 from runrate.vocabulary import WON
 
@@ -92,9 +92,7 @@ def _monthly_earnings(subscriptions: DataFrame, members: DataFrame, through: dat
     """Each member's paying months. The first also counts it as a customer, with its ``new`` MRR."""
     entering = F.col("month") == F.col("entry")
     return (
-        account_spells(subscriptions, through)
-        .where(F.col("cents") > 0)
-        .withColumn("entry", F.min("first").over(Window.partitionBy("account_id")))
+        paying_spells(subscriptions, through)
         .join(members, "account_id")
         .withColumn("month", each_between())
         .withColumns({"customers": F.when(entering, 1), "new": F.when(entering, F.col("cents"))})

@@ -45,6 +45,15 @@ def invoice_mrr_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.variance_to_mrr(inputs["subscriptions"], inputs["invoices"])
 
 
+def credit_policy_effects(
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE, months: int = 3
+) -> DataFrame:
+    """Whether accounts that were given a credit are kept better or worse a quarter later."""
+    inputs = Inputs(spark, data_dir)
+    subscriptions, invoices = inputs["subscriptions"], inputs["invoices"]
+    return billing.retention_after_credits(subscriptions, invoices, report_date, months)
+
+
 def gaap_tie_out(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`runrate.plans.billing`, stated in SQL."""
 
-from runrate.plans.shared_sql import TERMS, TODAY, active, cents, month_start, usd
+from runrate.plans.shared_sql import BALANCES, TERMS, TODAY, active, cents, month_start, usd
 
 _LOOKBACK = """
 lookback AS (
@@ -54,6 +54,21 @@ SELECT m AS month_start_date, plan_id, {usd("billed")} AS invoiced_usd,
 FROM invoiced FULL JOIN running USING (m, plan_id)
 """
 
+CREDIT_POLICY_EFFECTS = f"""
+WITH {BALANCES}, {_BILLS},
+followed AS (
+    SELECT m, amount,
+           (SELECT coalesce(sum(credited), 0) FROM bills i
+            WHERE i.account_id = b.account_id AND last_day(i.m) = b.m) AS granted,
+           greatest(0, (SELECT amount FROM balances o WHERE o.account_id = b.account_id
+                        AND date_diff('month', b.m, o.m) = 3)) AS later
+    FROM balances b WHERE amount > 0 AND date_diff('month', m, {TODAY}) >= 3)
+SELECT m AS month_end_date, granted > 0 AS credited, count(*) AS accounts,
+       sum(granted) / 100 AS credits_usd, sum(amount) / 100 AS mrr,
+       avg((later > 0)::INT) AS logo_retention, sum(later) / sum(amount) AS revenue_retention
+FROM followed GROUP BY 1, 2
+"""
+
 GAAP_TIE_OUT = f"""
 WITH {TERMS}, {_BILLS},
 dates AS (

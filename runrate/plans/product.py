@@ -64,6 +64,12 @@ def pql_to_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.conversion_to_paid(inputs["product_events"], inputs["subscriptions"])
 
 
+def pql_sales_follow_up(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
+    """How many qualified accounts sales picks up with a deal, how fast, and how many it wins."""
+    inputs = Inputs(spark, data_dir)
+    return leads.sales_follow_up(inputs["product_events"], inputs["opportunities"], days)
+
+
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who go from signup to a project, the paywall and a subscribe click, in that order."""
     return funnels.signup_funnel(Inputs(spark, data_dir)["product_events"])

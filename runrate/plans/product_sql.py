@@ -103,6 +103,19 @@ SELECT {month_start("signup")} AS cohort_month, qualified IS NOT NULL AS is_pql,
 FROM timed WHERE coalesce(wait >= 0, true) GROUP BY 1, 2
 """
 
+PQL_SALES_FOLLOW_UP = f"""
+WITH {LEAD_MOMENTS},
+pursued AS (
+    SELECT qualified, min(created_date - qualified::DATE) AS wait, bool_or(stage = 'won') AS sold
+    FROM moments q LEFT JOIN opportunities o
+        ON o.account_id = q.account_id AND created_date - qualified::DATE BETWEEN 0 AND 30
+    WHERE qualified IS NOT NULL GROUP BY q.account_id, qualified)
+SELECT {month_start("qualified")} AS pql_month, count(*) AS leads, count(wait) AS followed_up,
+       count(*) FILTER (sold) AS won, followed_up / leads AS follow_up_rate,
+       avg(wait) AS avg_days_to_deal
+FROM pursued GROUP BY 1
+"""
+
 PRODUCT_FUNNEL = f"""
 WITH {USER_FLAGS},
 projects AS (SELECT *, {_next_step("project_create", "signup")} AS project FROM user_signups u),

@@ -71,6 +71,13 @@ def movements_company(
     return movements.totals_by_movement(ledger)
 
 
+def mrr_reactivations(
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """How much of each month's new MRR comes from first-time and from returning customers."""
+    return movements.new_and_returning(Inputs(spark, data_dir)["subscriptions"], report_date)
+
+
 def top_mrr_movers(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE, count: int = 10
 ) -> DataFrame:

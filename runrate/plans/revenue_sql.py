@@ -81,6 +81,19 @@ SELECT m AS month_end_date, {_MOVEMENT_TYPE}, count(*) AS accounts, sum(p) / 100
 FROM moves GROUP BY m, movement_type
 """
 
+MRR_REACTIVATIONS = f"""
+WITH {MOVES},
+arrivals AS (
+    SELECT m, c, EXISTS (FROM moves o WHERE o.account_id = a.account_id AND o.m < a.m AND o.c > 0)
+                     AS known
+    FROM moves a WHERE gained > 0)
+SELECT m AS month_end_date, count(*) FILTER (NOT known) AS first_time_accounts,
+       count(*) FILTER (known) AS returning_accounts,
+       {usd("sum(c) FILTER (NOT known)")} AS first_time_mrr,
+       {usd("sum(c) FILTER (known)")} AS returning_mrr
+FROM arrivals GROUP BY m
+"""
+
 TOP_MRR_MOVERS = f"""
 WITH {MOVES}
 SELECT m AS month_end_date, if(c > p, 'gain', 'loss') AS direction,
