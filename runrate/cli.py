@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.export:
         result.write.format(arguments.format).option("header", True).save(arguments.export)
     else:
-        result.show(arguments.show, truncate=False)
+        result.orderBy(*result.columns).show(arguments.show, truncate=False)
     if arguments.fail_if and (failing := result.where(arguments.fail_if).count()):
         raise SystemExit(f"{failing} rows of {arguments.job} match: {arguments.fail_if}")
 

@@ -66,7 +66,7 @@ def days_later(instant: ColumnOrName, days: int) -> Column:
 
 
 def on_dates(instant: ColumnOrName, first: date, last: date) -> Column:
-    """Whether a timestamp lies on ``first`` through ``last``, in a form that reaches the scan."""
+    """Whether a timestamp lies on one of the dates ``first`` through ``last``."""
     instant = column(instant)
     after = last + timedelta(days=1)
     return (instant >= midnight(F.lit(first))) & (instant < midnight(F.lit(after)))

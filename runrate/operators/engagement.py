@@ -1,7 +1,7 @@
 """Who uses the product: rolling active users, seats in use and feature use by plan."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,13 +67,13 @@ def _active_days(events: DataFrame) -> DataFrame:
 
 
 def seat_use(
-    subscriptions: DataFrame, users: DataFrame, events: DataFrame, day: date, active_days: int
+    subscriptions: DataFrame, users: DataFrame, events: DataFrame, since: date, day: date
 ) -> DataFrame:
-    """Committed seats against registered users and users active in the last ``active_days``."""
+    """Seats committed on a day against registered users and users active ``since`` a date."""
     seats = subscriptions.where(is_active(day) & F.col("plan_id").isin(*SEAT_PLANS)).select(
         "account_id", F.col("seats_committed").alias("seats"), F.lit(1).alias("terms")
     )
-    recent = events.where(on_dates("event_timestamp", day - timedelta(days=active_days - 1), day))
+    recent = events.where(on_dates("event_timestamp", since, day))
     people = (
         stack(
             users.select("account_id", "user_id", F.lit(1).alias("registered")),

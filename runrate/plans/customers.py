@@ -54,12 +54,12 @@ def account_health_scorecard(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """One line per account with revenue, usage, engagement, billing, support and open deals."""
-    inputs = Inputs(spark, data_dir)
+    inputs, month_to_date = Inputs(spark, data_dir), (report_date.replace(day=1), report_date)
     return health.scorecard(
         accounts=inputs["dim_account"],
         subscriptions=inputs["subscriptions"],
-        usage=inputs["usage_daily"],
-        events=inputs["product_events"],
+        usage=inputs.covering("usage_daily", *month_to_date),
+        events=inputs.covering("product_events", *month_to_date),
         invoices=inputs["invoices"],
         tickets=inputs["tickets"],
         opportunities=inputs["opportunities"],

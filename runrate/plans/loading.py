@@ -13,16 +13,10 @@ from runrate.operators.table_checks import lacks_required, missing_value_reason
 from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
 from runrate.sources.inputs import Inputs
-from runrate.sources.schemas import BASE_TABLES, DIMENSIONS
+from runrate.sources.schemas import BASE_TABLES, DIMENSIONS, MONTHLY_SPLITS
 from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
 
-# The large facts are stored by month: the added split column and the column it comes from.
-MONTHLY_SPLITS = {
-    "usage_daily": ("usage_month", "usage_date"),
-    "product_events": ("event_month", "event_timestamp"),
-}
-
 _COUNTS = ("rows_read", "rows_loaded", "rows_rejected")
 
 

@@ -1,6 +1,6 @@
 """Product-led signals: activation, qualified leads, funnels and engagement."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,9 +85,9 @@ def seat_utilisation(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE, active_days: int = 28
 ) -> DataFrame:
     """Committed seats against registered and active users, to spot upsell and contraction."""
-    inputs = Inputs(spark, data_dir)
-    subscriptions, events = inputs["subscriptions"], inputs["product_events"]
-    return engagement.seat_use(subscriptions, inputs["dim_user"], events, report_date, active_days)
+    inputs, since = Inputs(spark, data_dir), report_date - timedelta(days=active_days - 1)
+    users, events = inputs["dim_user"], inputs.covering("product_events", since, report_date)
+    return engagement.seat_use(inputs["subscriptions"], users, events, since, report_date)
 
 
 def feature_use_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Reading the input tables, in batch or as a stream, under their declared schemas."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runrate.session import side_by_side
 from runrate.sources.folders import Folder
-from runrate.sources.schemas import TABLES
+from runrate.sources.schemas import MONTHLY_SPLITS, TABLES
 from runrate.sources.warehouse import Warehouse
 
 
@@ -26,25 +28,36 @@ class Inputs:
         self._verify = verify
 
     def __getitem__(self, name: str) -> DataFrame:
-        spec, extract = TABLES[name], f"{name}.parquet"
-        if not self._folder.has(extract):
-            stored = Warehouse(self._spark, self._folder.location).read(name)
-        elif self._verify:
-            stored = self._spark.read.parquet(self._folder.path(extract))
-        else:
-            return self._spark.read.schema(spec.ddl).parquet(self._folder.path(extract))
-        spec.verify(stored)
-        return stored.select(*spec.columns)
+        return self._open(name).select(*TABLES[name].columns)
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name, opened at the same time."""
         openers = {name: partial(self.__getitem__, name) for name in names}
         return dict(zip(openers, side_by_side(self._spark, *openers.values())))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def covering(self, name: str, first: date, last: date) -> DataFrame:
+        """At least a fact's rows between two dates; if stored by month, just those months."""
+        stored, (month, _) = self._open(name), MONTHLY_SPLITS[name]
+        if month in stored.columns:
+            stored = stored.where(F.col(month).between(first.replace(day=1), last))
+        return stored.select(*TABLES[name].columns)
+
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table of an extract as a stream of the files that arrive in it."""
-        reader = self._spark.readStream.schema(TABLES[name].ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark would skip a late file that is dated a week before the newest one.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self._spark.readStream.options(**options)
         # As a glob, the path may name a single file as well as a folder of files.
-        return reader.parquet(self._folder.path(f"{{{name}.parquet}}"))
+        return reader.schema(TABLES[name].ddl).parquet(self._folder.path(f"{{{name}.parquet}}"))
+
+    def _open(self, name: str) -> DataFrame:
+        spec, extract = TABLES[name], f"{name}.parquet"
+        if self._folder.has(extract):
+            path, reader = self._folder.path(extract), self._spark.read
+            if self._verify:
+                return spec.verified(reader.parquet(path))
+            return reader.schema(spec.ddl).parquet(path)
+        table = Warehouse(self._spark, self._folder.location).table(name)
+        if not table.exists():
+            raise FileNotFoundError(f"{self._folder.location} has neither {extract} nor {name}")
+        return spec.verified(table.read())

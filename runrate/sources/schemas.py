@@ -38,8 +38,8 @@ class TableSpec:
         """The columns that must not be null."""
         return [name for name in self.columns if name not in self.optional]
 
-    def verify(self, stored: DataFrame) -> None:
-        """Raise :class:`SchemaMismatch`, naming every missing or mistyped column."""
+    def verified(self, stored: DataFrame) -> DataFrame:
+        """The rows, or else :class:`SchemaMismatch` naming every missing or mistyped column."""
         found = dict(stored.dtypes)
         problems = [
             f"{name} should be {kind} but is {found.get(name, 'missing')}"
@@ -48,6 +48,7 @@ class TableSpec:
         ]
         if problems:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
+        return stored
 
 
 _SUBSCRIPTION_COLUMNS = {
@@ -190,3 +191,9 @@ TABLES = {spec.name: spec for spec in _SPECS}
 DIMENSIONS = ("calendar_day", "dim_plan", "dim_account", "dim_user")
 FACTS = ("subscriptions", "usage_daily", "product_events", "invoices", "opportunities", "tickets")
 BASE_TABLES = DIMENSIONS + FACTS
+
+# The warehouse stores the large facts by month: the added column and the one it is derived from.
+MONTHLY_SPLITS = {
+    "usage_daily": ("usage_month", "usage_date"),
+    "product_events": ("event_month", "event_timestamp"),
+}

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runrate.session import side_by_side
@@ -64,8 +65,7 @@ class Table:
     def read(self, splits: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given splits."""
         commit = self._current()
-        wanted = [name for name in commit.folders if splits is None or _split_of(name) in splits]
-        return self._scan(commit, wanted)
+        return self._scan(commit, [name for name in commit.folders if _in_splits(name, splits)])
 
     def read_last_write(self) -> DataFrame:
         """The rows that the last completed write brought."""
@@ -100,9 +100,17 @@ class Table:
         if commit:
             if commit.split_by != self._split_by:
                 raise ValueError(f"{self._folder.location} is split by {commit.split_by}")
-            kept = [name for name in commit.folders if _split_of(name) not in splits]
+            kept = [name for name in commit.folders if not _in_splits(name, splits)]
         self._write(rows, kept, progress, gather)
 
+    def compact(self, splits: Collection[str] | None = None) -> None:
+        """Rewrite the table, or the given splits, from many appends into few files."""
+        commit = self._current()
+        split = Split(commit.split_by, F.col(commit.split_by)) if commit.split_by else None
+        kept = [name for name in commit.folders if not _in_splits(name, splits)]
+        table = Table(self._spark, self._folder.location, split)
+        table._write(self.read(splits), kept, commit.progress, gather=True)
+
     def unused_folders(self) -> list[str]:
         """Paths of the superseded and abandoned versions, in which no current row lies."""
         commit = self._current()
@@ -154,8 +162,8 @@ class Table:
         return commit
 
 
-def _split_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _in_splits(folder: str, splits: Collection[str] | None) -> bool:
+    return splits is None or folder.rpartition("=")[2] in splits
 
 
 class Warehouse:

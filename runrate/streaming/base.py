@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from runrate.operators.frames import lookup
+from runrate.sources.folders import Folder
 from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
 
@@ -33,10 +34,14 @@ class StreamJob(ABC):
         With ``every``, such as '1 minute', the query runs until it is stopped. Without, it ends
         once it has processed everything that has arrived.
         """
+        checkpoints = Folder(self.warehouse.spark, f"{self.warehouse.location}/_checkpoints")
+        if not checkpoints.has(self.name) and not self.warehouse.table(self.name).awaits(0):
+            # Batches would be numbered from 0 again and silently skipped as already applied.
+            raise RuntimeError(f"the checkpoint of {self.name} is gone; rebuild in a new warehouse")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", f"{self.warehouse.location}/_checkpoints/{self.name}")
+            .option("checkpointLocation", checkpoints.path(self.name))
             .trigger(**trigger)
             .start()
         )

@@ -77,6 +77,13 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     assert "seats_committed" not in plan
 
 
+def test_recent_reports_read_only_their_months_of_a_warehouse(spark, awkward_dir, tmp_path):
+    JOBS["base_tables_load"](spark, awkward_dir, output_dir=str(tmp_path))
+    for name in ("seat_utilisation", "account_health_scorecard"):
+        plan = plan_of(JOBS[name](spark, str(tmp_path)))
+        assert re.search(r"PartitionFilters: .*event_month#\d+ >= 2025-09-01", plan)
+
+
 @pytest.mark.parametrize("name", ["top_mrr_movers", "pql_accounts_total", "mrr_restatement"])
 def test_ranks_are_limited_before_the_shuffle(spark, awkward_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, awkward_dir)))

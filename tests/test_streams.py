@@ -1,14 +1,16 @@
 """The streams reach the batch result whatever the batches, and survive a stop at any table."""
 
 import itertools
+import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from runrate.plans import streams
 from runrate.sources.warehouse import Warehouse
+from runrate.streaming.events import EventIngest
 from tests import awkward_data
-from tests.support import arrow_table, assert_matches_sql, event, rows_of, stopped_at
+from tests.support import arrow_table, assert_matches_sql, event, frame, rows_of, stopped_at
 
 
 class Feed:
@@ -21,9 +23,10 @@ class Feed:
         self._numbers = itertools.count()
 
     def deliver(self, table, rows):
-        folder = self.extract / f"{table}.parquet"
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), folder / f"{next(self._numbers)}.parquet")
+        path = self.extract / f"{table}.parquet" / f"{next(self._numbers)}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(table, rows), path)
+        return path
 
     def run(self, job, **settings):
         settings.update(output_dir=self.warehouse.location, files_per_batch=1)
@@ -62,6 +65,21 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(feed, awkward_dir, job
     assert_matches_sql(feed.run(job), awkward_dir, job.__name__)
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, feed):
+    rows = [event("2024-01-01", "signup")]
+    EventIngest(feed.warehouse).apply_batch(frame(spark, "product_events", rows), batch_id=5)
+    feed.deliver("product_events", rows)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        feed.run(streams.stream_events_ingest)
+
+
+def test_a_file_with_an_old_modification_time_is_still_read(feed):
+    feed.deliver("product_events", [event("2024-01-02", "signup")])
+    feed.run(streams.stream_events_ingest)
+    os.utime(feed.deliver("product_events", [event("2024-01-01", "signup")]), (10**9, 10**9))
+    assert rows_of(feed.run(streams.stream_events_ingest), "rows_stored") == [(1,), (1,)]
+
+
 def test_ingest_stores_an_event_once_and_keeps_rejects_with_their_reason(feed):
     feed.deliver("product_events", [event("2024-01-01", " SignUp "), event("2024-01-01", "hello")])
     feed.run(streams.stream_events_ingest, daily=True)
