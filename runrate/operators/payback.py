@@ -50,10 +50,10 @@ def acquisition_payback(
 ) -> DataFrame:
     """How long each monthly cohort takes to earn back the ``cost_usd`` that ``spend`` puts on it.
 
-    A cohort is the accounts first seen in a month, and it bears the cost of those that never
-    paid. ``payback_months`` is the usual estimate: cost over the margin on ``new_mrr``, the MRR
-    with which its customers started. ``months_to_recover`` is what happened: the months after
-    the cohort's own until its cumulative margin covered the cost, null while it has not.
+    A cohort is the accounts first seen in a month that has ended, and it bears the cost of those
+    that never paid. ``payback_months`` is the usual estimate: cost over the margin on ``new_mrr``,
+    the MRR with which its customers started. ``months_to_recover`` is what happened: the months
+    after the cohort's own until its cumulative margin covered the cost, null while it has not.
     """
     members = (
         accounts.groupBy("account_id")

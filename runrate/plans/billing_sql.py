@@ -2,10 +2,8 @@
 
 from runrate.plans.shared_sql import BALANCES, TERMS, TODAY, active, cents, month_start, usd
 
-_LOOKBACK = """
-lookback AS (
-    SELECT unnest(generate_series(DATE '2024-03-01', DATE '2025-09-01', INTERVAL 1 MONTH))::DATE
-        AS m)
+_LOOKBACK = f"""
+lookback AS (SELECT {month_start(f"{TODAY} - to_months(n)")} AS m FROM generate_series(0, 18) t(n))
 """
 _BILLED_IN_MONTH = "start_date <= last_day(m) AND coalesce(m <= cancel_date, true)"
 _BILLS = f"""
@@ -62,7 +60,7 @@ followed AS (
             WHERE i.account_id = b.account_id AND last_day(i.m) = b.m) AS granted,
            greatest(0, (SELECT amount FROM balances o WHERE o.account_id = b.account_id
                         AND date_diff('month', b.m, o.m) = 3)) AS later
-    FROM balances b WHERE amount > 0 AND date_diff('month', m, {TODAY}) >= 3)
+    FROM balances b WHERE amount > 0 AND last_day(m + INTERVAL 3 MONTH) <= {TODAY})
 SELECT m AS month_end_date, granted > 0 AS credited, count(*) AS accounts,
        sum(granted) / 100 AS credits_usd, sum(amount) / 100 AS mrr,
        avg((later > 0)::INT) AS logo_retention, sum(later) / sum(amount) AS revenue_retention
@@ -73,7 +71,7 @@ GAAP_TIE_OUT = f"""
 WITH {TERMS}, {_BILLS},
 dates AS (
     SELECT m, unnest(generate_series(m, last_day(m), INTERVAL 1 DAY))::DATE AS d
-    FROM (SELECT DISTINCT m FROM bills WHERE m <= {TODAY})),
+    FROM (SELECT DISTINCT m FROM bills WHERE last_day(m) <= {TODAY})),
 served AS (
     SELECT m, account_id, plan_id, amount, max(d) = last_day(m) AS at_end,
            amount * count(*) // day(last_day(m)) AS earned
@@ -86,7 +84,7 @@ service AS (
     FROM served GROUP BY ALL),
 invoiced AS (
     SELECT m, account_id, plan_id, sum(billed) AS billed, sum(credited) AS credited
-    FROM bills WHERE m <= {TODAY} GROUP BY ALL)
+    FROM bills WHERE last_day(m) <= {TODAY} GROUP BY ALL)
 SELECT last_day(m) AS month_end_date, {usd("12 * sum(run_rate)")} AS ending_arr,
        {usd("sum(run_rate)")} AS run_rate_usd, {usd("sum(unearned)")} AS deferred_usd,
        {usd("sum(ended)")} AS ended_terms_usd, {usd("sum(billed - due)")} AS billing_variance_usd,

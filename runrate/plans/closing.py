@@ -70,7 +70,7 @@ def _closed_rows(ledger: DataFrame) -> DataFrame:
 def close_month(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, month: date = REPORT_DATE
 ) -> DataFrame:
-    """Close one month into the stored account table, refusing a month that would leave a gap."""
+    """Close one month, named by any of its days, unless that would leave a gap."""
     books = MonthClose(Warehouse(spark, output_dir))
     books.close(Inputs(spark, data_dir, verify=True)["subscriptions"], month)
     return books.rows()

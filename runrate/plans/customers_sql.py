@@ -12,7 +12,7 @@ def _of_account(figure: str, table: str, condition: str) -> str:
 
 
 def _this_month(moment: str) -> str:
-    return f"last_day({moment}) = {TODAY}"
+    return f"{moment}::DATE BETWEEN {month_start(TODAY)} AND {TODAY}"
 
 
 OPPORTUNITY_CONVERSION = f"""
@@ -39,7 +39,7 @@ CAC_PAYBACK = f"""
 WITH {BALANCES},
 members AS (
     SELECT account_id, {month_start("min(first_seen_date)")} AS cohort_month
-    FROM dim_account GROUP BY 1 HAVING cohort_month <= {TODAY}),
+    FROM dim_account GROUP BY 1 HAVING last_day(cohort_month) <= {TODAY}),
 deal_costs AS (
     SELECT account_id,
            CASE source WHEN 'inbound' THEN 300 WHEN 'outbound' THEN 900 ELSE 500 END

@@ -1,12 +1,14 @@
 """The results of :mod:`runrate.plans.predictions` that have a closed form, stated in SQL."""
 
-from runrate.plans.shared_sql import SNAPSHOT, TODAY
+from runrate.plans.shared_sql import SNAPSHOT
+
+_LATEST = "(SELECT max(m) FROM months)"
 
 PLAN_MIX_PROJECTION = f"""
 WITH RECURSIVE {SNAPSHOT},
 existing AS (
     SELECT DISTINCT m, account_id FROM months JOIN subscriptions ON start_date <= m
-    WHERE m >= DATE '2024-09-30'),
+    WHERE date_diff('month', m, {_LATEST}) <= 12),
 states AS (
     SELECT m, account_id,
            coalesce(first(plan_id ORDER BY amount DESC, plan_id) FILTER (amount > 0), 'none')
@@ -21,7 +23,7 @@ chances AS (
     UNION ALL
     SELECT DISTINCT state, state, if(state IN (SELECT origin FROM counted), 0, 1) FROM states),
 projected(months_ahead, state, expected_accounts) AS (
-    SELECT 0, state, (count(*) FILTER (m = {TODAY}))::DOUBLE FROM states GROUP BY state
+    SELECT 0, state, (count(*) FILTER (m = {_LATEST}))::DOUBLE FROM states GROUP BY state
     UNION ALL
     SELECT months_ahead + 1, target, sum(expected_accounts * chance)
     FROM projected JOIN chances ON origin = state WHERE months_ahead < 24 GROUP BY ALL)

@@ -1,7 +1,9 @@
 """Building small input tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from importlib import import_module
 from importlib.util import find_spec
@@ -112,6 +114,17 @@ def _close(left, right, tolerance):
     return left == right
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def operators_of(rows):
+    """The names of the physical operators in a DataFrame's plan."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+
+
 @contextmanager
 def configured(spark, settings):
     """Run a block under other session settings."""

@@ -1,21 +1,15 @@
 """The plans have the shapes that let them scale, and a hot key does not land in one task."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
-from runrate.catalog import JOBS, settings_of
+from runrate.catalog import JOBS
 from runrate.operators.frames import lookup
 from runrate.operators.intervals import events_in_windows, overlay
 from runrate.operators.keys import with_sequence_key
-from tests.support import configured, statement_of
-
-REPORTS = [
-    name for name in JOBS if statement_of(name) and "output_dir" not in settings_of(JOBS[name])
-]
+from tests.support import configured, operators_of, plan_of
 
 # Makes a few megabytes behave as terabytes do: nothing is broadcast and a hot partition is split.
 AS_IF_LARGE = {
@@ -27,16 +21,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
-def operators_of(rows):
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
-
-
 @pytest.fixture
 def hot_rows(spark):
     """90,000 rows of one day, a third of which share one key."""
@@ -47,12 +31,6 @@ def hot_rows(spark):
     )
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_compares_all_pairs_or_calls_python_per_row(spark, awkward_dir, name):
-    slow = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
-    assert not slow & set(operators_of(JOBS[name](spark, awkward_dir)))
-
-
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
     [

@@ -1,23 +1,36 @@
-"""Every job returns what its SQL states: on sample data, on awkward data and on no data."""
+"""Every job returns what its SQL states: on sample data, on awkward data and on no data, and for
+a report date in the middle of a month."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 
-from runrate.catalog import JOBS
+from runrate.catalog import JOBS, settings_of
+from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_same_table, operators_of, run_sql, statement_of
 
 STATED = [name for name in JOBS if statement_of(name)]
 
+# Physical operators that compare all pairs of rows or call Python for each row.
+UNSCALABLE = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
-    def check(data_dir):
-        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
 
-    folders = (sample_dir, awkward_dir, empty_dir)
-    side_by_side(spark, *(partial(check, folder) for folder in folders))
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql_with_a_sound_plan(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir, **settings):
+        report_date = settings.get("report_date", REPORT_DATE)
+        statement = statement_of(name).replace(str(REPORT_DATE), str(report_date))
+        result = JOBS[name](spark, data_dir, **settings)
+        assert_same_table(result.toArrow(), run_sql(data_dir, statement))
+        return result
+
+    checks = [partial(check, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)]
+    if "report_date" in settings_of(JOBS[name]):
+        checks.append(partial(check, awkward_dir, report_date=date(2025, 6, 17)))
+    on_sample, *_ = side_by_side(spark, *checks)
+    assert not UNSCALABLE & set(operators_of(on_sample))
 
 
 def test_every_exact_job_that_reads_input_has_sql():
