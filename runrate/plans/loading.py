@@ -1,16 +1,12 @@
 """Loading an extract into the warehouse."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.operators import pricing
-from runrate.operators.calendar import new_calendar
 from runrate.operators.frames import literal_table, stack
 from runrate.operators.table_checks import lacks_required, missing_value_reason
-from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
 from runrate.sources.inputs import Inputs
 from runrate.sources.schemas import BASE_TABLES, DIMENSIONS, MONTHLY_SPLITS
@@ -60,17 +56,3 @@ def _load(warehouse: Warehouse, name: str, rows: DataFrame) -> tuple[DataFrame,
     # The rejects go first, so that a stop between the two writes cannot lose them.
     rejected = rejects.replace(rows.where(lacking).withColumn("reason", missing_value_reason(name)))
     return table.replace(rows.where(~lacking)), rejected
-
-
-def create_lookup_tables(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    report_date: date = REPORT_DATE,
-    lookback_days: int = 730,
-    catalogue: tuple[pricing.PlanPrice, ...] = pricing.STANDARD_CATALOGUE,
-) -> DataFrame:
-    """Create the calendar and the price list in a warehouse that lacks them; return the plans."""
-    warehouse, days = Warehouse(spark, data_dir), new_calendar(spark, report_date, lookback_days)
-    warehouse.table("calendar_day").create_if_absent(days)
-    return warehouse.table("dim_plan").create_if_absent(pricing.price_list(spark, catalogue))

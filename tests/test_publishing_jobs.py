@@ -3,8 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
+from runrate.bootstrap import create_lookup_tables
 from runrate.catalog import JOBS
-from runrate.plans.loading import base_tables_load, create_lookup_tables
+from runrate.plans import REPORT_DATE
+from runrate.plans.loading import base_tables_load
 from runrate.plans.marts import closed_mart_build, revenue_mart_build
 from runrate.plans.preparation import date_spine
 from runrate.plans.quality import mrr_assertions_run
@@ -63,8 +65,8 @@ def test_a_load_writes_nothing_if_a_column_is_missing_or_mistyped(spark, tmp_pat
 
 
 def test_lookup_tables_are_created_once_and_a_load_leaves_them_alone(spark, empty_dir, tmp_path):
-    create_lookup_tables(spark, str(tmp_path))
-    create_lookup_tables(spark, str(tmp_path), lookback_days=1)
+    create_lookup_tables(Warehouse(spark, str(tmp_path)), REPORT_DATE)
+    create_lookup_tables(Warehouse(spark, str(tmp_path)), REPORT_DATE, lookback_days=1)
     counts = base_tables_load(spark, empty_dir, output_dir=str(tmp_path)).where("rows_loaded > 0")
     assert rows_of(counts) == [("calendar_day", 0, 731, 0), ("dim_plan", 0, 4, 0)]
 

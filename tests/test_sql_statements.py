@@ -33,7 +33,7 @@ def test_job_matches_its_sql_with_a_sound_plan(spark, sample_dir, awkward_dir, e
     assert not UNSCALABLE & set(operators_of(on_sample))
 
 
-def test_every_exact_job_that_reads_input_has_sql():
+def test_every_exact_job_has_sql():
     inexact = ("runrate.plans.estimates", "runrate.plans.predictions")
     exact = [name for name, job in JOBS.items() if job.__module__ not in inexact]
-    assert set(exact) - set(STATED) == {"create_lookup_tables"}
+    assert set(exact) <= set(STATED)
