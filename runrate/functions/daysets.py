@@ -40,11 +40,13 @@ def count_dates(day: ColumnOrName) -> Column:
 
 
 def between(first: ColumnOrName, last: ColumnOrName, number: ColumnOrName) -> Column:
-    """The set of the days ``first`` through ``last`` that lie in a block they overlap."""
+    """The set of those days from ``first`` through ``last`` that lie in a numbered block."""
+    overlaps = (column(first) <= last_day(number)) & (column(last) >= first_day(number))
     lowest = _position(F.greatest(first, first_day(number)))
     highest = _position(F.least(last, last_day(number)))
+    from_lowest = _shift("shiftleft", F.lit(-1), lowest)
     up_to_highest = _shift("shiftrightunsigned", F.lit(-1), _LAST_POSITION - highest)
-    return _shift("shiftleft", F.lit(-1), lowest).bitwiseAND(up_to_highest)
+    return F.when(overlaps, from_lowest.bitwiseAND(up_to_highest)).otherwise(0)
 
 
 def contains(days: ColumnOrName, day: Column) -> Column:

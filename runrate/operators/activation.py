@@ -1,9 +1,10 @@
 """Seven-day activation: whether a core action follows soon after signup.
 
-There are three definitions, which differ in grain, window and the actions that count. All of
-them read the events once and reduce them to the first and last action per key and week. No
-window is shorter than a week, so it cannot lie strictly between those two actions: if it holds
-any action, it holds one of them. However busy a key is, it has one row per week from then on.
+There are three definitions, which differ in grain, window and the actions that count. Each reads
+the events once and aggregates them before anything is joined, so that even the busiest key is
+left with a few rows per month. Where only dates matter, these rows are day sets. Where the exact
+time matters, they hold the first and last action of a week: a window of 168 hours cannot lie
+strictly between those two, so if it holds any action of that week, it holds one of them.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import sums
+from runrate.functions import daysets
+from runrate.functions.columns import or_else
 from runrate.functions.dates import (
     date_of,
     day_block,
@@ -38,16 +40,26 @@ def account_flags(
     The signup date is that of the first signup event, else the first-seen date. An action on it
     or on the six dates after it activates. Event names must match exactly.
     """
-    relevant = events.where(F.col("event_name").isin(SIGNUP, *actions))
-    weeks = _weeks_with_signup(relevant, "account_id", actions)
-    signup_date = F.coalesce(date_of("signup"), "first_seen_date")
-    last_date = F.date_add(signup_date, WINDOW_DAYS - 1)
+    name, day = F.col("event_name"), F.col("day")
+    blocks = (
+        events.where(name.isin(SIGNUP, *actions))
+        .withColumn("day", F.unix_date(date_of("event_timestamp")))
+        .groupBy("account_id", daysets.block(day).alias("block"))
+        .agg(
+            F.min(F.when(name == SIGNUP, day)).alias("signup"),
+            daysets.collect(F.when(name.isin(*actions), day)).alias("action_days"),
+        )
+        .withColumn("signup", F.min("signup").over(Window.partitionBy("account_id")))
+    )
+    start = F.unix_date("signup_date")
+    window = daysets.between(start, start + WINDOW_DAYS - 1, "block")
     return (
         accounts.select("account_id", "first_seen_date")
         .distinct()
-        .join(weeks, "account_id", "left")
-        .groupBy("account_id", signup_date.alias("signup_date"))
-        .agg(F.bool_or(_acted(signup_date, last_date, "date")).alias("activated"))
+        .join(blocks, "account_id", "left")
+        .withColumn("signup_date", F.coalesce(F.date_from_unix_date("signup"), "first_seen_date"))
+        .groupBy("account_id", "signup_date")
+        .agg(_ever(F.col("action_days").bitwiseAND(window) != 0).alias("activated"))
     )
 
 
@@ -59,10 +71,9 @@ def user_flags(events: DataFrame, actions: Sequence[str] = USER_ACTIONS) -> Data
     """
     relevant = _lower_cased(events).where(F.col("event_name").isin(SIGNUP, *actions))
     return (
-        _weeks_with_signup(relevant, "user_id", actions)
-        .where(F.col("signup").isNotNull())
+        _user_weeks(relevant, actions)
         .groupBy("user_id", date_of("signup").alias("signup_date"))
-        .agg(F.bool_or(_acted_after(F.col("signup"))).alias("activated"))
+        .agg(_acted_after(F.col("signup")).alias("activated"))
     )
 
 
@@ -81,7 +92,7 @@ def onboarding_flags(
         .distinct()
         .join(weeks, "account_id", "left")
         .groupBy("account_id", "signup_date")
-        .agg(F.bool_or(_acted_after(midnight("signup_date"))).cast("int").alias("activation_flag"))
+        .agg(_acted_after(midnight("signup_date")).cast("int").alias("activation_flag"))
         .withColumn("cohort", month_number("signup_date"))
     )
     # One row per month is broadcast; a window would bring each cohort into a single task.
@@ -117,10 +128,9 @@ def retention_by_activation(
 ) -> DataFrame:
     """Users with any event in each month since signup, apart for activated users and others."""
     month = month_number(date_of("event_timestamp")).alias("month")
-    activated = F.bool_or(_acted_after(F.col("signup"))).over(Window.partitionBy("user_id"))
+    activated = _acted_after(F.col("signup")).over(Window.partitionBy("user_id"))
     cells = (
-        _weeks_with_signup(_lower_cased(events), "user_id", actions, month)
-        .where(F.col("signup").isNotNull())
+        _user_weeks(_lower_cased(events), actions, month)
         .select(
             "user_id",
             month_number(date_of("signup")).alias("cohort"),
@@ -128,9 +138,8 @@ def retention_by_activation(
             "month",
         )
         .distinct()
-        .withColumn("users", F.lit(1))
         .groupBy("cohort", "activated", "month")
-        .agg(*sums("users"))
+        .agg(F.count("*").alias("users"))
     )
     return full_triangle(cells, ["activated"], ["users"], month_of(through)).select(
         "cohort_month",
@@ -161,19 +170,20 @@ def _weeks(events: DataFrame, key: str, actions: Sequence[str], *also_by: Column
     )
 
 
-def _weeks_with_signup(
-    events: DataFrame, key: str, actions: Sequence[str], *also_by: Column
-) -> DataFrame:
-    """The weekly rows, each with its key's first ``signup``."""
-    first_signup = F.min("signup").over(Window.partitionBy(key))
-    return _weeks(events, key, actions, *also_by).withColumn("signup", first_signup)
+def _user_weeks(events: DataFrame, actions: Sequence[str], *also_by: Column) -> DataFrame:
+    """The weekly rows of the users who have signed up, each with the user's first ``signup``."""
+    first_signup = F.min("signup").over(Window.partitionBy("user_id"))
+    weeks = _weeks(events, "user_id", actions, *also_by).withColumn("signup", first_signup)
+    return weeks.where(F.col("signup").isNotNull())
 
 
-def _acted(start: Column, end: Column, precision: str = "timestamp_ntz") -> Column:
-    """Whether a weekly row shows an action from ``start`` through ``end``; never null."""
-    first, last = F.col("first_action").cast(precision), F.col("last_action").cast(precision)
-    return F.coalesce(first.between(start, end) | last.between(start, end), F.lit(False))
+def _acted_after(start: Column) -> Column:
+    """Aggregate: whether a key's weekly rows show an action within 168 hours from ``start``."""
+    end = days_later(start, WINDOW_DAYS)
+    first, last = F.col("first_action"), F.col("last_action")
+    return _ever(first.between(start, end) | last.between(start, end))
 
 
-def _acted_after(start: Column) -> Column:
-    return _acted(start, days_later(start, WINDOW_DAYS))
+def _ever(condition: Column) -> Column:
+    """Aggregate: whether the condition holds for any row; never null."""
+    return F.bool_or(or_else(condition, False))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import sums
+from runrate.functions.columns import or_else, sums
 from runrate.functions.dates import each_between, month_end
 from runrate.functions.money import dollars, whole_quotient
 from runrate.operators.ledger import account_spells
@@ -29,7 +29,6 @@ def revenue_concentration(subscriptions: DataFrame, through: date) -> DataFrame:
         .withColumn("month", each_between())
         .groupBy("month", "cents")
         .agg(F.count("*").alias("accounts"))
-        .withColumn("revenue", F.col("cents") * F.col("accounts"))
     )
     amount, month_revenue = F.col("cents"), F.col("month_revenue")
 
@@ -59,7 +58,12 @@ def _with_totals_above(amounts: DataFrame) -> DataFrame:
     def above(name: str, order: WindowSpec) -> Column:
         return F.sum(name).over(order) - F.col(name)
 
-    banded = amounts.withColumn("band", F.floor(F.log2("cents") * _BANDS_PER_DOUBLING))
+    # Both the bands' totals and the ranking within them read this one shuffle.
+    banded = (
+        amounts.withColumn("band", or_else(F.floor(F.log2("cents") * _BANDS_PER_DOUBLING), 0))
+        .repartition("month", "band")
+        .withColumn("revenue", F.col("cents") * F.col("accounts"))
+    )
     across_bands = Window.partitionBy("month").orderBy(F.desc("band"))
     within_band = Window.partitionBy("month", "band").orderBy(F.desc("cents"))
     measures = ("accounts", "revenue")

@@ -13,7 +13,6 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runrate.session import side_by_side
@@ -103,14 +102,6 @@ class Table:
             kept = [name for name in commit.folders if not _in_splits(name, splits)]
         self._write(rows, kept, progress, gather)
 
-    def compact(self, splits: Collection[str] | None = None) -> None:
-        """Rewrite the table, or the given splits, from many appends into few files."""
-        commit = self._current()
-        split = Split(commit.split_by, F.col(commit.split_by)) if commit.split_by else None
-        kept = [name for name in commit.folders if not _in_splits(name, splits)]
-        table = Table(self._spark, self._folder.location, split)
-        table._write(self.read(splits), kept, commit.progress, gather=True)
-
     def unused_folders(self) -> list[str]:
         """Paths of the superseded and abandoned versions, in which no current row lies."""
         commit = self._current()

@@ -66,16 +66,14 @@ def test_a_table_refuses_another_number_of_buckets(spark, warehouse):
         warehouse.table("numbers", Split.by_hash(["id"], 3)).append(spark.range(4))
 
 
-def test_compaction_keeps_rows_and_progress(spark, warehouse, by_tens):
+def test_gathering_a_table_onto_itself_merges_its_appended_files(spark, warehouse, by_tens):
+    table = warehouse.table("numbers", by_tens)
     for step in range(3):
-        warehouse.table("numbers", by_tens).append(spark.range(step, 20, 10), progress=step)
-    table = warehouse.table("numbers")
-    before = rows_of(table.read())
-    table.compact(["0"])
-    assert [len(table.read([split]).inputFiles()) for split in "01"] == [1, 3]
-    table.compact()
-    assert len(table.read().inputFiles()) == 2
-    assert (rows_of(table.read()), table.progress()) == (before, 2)
+        table.append(spark.range(step, 20, 10), progress=step)
+    before = table.read()
+    after = table.replace(before, table.progress(), gather=True)
+    assert (len(before.inputFiles()), len(after.inputFiles())) == (6, 2)
+    assert (rows_of(after), table.progress()) == (rows_of(before), 2)
 
 
 def test_unused_folders_hold_no_current_row_and_are_not_deleted(spark, warehouse, by_tens):
