@@ -14,6 +14,9 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hash a join side whose partitions are measured to be small, instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Small inputs still deserve all cores: their rows are often expanded into months or days.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
