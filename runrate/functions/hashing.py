@@ -1,10 +1,9 @@
-"""Repeatable pseudo-random numbers and labels derived from keys.
+"""Repeatable pseudo-random numbers derived from keys.
 
 They rest on MD5 rather than on Spark's own hashes, so any other system can reproduce them.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,24 +18,3 @@ def hash_bucket(parts: Sequence[ColumnOrName], buckets: int = SCORE_STEPS) -> Co
     pieces = [piece for part in parts for piece in (F.lit(":"), column(part).cast("string"))]
     leading_digits = F.substring(F.md5(F.concat(*pieces[1:])), 1, 8)
     return (F.conv(leading_digits, 16, 10).cast("bigint") % buckets).cast("int")
-
-
-def band(value: ColumnOrName, edges: Sequence[float]) -> Column:
-    """How many of the ``edges`` lie at or below the value."""
-    return sum(((column(value) >= edge).cast("int") for edge in edges), F.lit(0))
-
-
-@dataclass(frozen=True)
-class Scale:
-    """Labels separated by rising cut points. A value on a cut point takes the later label."""
-
-    labels: tuple[str, ...]
-    cuts: tuple[float, ...]
-
-    def __post_init__(self) -> None:
-        if len(self.labels) != len(self.cuts) + 1 or list(self.cuts) != sorted(self.cuts):
-            raise ValueError("a scale needs rising cut points and one more label than cut points")
-
-    def label(self, value: ColumnOrName) -> Column:
-        """The label of a value; null for null."""
-        return F.get(F.lit(list(self.labels)), band(value, self.cuts))

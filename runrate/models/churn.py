@@ -15,9 +15,9 @@ from runrate.functions.columns import sums, total
 from runrate.functions.dates import last_day_of, last_ended_month, month_end, month_number
 from runrate.functions.money import dollars
 from runrate.models.logistic import fit_probability, indicators, log_size
-from runrate.operators.ledger import month_terms
 from runrate.operators.slices import with_profile
 from runrate.operators.support import SCORE, score_in_range
+from runrate.operators.terms import month_terms
 from runrate.sources.scratch import stage
 from runrate.vocabulary import SEGMENTS
 

@@ -9,7 +9,7 @@ from runrate.functions.columns import or_else, sums
 from runrate.functions.dates import each_between, last_ended_month, month_end
 from runrate.functions.money import dollars
 from runrate.operators.frames import stack
-from runrate.operators.ledger import month_terms
+from runrate.operators.terms import month_terms
 
 # Each further month keeps this share of the trend, so growth levels off instead of running away.
 _DAMPING = 0.95

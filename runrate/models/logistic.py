@@ -12,6 +12,7 @@ from runrate.functions.columns import or_else
 # Enough ridge penalty to keep a model on a few hundred examples from chasing noise.
 _RIDGE = 0.01
 _TOLERANCE = 1e-5
+_WEIGHT_DIGITS = 6
 
 
 def indicators(name: str, values: Sequence[str]) -> dict[str, Column]:
@@ -41,5 +42,8 @@ def fit_probability(examples: DataFrame, features: Mapping[str, Column], outcome
             outcome.cast("double").alias("label"),
         )
     )
-    terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # Rounding removes the float noise that the order of tasks leaves, so reruns score alike.
+    weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+    intercept = F.lit(round(model.intercept, _WEIGHT_DIGITS))
+    log_odds = sum((value * weight for value, weight in zip(values, weights)), intercept)
+    return 1 / (1 + F.exp(-log_odds))

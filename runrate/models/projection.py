@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runrate.functions.columns import as_rows, total
 from runrate.functions.dates import each_between, last_ended_month
 from runrate.operators.frames import lookup, stack
-from runrate.operators.ledger import month_terms
+from runrate.operators.terms import month_terms
 from runrate.sources.scratch import stage
 from runrate.vocabulary import NO_PLAN
 

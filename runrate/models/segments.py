@@ -26,14 +26,8 @@ def usage_clusters(events: DataFrame, segments: int, min_events: int) -> DataFra
         .groupBy("account_id")
         .agg(F.count("*").alias("event_count"), *shares)
         .where(F.col("event_count") >= min_events)
-    ).withColumn("features", array_to_vector(F.array(*EVENT_NAMES)))
-
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        model = KMeans(k=segments, seed=_SEED, predictionCol="cluster_id").fit(profiles)
-        assigned = model.transform(profiles)
-
+    )
+    assigned = _clustered(profiles, segments)
     means = assigned.groupBy("cluster_id").agg(
         *(F.avg(name).alias(f"mean_{name}") for name in EVENT_NAMES)
     )
@@ -42,3 +36,15 @@ def usage_clusters(events: DataFrame, segments: int, min_events: int) -> DataFra
     return assigned.join(F.broadcast(means), "cluster_id").select(
         "account_id", "event_count", "cluster_id", F.sqrt(squared).alias("distance")
     )
+
+
+def _clustered(profiles: DataFrame, segments: int) -> DataFrame:
+    """Add ``cluster_id``. Clusters are numbered by their centres, so reruns keep the numbers."""
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster_id", F.lit(0))
+    vectors = profiles.withColumn("features", array_to_vector(F.array(*EVENT_NAMES)))
+    # The default block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=_SEED, solver="row").fit(vectors)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return model.transform(vectors).withColumn("cluster_id", F.get(numbers, "prediction"))

@@ -15,7 +15,7 @@ from runrate.functions.dates import each_between, last_ended_month, month_end
 from runrate.functions.money import dollars
 from runrate.operators.frames import lookup, stack
 from runrate.operators.intervals import overlay
-from runrate.operators.ledger import month_terms
+from runrate.operators.terms import month_terms
 from runrate.sources.schemas import TABLES
 
 KEY = TABLES["subscriptions"].key

@@ -18,7 +18,8 @@ from runrate.functions.dates import (
 from runrate.functions.money import annual_dollars, cents_or_zero, dollars, whole_quotient
 from runrate.functions.revenue import MRR
 from runrate.operators.frames import stack
-from runrate.operators.ledger import lagged_spells, month_terms
+from runrate.operators.ledger import lagged_spells
+from runrate.operators.terms import month_terms
 
 
 def schedule(subscriptions: DataFrame, today: date, lookback_months: int) -> DataFrame:

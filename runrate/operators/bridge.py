@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import ColumnOrName
 from runrate.functions.dates import month_end, month_start
-from runrate.functions.hashing import band
+from runrate.functions.labels import band
 from runrate.functions.money import MONTHS_PER_YEAR, annual_dollars, dollars, rounded_ratio
 from runrate.functions.revenue import movement_amounts
 

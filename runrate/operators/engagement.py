@@ -11,7 +11,7 @@ from runrate.functions.columns import listed_or, or_else, sums, total
 from runrate.functions.dates import date_of, each_between, first_of_month, on_dates
 from runrate.functions.revenue import is_active
 from runrate.operators.frames import stack
-from runrate.operators.snapshots import day_terms
+from runrate.operators.terms import day_terms
 from runrate.sources.scratch import stage
 from runrate.vocabulary import EVENT_NAMES, NO_PLAN, OTHER, SEAT_PLANS
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_of, midnight
-from runrate.functions.hashing import SCORE_STEPS, Scale, hash_bucket
+from runrate.functions.hashing import SCORE_STEPS, hash_bucket
+from runrate.functions.labels import Scale
 from runrate.functions.money import whole_quotient
 from runrate.sources.scratch import stage
 

@@ -21,38 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import as_rows, or_else, total
-from runrate.functions.dates import (
-    each_between,
-    last_ended_month,
-    month_end,
-    month_number,
-    month_of,
-)
+from runrate.functions.dates import each_between, last_ended_month, month_number, month_of
 from runrate.functions.money import cents_or_zero
 from runrate.functions.revenue import MRR, is_active
 from runrate.operators.intervals import overlay
+from runrate.operators.terms import month_terms
 
 _MEASURES = ("cents", "terms")
 
 
-def month_terms(
-    subscriptions: DataFrame, last_month: Column | int, *, cancel_day_counts: bool = False
-) -> DataFrame:
-    """Add to each subscription its ``cents`` and the interval of month ends at which it is active.
-
-    The interval ends at ``last_month`` at the latest; later starts are left out.
-    """
-    first_day_off = F.date_add("cancel_date", 1) if cancel_day_counts else F.col("cancel_date")
-    return subscriptions.where(F.col("start_date") <= month_end(F.lit(last_month))).withColumns(
-        {
-            "first": month_number("start_date"),
-            "last": F.least(month_number(first_day_off) - 1, F.lit(last_month)),
-            "cents": cents_or_zero(MRR),
-            "terms": F.lit(1),
-        }
-    )
-
-
 def account_spells(
     subscriptions: DataFrame, through: date, keys: Sequence[str] = ("account_id",)
 ) -> DataFrame:

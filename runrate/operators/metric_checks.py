@@ -11,10 +11,9 @@ from runrate.functions.money import annual_dollars, cents_or_zero, dollars, roun
 from runrate.operators import bridge
 from runrate.operators.frames import stack
 from runrate.operators.intervals import overlay
-from runrate.operators.ledger import month_terms
-from runrate.operators.slices import DIMENSIONS, each_slice, with_profile
-from runrate.operators.snapshots import OPEN_END, day_terms
+from runrate.operators.slices import SLICES, each_slice, with_profile
 from runrate.operators.table_checks import check_rows, rule_counts
+from runrate.operators.terms import OPEN_END, day_terms, month_terms
 from runrate.vocabulary import REGIONS, SEGMENTS
 
 _AMOUNT = "monthly_recurring_revenue"
@@ -120,7 +119,7 @@ def slice_totals(
     }
     values = (
         with_profile(terms, accounts)
-        .groupBy(*DIMENSIONS, "first", "last")
+        .groupBy(*SLICES, "first", "last")
         .agg(*sums("cents"))
         .join(plans.select("plan_id", F.lit(True).alias("listed")), "plan_id", "left")
         .withColumns(known)

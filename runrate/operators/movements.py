@@ -9,7 +9,8 @@ from runrate.functions.columns import or_else, total
 from runrate.functions.dates import each_between, month_end, month_of, month_start
 from runrate.functions.money import dollars
 from runrate.functions.revenue import movement_amounts, movement_type
-from runrate.operators.ledger import account_spells, calendar_ledger, month_terms, paying_spells
+from runrate.operators.ledger import account_spells, calendar_ledger, paying_spells
+from runrate.operators.terms import month_terms
 from runrate.vocabulary import NO_PLAN
 
 

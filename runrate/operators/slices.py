@@ -9,11 +9,12 @@ from runrate.functions.columns import as_rows, or_else, sums, total
 from runrate.functions.dates import each_between, last_ended_month, month_end
 from runrate.functions.money import dollars
 from runrate.operators import bridge
-from runrate.operators.ledger import account_spells, month_terms
+from runrate.operators.ledger import account_spells
+from runrate.operators.terms import month_terms
 from runrate.vocabulary import ALL, UNKNOWN
 
 PROFILE = ("segment", "region")
-DIMENSIONS = ("plan_id", *PROFILE)
+SLICES = ("plan_id", *PROFILE)
 
 
 def account_profiles(accounts: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def with_profile(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def each_slice(*, company: bool = False) -> Column:
     """A generator of ``slice_name`` and ``slice_value`` for each dimension of a row."""
-    values = {name: F.col(name) for name in DIMENSIONS}
+    values = {name: F.col(name) for name in SLICES}
     if company:
         values["company"] = F.lit(ALL)
     return as_rows(
@@ -117,15 +118,15 @@ def mrr_cube(subscriptions: DataFrame, accounts: DataFrame, through: date) -> Da
 
 def sliced_bridge(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ARR bridge of a plan ledger per main plan, segment and region."""
-    totals = bridge.monthly_totals(with_profile(ledger, accounts), *DIMENSIONS)
-    return totals.select(month_end(), *DIMENSIONS, *bridge.arr_steps())
+    totals = bridge.monthly_totals(with_profile(ledger, accounts), *SLICES)
+    return totals.select(month_end(), *SLICES, *bridge.arr_steps())
 
 
 def sliced_retention(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Net and gross retention of a plan ledger for the company and along each dimension."""
     paying = with_profile(ledger.where(F.col("previous_cents") > 0), accounts)
     totals = (
-        bridge.monthly_totals(paying, *DIMENSIONS)
+        bridge.monthly_totals(paying, *SLICES)
         .select("*", each_slice(company=True))
         .groupBy("month", "slice_name", "slice_value")
         .agg(*sums("base", "expansion", "contraction", "churned"))

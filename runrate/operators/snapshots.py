@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import sums
 from runrate.functions.dates import each_between, last_ended_month, month_end, month_of, month_start
-from runrate.functions.money import annual_dollars, cents, cents_or_zero, dollars
+from runrate.functions.money import annual_dollars, cents, dollars
 from runrate.functions.revenue import MRR, is_active
 from runrate.operators.calendar import calendar_months
 from runrate.operators.frames import stack
 from runrate.operators.intervals import overlay
-from runrate.operators.ledger import month_terms
-
-# A day number beyond any date, for the end of a subscription that is still open.
-OPEN_END = 2**30
+from runrate.operators.terms import OPEN_END, day_terms, month_terms
 
 
 def company_mrr_on(subscriptions: DataFrame, day: date) -> DataFrame:
@@ -77,19 +74,6 @@ def _snapshot_columns(rows: DataFrame) -> DataFrame:
     return rows.select(month_start(), month_end(), "account_id", "plan_id", amount)
 
 
-def day_terms(subscriptions: DataFrame) -> DataFrame:
-    """The subscriptions that are ever active, with ``cents`` and their interval of active days."""
-    terms = subscriptions.withColumns(
-        {
-            "first": F.unix_date("start_date"),
-            "last": F.coalesce(F.unix_date("cancel_date") - 1, F.lit(OPEN_END)),
-            "cents": cents_or_zero(MRR),
-            "terms": F.lit(1),
-        }
-    )
-    return terms.where(F.col("first") <= F.col("last"))
-
-
 def daily_run_rate(subscriptions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Company MRR, ARR and active accounts on each calendar day.
 

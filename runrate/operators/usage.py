@@ -12,7 +12,8 @@ from runrate.functions.money import dollars, priced_cents
 from runrate.operators.calendar import calendar_bounds, within_calendar
 from runrate.operators.frames import stack
 from runrate.operators.intervals import consecutive_runs
-from runrate.operators.ledger import account_mrr, month_terms
+from runrate.operators.ledger import account_mrr
+from runrate.operators.terms import month_terms
 from runrate.vocabulary import ERROR_EVENT_PREFIX, METERED_EVENTS, USAGE_PLAN
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.functions.hashing import Scale
+from runrate.functions.labels import Scale
 from runrate.operators import calendar, keys, pricing, sales, support
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs

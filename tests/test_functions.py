@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runrate.functions import dates, daysets, money
-from runrate.functions.hashing import Scale, hash_bucket
+from runrate.functions.hashing import hash_bucket
+from runrate.functions.labels import Scale
 
 on_spark = settings(max_examples=10, deadline=None, derandomize=True, database=None)
 large = st.integers(-(10**12), 10**12)

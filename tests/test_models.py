@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runrate.models import churn, conversion, deals, forecast, projection
+from runrate.models import churn, conversion, deals, forecast, projection, segments
 from runrate.models.logistic import fit_probability
 from runrate.plans import REPORT_DATE, predictions
 from runrate.plans.shared_sql import BALANCES, SNAPSHOT
 from runrate.sources.inputs import Inputs
 from runrate.vocabulary import EVENT_NAMES
-from tests.support import assert_same_table, frame, rows_of, run_sql, subscription
+from tests.support import assert_same_table, event, frame, rows_of, run_sql, subscription
 
 CUTOFF = predictions.BACKTEST_CUTOFF
 
@@ -83,7 +83,7 @@ def as_known_on(rows, day, created, ended=None):
 def assert_same_scores(left, right, *columns):
     tables = [rows.select(*columns).toArrow() for rows in (left, right)]
     assert len(set(tables[0][columns[-1]].to_pylist())) > 10
-    assert_same_table(*tables, tolerance=1e-7)
+    assert_same_table(*tables, tolerance=0)
 
 
 @pytest.mark.parametrize("job", CLASSIFIERS)
@@ -199,6 +199,13 @@ def test_projection_gives_the_same_in_one_row_and_by_joins(spark, max_moves_in_o
     ]
 
 
+def test_fewer_distinct_profiles_than_segments(spark):
+    habits = {"A": "job_run", "B": "JOB_RUN", "C": "api_call", "D": "api_error"}
+    rows = [event("2024-01-01", name, account) for account, name in habits.items()]
+    found = segments.usage_clusters(frame(spark, "product_events", rows * 2), 4, min_events=2)
+    assert rows_of(found) == [("A", 2, 1, 0), ("B", 2, 1, 0), ("C", 2, 0, 0)]
+
+
 def test_segments_are_compact_and_distances_are_to_their_means(spark, data_dir, large_dir):
     shares = ", ".join(f"avg((lower(event_name) = '{name}')::INT) {name}" for name in EVENT_NAMES)
     expected = run_sql(

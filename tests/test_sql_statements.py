@@ -22,8 +22,9 @@ def test_job_matches_its_sql_with_a_sound_plan(spark, sample_dir, awkward_dir, e
     def check(data_dir, **settings):
         report_date = settings.get("report_date", REPORT_DATE)
         statement = statement_of(name).replace(str(REPORT_DATE), str(report_date))
-        result = JOBS[name](spark, data_dir, **settings)
-        assert_same_table(result.toArrow(), run_sql(data_dir, statement))
+        result, expected = JOBS[name](spark, data_dir, **settings), run_sql(data_dir, statement)
+        assert expected.num_rows > 0 or data_dir == empty_dir
+        assert_same_table(result.toArrow(), expected)
         return result
 
     checks = [partial(check, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)]
