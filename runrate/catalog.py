@@ -10,6 +10,7 @@ from runrate.plans import (
     REPORT_DATE,
     billing,
     calendar_revenue,
+    changes,
     closing,
     customers,
     estimates,
@@ -44,6 +45,7 @@ AREAS = (
     preparation,
     quality,
     closing,
+    changes,
     streams,
     estimates,
     predictions,

@@ -1,6 +1,6 @@
 """A lead score: the chance that an account still unpaid after two weeks pays within 90 days."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ def conversion_scores(
         .where(or_else(paid >= F.date_add(seen, OBSERVED_DAYS), True))
         .withColumn("converted", or_else(paid < F.date_add(seen, OUTCOME_DAYS), False))
     )
-    examples = stage(candidates.join(_first_weeks(events, candidates), "account_id", "left"))
+    observable = events.where(date_of("event_timestamp") < last_day + timedelta(OBSERVED_DAYS))
+    examples = stage(candidates.join(_first_weeks(observable, candidates), "account_id", "left"))
 
     # Accounts that predate the event log would only teach that silence is harmless.
     history = examples.where(outcome_known)

@@ -50,6 +50,18 @@ def current(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("deleted")).select(*_COLUMNS, "last_change_id")
 
 
+def adjusted(subscriptions: DataFrame, changes: DataFrame, *scenario: str) -> DataFrame:
+    """Plain subscriptions after the changes.
+
+    If both have ``scenario`` columns, a change applies only within its own scenario, so that
+    several sets of changes can be played through in one pass.
+    """
+    key, incoming = [*KEY, *scenario], _as_tracked(changes, *scenario)
+    untouched = lookup(subscriptions, incoming.select(*key).distinct(), key, "left_anti")
+    upserted = _latest(incoming, *scenario).where(~F.col("deleted"))
+    return stack(untouched, upserted).select(*_COLUMNS, *scenario)
+
+
 def restatement(subscriptions: DataFrame, changes: DataFrame, through: date) -> DataFrame:
     """Company MRR at each month end before and after the changes, and the accounts affected."""
     last_month = last_ended_month(through)
@@ -85,17 +97,18 @@ def restatement(subscriptions: DataFrame, changes: DataFrame, through: date) ->
     )
 
 
-def _as_tracked(changes: DataFrame) -> DataFrame:
+def _as_tracked(changes: DataFrame, *keep: str) -> DataFrame:
     return changes.where(is_applicable()).select(
         *_COLUMNS,
         F.col("change_id").alias("last_change_id"),
         "recorded_at",
         (F.col("change_type") == "delete").alias("deleted"),
+        *keep,
     )
 
 
-def _latest(versions: DataFrame) -> DataFrame:
+def _latest(versions: DataFrame, *also_by: str) -> DataFrame:
     """Each subscription's newest version. Every task sends at most one per subscription."""
-    newest_first = Window.partitionBy(*KEY).orderBy(F.desc("recorded_at"), F.desc("last_change_id"))
-    ranked = versions.withColumn("position", F.row_number().over(newest_first))
-    return ranked.where(F.col("position") == 1).drop("position")
+    newest_first = (F.desc("recorded_at"), F.desc("last_change_id"))
+    position = F.row_number().over(Window.partitionBy(*KEY, *also_by).orderBy(*newest_first))
+    return versions.withColumn("position", position).where(F.col("position") == 1).drop("position")

@@ -1,17 +1,17 @@
-"""A stored subscriptions table that takes changes batch by batch, and live MRR on top of it."""
+"""Recorded changes to subscriptions: merging them in, and seeing what they restate."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import or_else
+from runrate.functions.dates import midnight
 from runrate.operators import adjustments
-from runrate.operators.snapshots import plan_mrr_on
+from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
+from runrate.sources.inputs import Inputs
 from runrate.sources.splits import DEFAULT_BUCKETS, Split
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.base import StreamJob
 
 
 class SubscriptionStore:
@@ -51,33 +51,36 @@ class SubscriptionStore:
         return adjustments.current(self._stored.read())
 
 
-class LiveMrr(StreamJob):
-    """The MRR by plan on a chosen day, refreshed after every batch of subscription changes."""
+def subscriptions_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    report_date: date = REPORT_DATE,
+    weeks: int = 3,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Merge the recorded changes into a stored copy of the subscriptions, a week at a time.
 
-    name = "live_mrr"
-
-    def __init__(self, warehouse: Warehouse, day: date, buckets: int = DEFAULT_BUCKETS) -> None:
-        super().__init__(warehouse)
-        self._day = day
-        self._store = SubscriptionStore(warehouse, buckets)
-
-    def seed(self, subscriptions: DataFrame) -> None:
-        """Store the subscriptions to start from, unless the store exists, and publish totals."""
-        self._store.seed(subscriptions)
-        self._refresh()
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._store.apply(batch)
-        self._refresh()
-
-    def result(self) -> DataFrame:
-        return self.warehouse.read(self.name)
-
-    def _refresh(self) -> None:
-        totals = plan_mrr_on(self._store.subscriptions(), self._day).select(
-            "plan_id",
-            F.col("active_rows_per_plan").alias("active_rows"),
-            F.col("distinct_accounts_per_plan").alias("accounts"),
-            or_else("total_mrr_per_plan", 0.0).alias("total_mrr"),
-        )
-        self.warehouse.publish(self.name, totals)
+    The ``weeks`` follow the report date. The first also takes any earlier changes and the last
+    any later ones, so every change is applied.
+    """
+    inputs = Inputs(spark, data_dir, verify=True)
+    changes = inputs["subscription_changes"]
+    store = SubscriptionStore(Warehouse(spark, output_dir), buckets)
+    store.seed(inputs["subscriptions"])
+    for week in range(1, weeks):
+        next_week = midnight(F.lit(report_date + timedelta(weeks=week, days=1)))
+        store.apply(changes.where(F.col("recorded_at") < next_week))
+        changes = changes.where(F.col("recorded_at") >= next_week)
+    store.apply(changes)
+    return store.subscriptions()
+
+
+def mrr_restatement(
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """How back-dated changes restate the MRR of months that were already reported."""
+    inputs = Inputs(spark, data_dir)
+    subscriptions, changes = inputs["subscriptions"], inputs["subscription_changes"]
+    return adjustments.restatement(subscriptions, changes, report_date)

@@ -1,19 +1,17 @@
-"""Closing months one at a time, applying adjustments, and seeing what they restate."""
+"""Closing revenue month by month into a stored table, without rebuilding its history."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import last_day_of, last_ended_month, midnight, month_end, month_of
+from runrate.functions.dates import last_day_of, last_ended_month, month_end, month_of
 from runrate.functions.money import dollars
-from runrate.operators import adjustments
 from runrate.operators.ledger import account_ledger, single_month_ledger
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
-from runrate.sources.splits import DEFAULT_BUCKETS, Split
+from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.subscriptions import SubscriptionStore
 
 
 class GapError(ValueError):
@@ -96,38 +94,3 @@ def month_close_incremental(
     books.catch_up(subscriptions, report_date)
     books.close(subscriptions, last_day_of(latest))
     return books.rows()
-
-
-def subscriptions_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    report_date: date = REPORT_DATE,
-    weeks: int = 3,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Merge the recorded changes into a stored copy of the subscriptions, a week at a time.
-
-    The ``weeks`` follow the report date. The first also takes any earlier changes and the last
-    any later ones, so every change is applied.
-    """
-    inputs = Inputs(spark, data_dir, verify=True)
-    changes = inputs["subscription_changes"]
-    store = SubscriptionStore(Warehouse(spark, output_dir), buckets)
-    store.seed(inputs["subscriptions"])
-    for week in range(1, weeks):
-        next_week = midnight(F.lit(report_date + timedelta(weeks=week, days=1)))
-        store.apply(changes.where(F.col("recorded_at") < next_week))
-        changes = changes.where(F.col("recorded_at") >= next_week)
-    store.apply(changes)
-    return store.subscriptions()
-
-
-def mrr_restatement(
-    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
-) -> DataFrame:
-    """How back-dated changes restate the MRR of months that were already reported."""
-    inputs = Inputs(spark, data_dir)
-    subscriptions, changes = inputs["subscriptions"], inputs["subscription_changes"]
-    return adjustments.restatement(subscriptions, changes, report_date)

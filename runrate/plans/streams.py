@@ -14,7 +14,7 @@ from runrate.sources.splits import DEFAULT_BUCKETS
 from runrate.sources.warehouse import Warehouse
 from runrate.streaming.events import EventIngest
 from runrate.streaming.onboarding import LeadAlerts, LiveActivation
-from runrate.streaming.subscriptions import LiveMrr
+from runrate.streaming.revenue import LiveMrr
 from runrate.streaming.usage import MonthlyUsage
 
 FILES_PER_BATCH = 1_000

@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from runrate.plans import REPORT_DATE
+from runrate.plans.changes import SubscriptionStore
 from runrate.plans.closing import GapError, MonthClose
 from runrate.sources.inputs import Inputs
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.subscriptions import SubscriptionStore
 from tests.support import assert_matches_sql, frame, rows_of, stopped_at, subscription
 
 

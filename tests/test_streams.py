@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,15 @@ from runrate.plans import streams
 from runrate.sources.warehouse import Warehouse
 from runrate.streaming.events import EventIngest
 from tests import awkward_data
-from tests.support import arrow_table, assert_matches_sql, event, frame, rows_of, stopped_at
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    event,
+    frame,
+    rows_of,
+    stopped_at,
+    subscription,
+)
 
 
 class Feed:
@@ -45,7 +54,7 @@ def feed(spark, tmp_path):
         (streams.stream_usage_monthly, "usage_daily", ["usage_monthly", "usage_monthly_log"]),
         (streams.stream_activation_7d, "product_events", ["account_activation"]),
         (streams.stream_pql_alerts, "product_events", ["lead_alerts"]),
-        (streams.stream_live_mrr, "subscription_changes", ["tracked_subscriptions"]),
+        (streams.stream_live_mrr, "subscription_changes", ["live_mrr", "live_mrr_log"]),
     ],
 )
 def test_a_stream_resumes_without_losing_or_doubling_rows(feed, awkward_dir, job, source, stops):
@@ -118,3 +127,19 @@ def test_a_late_signup_withdraws_an_alert_and_later_events_are_not_kept(feed):
     assert after(event("2024-01-01", "signup")) == []
     assert after(event("2024-06-01", "job_run")) == []
     assert feed.warehouse.read("lead_alerts_log").count() == 6
+
+
+def test_live_totals_follow_changes_and_a_new_day(feed):
+    team = subscription("A", "2024-01-01", "2025-11-15")
+    pro = subscription("A", "2025-10-05", plan="pro", mrr=250)
+
+    def after(*changes, **settings):
+        feed.deliver("subscription_changes", changes)
+        return rows_of(feed.run(streams.stream_live_mrr, **settings))
+
+    feed.deliver("subscriptions", [team, team])
+    assert after((1, "2025-10-05", "upsert", *pro)) == [("pro", 1, 1, 250), ("team", 2, 1, 200)]
+    assert after((3, "2025-10-07", "delete", *pro)) == [("team", 2, 1, 200)]
+    assert after((2, "2025-10-06", "upsert", *pro)) == [("team", 2, 1, 200)]
+    november = date(2025, 11, 30)
+    assert after((4, "2025-11-01", "upsert", *pro), as_of=november) == [("pro", 1, 1, 250)]
