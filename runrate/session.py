@@ -6,28 +6,32 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only affect speed.
-TUNING = {
+# Results never depend on any of these settings.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hash a join side whose partitions are measured to be small, instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Small inputs still deserve all cores: their rows are often expanded into months or days.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a tuned session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("runrate").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a tuned session. The master and SQL settings given to spark-submit are kept."""
+    builder = SparkSession.builder.appName("runrate").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

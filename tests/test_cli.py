@@ -6,6 +6,7 @@ import pytest
 
 from runrate.catalog import JOBS, register_views
 from runrate.cli import build_parser, main
+from runrate.session import build_session
 from tests.support import rows_of, subscription, write_tables
 
 
@@ -31,6 +32,12 @@ def test_a_job_prints_its_result(spark, data_dir, capsys):
     assert "|2024-01-15|1 " in capsys.readouterr().out
 
 
+def test_tuning_does_not_override_settings_that_were_given(spark):
+    session = build_session()
+    assert session.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "1m"
+
+
 def test_a_check_can_fail_the_command(spark, data_dir):
     main(["qa_bridge_guardrails", data_dir, "--fail-if", "NOT passed"])
     with pytest.raises(SystemExit, match="2 rows of qa_ref_integrity"):
