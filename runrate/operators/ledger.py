@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import as_rows, or_else, total
+from runrate.functions.columns import as_rows, total
 from runrate.functions.dates import each_between, last_ended_month, month_number, month_of
 from runrate.functions.money import cents_or_zero
 from runrate.functions.revenue import MRR, is_active
@@ -173,10 +173,9 @@ def _each_month(spells: DataFrame) -> DataFrame:
     """Expand spells into ledger rows. Of an idle spell, only the month of leaving remains."""
     first = F.col("first")
     last = F.when(F.col("terms") > 0, F.col("last")).when(F.col("previous_terms") > 0, first)
+    opening = F.col("month") == first
     previous = {
-        f"previous_{name}": or_else(
-            F.when(F.col("month") == first, F.col(f"previous_{name}")), F.col(name)
-        )
+        f"previous_{name}": F.when(opening, F.col(f"previous_{name}")).otherwise(F.col(name))
         for name in _MEASURES
     }
     months = spells.withColumn("month", each_between(first, last))

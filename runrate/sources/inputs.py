@@ -19,7 +19,7 @@ class Inputs:
     The folder is either an extract, with one Parquet file or folder ``<table>.parquet`` per
     table, or a warehouse that the base tables were loaded into. With ``verify``, each table's
     stored schema is compared with the declared one first, at the cost of reading one file footer.
-    Jobs that publish do so; reports rely on the declared schema.
+    Batch jobs that publish do so; reports and streams rely on the declared schema.
     """
 
     def __init__(self, spark: SparkSession, location: str, *, verify: bool = False) -> None:

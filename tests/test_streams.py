@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from runrate.plans import streams
+from runrate.sources.inputs import Inputs
 from runrate.sources.warehouse import Warehouse
 from runrate.streaming.events import EventIngest
+from runrate.streaming.usage import MonthlyUsage
 from tests import awkward_data
 from tests.support import (
     arrow_table,
@@ -34,8 +36,10 @@ class Feed:
     def deliver(self, table, rows):
         path = self.extract / f"{table}.parquet" / f"{next(self._numbers)}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), path)
-        return path
+        # Written aside first, so that a running stream never sees half a file.
+        draft = self.extract / "draft"
+        pq.write_table(arrow_table(table, rows), draft)
+        return draft.rename(path)
 
     def run(self, job, **settings):
         settings.update(output_dir=self.warehouse.location, files_per_batch=1)
@@ -74,6 +78,21 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(feed, awkward_dir, job
     assert_matches_sql(feed.run(job), awkward_dir, job.__name__)
 
 
+def test_a_running_stream_picks_up_new_files(spark, feed):
+    row = ("A", "team", "2024-01-05", 7, 1, True)
+    feed.deliver("usage_daily", [row])
+    job = MonthlyUsage(feed.warehouse)
+    usage = Inputs(spark, str(feed.extract)).stream("usage_daily", files_per_batch=1)
+    query = job.start(usage, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.deliver("usage_daily", [row, ("A", "team", "2024-01-02", 3, None, None)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("A", "2024-01-01", 10, 1, 2, 1, "2024-01-05")]
+
+
 def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, feed):
     rows = [event("2024-01-01", "signup")]
     EventIngest(feed.warehouse).apply_batch(frame(spark, "product_events", rows), batch_id=5)
