@@ -1,5 +1,7 @@
 """Worked examples and edge cases of the product metrics, on made-up events."""
 
+from datetime import date
+
 import pytest
 
 from runrate.operators import activation, engagement, funnels, leads
@@ -89,6 +91,32 @@ def test_funnel_steps_count_only_in_order(spark, path, reached):
     assert row[2:5] == reached
 
 
+def test_funnel_steps_may_share_the_last_instant_of_the_window(spark):
+    steps = [event("2024-04-01 10:00", name) for name in funnels.PRODUCT_STEPS]
+    found = funnels.signup_funnel(frame(spark, "product_events", [SIGNUP, *steps]))
+    assert rows_of(found) == [("2024-03-01", 1, 1, 1, 1, 1)]
+
+
+def test_seat_use_counts_events_on_its_dates_only(spark):
+    instants = ["2024-02-29 23:59:59.999999", "2024-03-01", "2024-03-28 23:59:59", "2024-03-29"]
+    use = engagement.seat_use(
+        frame(spark, "subscriptions", [subscription("A", "2024-01-01", seats=8)]),
+        frame(spark, "dim_user", [("U", "A", None, None)] * 2),
+        frame(spark, "product_events", [event(at, None, user=at) for at in instants]),
+        since=date(2024, 3, 1),
+        day=date(2024, 3, 28),
+    )
+    assert rows_of(use) == [("A", 8, 1, 2, 0.25)]
+
+
+def test_of_plans_that_start_together_the_smallest_id_is_held(spark):
+    terms = [subscription("A", "2024-03-01", plan=plan) for plan in ("team", "Usage", "pro")]
+    use = engagement.feature_use(
+        frame(spark, "product_events", [SIGNUP]), frame(spark, "subscriptions", terms)
+    )
+    assert rows_of(use) == [("2024-03-01", "Usage", "signup", 1, 1)]
+
+
 def test_an_older_plan_applies_again_when_an_add_on_ends(spark):
     subscriptions = [
         subscription("A", "2024-02-01", "2024-05-15", plan="team"),

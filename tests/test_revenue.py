@@ -126,6 +126,25 @@ def test_negative_mrr_stays_in_the_bridge_and_fails_its_guardrail(subscriptions)
     assert rows_of(checks) == [("2024-03-31", 1, False, 1, -180, 1, False)]
 
 
+@pytest.mark.parametrize(
+    ("after", "within"), [(-0.01, False), (0, True), (200, True), (200.01, False)]
+)
+def test_nrr_bounds_include_their_ends(subscriptions, after, within):
+    totals = march_totals(subscriptions(*stepping("A", 100, after)))
+    checks = metric_checks.nrr_guardrails(totals, lowest_percent=0, highest_percent=200)
+    assert rows_of(checks, "nrr_totals_pct", "within_bounds") == [(after, within)]
+
+
+def test_a_value_on_a_band_edge_is_in_the_upper_band_and_churn_stays_there(subscriptions):
+    rows = subscriptions(*stepping("A", 100, 0), *stepping("B", 100, 99.99))
+    bands = bridge.contract_value_bands(account_ledger(rows, MARCH_END), edges_usd=[1_200])
+    assert rows_of(bands, "month_end_date", "acv_band", "accounts", "churned_mrr") == [
+        ("2024-02-29", 1, 2, 0),
+        ("2024-03-31", 0, 1, 0),
+        ("2024-03-31", 1, 1, 100),
+    ]
+
+
 def test_assertions_catch_a_snapshot_that_the_subscriptions_do_not_back(subscriptions):
     real = subscriptions(subscription("A", "2024-01-01", "2024-03-31"))
     claimed = subscriptions(
