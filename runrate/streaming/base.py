@@ -49,6 +49,9 @@ class StreamJob(ABC):
     def run(self, rows: DataFrame, every: str | None = None) -> DataFrame:
         """Start on a stream, wait for the query to end and return the result."""
         self.start(rows, every).awaitTermination()
+        if not self.warehouse.table(self.name).exists():
+            # Nothing has arrived yet. An empty batch, numbered before the first, makes the tables.
+            self.apply_batch(rows.sparkSession.createDataFrame([], rows.schema), batch_id=-1)
         return self.result()
 
 

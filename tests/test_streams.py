@@ -78,6 +78,14 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(feed, awkward_dir, job
     assert_matches_sql(feed.run(job), awkward_dir, job.__name__)
 
 
+@pytest.mark.parametrize("job", [streams.stream_events_ingest, streams.stream_activation_7d])
+def test_a_stream_may_run_before_anything_has_arrived(feed, job):
+    (feed.extract / "product_events.parquet").mkdir(parents=True)
+    assert feed.run(job).isEmpty()
+    feed.deliver("product_events", [event("2024-01-01", "signup")])
+    assert feed.run(job).count() == 1
+
+
 def test_a_running_stream_picks_up_new_files(spark, feed):
     row = ("A", "team", "2024-01-05", 7, 1, True)
     feed.deliver("usage_daily", [row])
