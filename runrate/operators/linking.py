@@ -1,9 +1,7 @@
 """Grouping accounts that share users, directly or through chains, into one customer."""
 
-from collections.abc import Iterator
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,27 +11,24 @@ from runrate.operators.frames import lookup, stack
 from runrate.operators.ledger import account_mrr
 from runrate.sources.scratch import stage
 
-# A remainder of at most this many edges, a few megabytes, is not worth another pass.
-MAX_REMAINING_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that undirected edges ``(a, b)`` link to another with a ``component``.
 
     The label is one of the component's nodes. Each pass merges every node into the neighbour
     with the lowest hash and keeps only the edges between different mergers (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020). The hash changes with every pass,
     so the nodes shrink by a constant factor whatever the graph's shape, and even a long chain
-    needs only a logarithmic number of passes. They end when the remaining edges are counted to be
-    few. Every pass is staged, which also lets adaptive execution split the joins around a hub.
+    needs only a logarithmic number of passes. They end when no edge remains. Every pass is staged,
+    which also lets adaptive execution split the joins around a hub.
     """
     mergers = []
     remaining = stage(edges.where(F.col("a") != F.col("b")).distinct())
-    while remaining.count() > max_remaining:
+    while not remaining.isEmpty():
         mergers.append(stage(_lowest_neighbours(remaining, seed=len(mergers))))
         remaining = stage(_contracted(remaining, mergers[-1]))
 
-    labels = _label_remainder(remaining)
+    labels = mergers.pop() if mergers else remaining.toDF("node", "component")
     for merger in reversed(mergers):
         onward = labels.toDF("component", "final")
         labels = merger.join(onward, "component", "left").select(
@@ -66,28 +61,6 @@ def _contracted(edges: DataFrame, merger: DataFrame) -> DataFrame:
     )
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label the few edges that contraction has left, by union-find."""
-
-    # Nested, so that it travels with the task and executors need not have this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
-
-
 def customer_groups(
     users: DataFrame, events: DataFrame, subscriptions: DataFrame, day: date
 ) -> DataFrame:

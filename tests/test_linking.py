@@ -1,10 +1,8 @@
-"""Connected components against a plain search, with and without contraction passes."""
+"""Connected components against a plain search."""
 
 import random
 from collections import defaultdict
 
-import pytest
-
 from runrate.operators.linking import connected_components
 
 
@@ -27,10 +25,9 @@ def components_by_search(edges):
     return sorted(map(sorted, groups))
 
 
-@pytest.mark.parametrize("max_remaining", [0, 100, 10_000])
-def test_components_match_a_plain_search(spark, max_remaining):
+def test_components_match_a_plain_search(spark):
     edges = made_up_graph()
-    labels = connected_components(spark.createDataFrame(edges, ["a", "b"]), max_remaining)
+    labels = connected_components(spark.createDataFrame(edges, ["a", "b"]))
     found = defaultdict(list)
     for node, component in labels.collect():
         found[component].append(node)
