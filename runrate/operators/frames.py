@@ -1,9 +1,9 @@
-"""General DataFrame helpers: stacking, literal tables, spreading work and skew-safe lookups."""
+"""General DataFrame helpers: stacking, literal tables, skew-safe lookups and running totals."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import as_rows
@@ -44,3 +44,24 @@ def lookup(facts: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str)
     key_hash = F.xxhash64(*keys)
     left, right = facts.withColumn("key_hash", key_hash), per_key.withColumn("key_hash", key_hash)
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
+
+
+def running_totals(
+    rows: DataFrame, position: Column, totals: Mapping[str, str], block_size: int = 1024
+) -> DataFrame:
+    """Add columns that sum others over all rows up to each row's integer ``position``.
+
+    ``totals`` maps each new column to the one it sums. Rows are summed within blocks of positions,
+    and only one row per block passes through the window that adds the earlier blocks. The rows are
+    read twice, so stage them if they are costly.
+    """
+    blocked = rows.withColumn("_block", F.floor(position / block_size))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_block").orderBy(position)
+    bases = (
+        blocked.groupBy("_block")
+        .agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+        .select("_block", *(F.sum(name).over(earlier).alias(name) for name in totals))
+    )
+    sums = {name: F.zeroifnull(name) + F.sum(part).over(within) for name, part in totals.items()}
+    return blocked.join(bases, "_block").withColumns(sums).drop("_block")

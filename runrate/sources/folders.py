@@ -15,6 +15,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The folder with the scheme and authority that Spark would give it."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._resolve(name))
