@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
-# The last two bytes of each character beyond ASCII that a tokenizer may take for white space.
-_SPACE_ENDINGS = [
-    int.from_bytes(character.encode()[-2:], "big")
-    for character in (*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e", "▁")
-]
+# The characters beyond ASCII that a tokenizer may take for white space, and their last two bytes.
+_WIDE_SPACES = (*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e", "▁")
+_ENDS_SPACE = np.zeros((256, 256), bool)
+_ENDS_SPACE[tuple(zip(*(space.encode()[-2:] for space in _WIDE_SPACES)))] = True
 
 
 def whole_text() -> Column:
@@ -70,17 +69,25 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def map_words(texts: pa.StringArray, convert: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+def map_words(
+    texts: pa.StringArray, convert: Callable[[list[str]], pa.ListArray], also_before: bytes = b""
+) -> pa.ListArray:
     """For each text, the lists that ``convert`` gives for its words, joined end to end.
 
     A word runs up to the next space that follows a visible character, so it keeps the white space
     before it and no byte is lost. Most words of a slice are repeats, and each is converted once.
+    Words also end before the ASCII characters of ``also_before``: if it is white space, as before a
+    space, and otherwise only after a letter from a to z.
     """
     data, offsets = utf8_of(texts)
-    cuts = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
-    endings = data[cuts - 2].astype(np.int32) << 8 | data[cuts - 1]
+    ends_word = np.zeros((256, 256), bool)
+    for mark in b" " + also_before:
+        after = slice(ord("!"), None) if mark <= ord(" ") else slice(ord("a"), ord("z") + 1)
+        ends_word[after, mark] = True
+    cuts = np.flatnonzero(data[1:] <= max(b" " + also_before)) + 1
+    cuts = cuts[ends_word[data[cuts - 1], data[cuts]]]
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[cuts[~np.isin(endings, _SPACE_ENDINGS)]] = is_bound[offsets] = True
+    is_bound[cuts[~_ENDS_SPACE[data[cuts - 2], data[cuts - 1]]]] = is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
     words = binary_array(data, bounds).view(pa.string()).dictionary_encode()
     lists = convert(words.dictionary.to_pylist()).take(words.indices)

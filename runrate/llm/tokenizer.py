@@ -1,20 +1,23 @@
 """Encoding slices of texts with a file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from runrate.llm.texts import map_words, offsets_of
+from runrate.llm.texts import map_words
 
 # Larger slices repeat more of their words.
 ENCODING_SLICE_BYTES = 12 << 20
 
-_WORDS_PER_CALL = 512
-_PROBE = "It's  one of the 12 probes: \n\n  naïve\u00a0 x,\t y. In the end "
+# No word has a space after a visible character, so none contains this.
+_SEPARATOR = "| |"
+_WORDS_PER_CALL = 64
+_PROBE = "It's  one of the 12 probes: \n\n  naïve\u00a0 x,\t y.\nIn the end. "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -27,7 +30,8 @@ class TextEncoder:
 
     It gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or
     padded. With ``by_word`` the library encodes each distinct word of a slice just once, which is
-    several times faster. Turn that off for a tokenizer whose tokens span words.
+    several times faster. Turn that off for a tokenizer whose tokens span words, or join a word to
+    the comma, full stop or line end after it.
     """
 
     def __init__(self, spark: SparkSession, path: str | Path, *, by_word: bool = True) -> None:
@@ -35,16 +39,19 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.max_id = max(tokenizer.get_vocab().values())
-        self._by_word = by_word
+        expected, self._by_word = _ids(tokenizer, _PROBE), by_word
+        if by_word:
+            tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        if self.encode(pa.array([_PROBE])) != self._encode_each([_PROBE]):
+        if self.encode(pa.array([_PROBE])).to_pylist() != [expected]:
             raise ValueError(f"{path} does not encode words independently; pass by_word=False")
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
         if self._by_word:
-            return map_words(texts, self._encode_each)
-        return self._encode_each(texts.to_pylist())
+            return map_words(texts, self._encode_words, also_before=b"\n,.")
+        lists = [_ids(self._tokenizer.value, text) for text in texts.to_pylist()]
+        return pa.array(lists, pa.list_(pa.uint32()))
 
     def flat_ids(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text ended by ``end_id``, and the texts' offsets."""
@@ -53,12 +60,17 @@ class TextEncoder:
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _encode_each(self, words: list[str]) -> pa.ListArray:
-        encode = self._tokenizer.value.encode
-        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Encode many words in a call. The library treats what a special token parts separately."""
+        tokenizer, flat = self._tokenizer.value, array("I")
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            encoding = encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+            flat.fromlist(_ids(tokenizer, _SEPARATOR.join([*some, ""])))
+        ids = np.asarray(flat)
+        is_separator = ids == tokenizer.token_to_id(_SEPARATOR)
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_separator])
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

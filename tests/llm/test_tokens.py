@@ -42,7 +42,7 @@ def test_slices_cover_all_rows_within_the_limit():
 def test_encoding_by_word_equals_encoding_whole_texts(spark, vocabulary):
     path = vocabulary_path(vocabulary)
     by_word, library = TextEncoder(spark, path), Tokenizer.from_file(str(path))
-    characters = st.sampled_from("   \n\t\r\x0b\x1c\x85\xa0\u180e \u3000aAΣs't1.,é\u0301▁")
+    characters = st.sampled_from("   \n\t\r\x0b\x1c\x85\xa0\u180e \u3000aAΣs't1.,||é\u0301▁")
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.text(characters, max_size=30) | st.text(), max_size=6))
