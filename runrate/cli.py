@@ -4,7 +4,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from runrate.catalog import JOBS, Job, settings_of
@@ -14,10 +14,10 @@ from runrate.sources.scratch import stage
 _PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, then show or export its result."""
-    arguments = build_parser().parse_args(argv)
-    job = JOBS[arguments.job]
+    arguments = build_parser(jobs).parse_args(argv)
+    job = jobs[arguments.job]
     settings = {name: value for name, value in vars(arguments).items() if name in settings_of(job)}
     result = job(build_session(arguments.master), arguments.data_dir, **settings)
     if arguments.fail_if:
@@ -30,11 +30,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{failing} rows of {arguments.job} match: {arguments.fail_if}")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, whose options are the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="runrate", description="Subscription metrics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -59,6 +59,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, setting in settings_of(job).items():
         kind, flag = setting.annotation, "--" + name.replace("_", "-")
         option = {"default": setting.default, "help": "default: %(default)s"}
+        if name == "output_dir":
+            option = {"required": True, "help": "the folder to publish to"}
         container = typing.get_origin(kind)
         if container in (types.UnionType, tuple):
             kind = typing.get_args(kind)[0]

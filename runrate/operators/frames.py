@@ -34,16 +34,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism))
 
 
-def lookup(facts: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def lookup(
+    facts: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, match: Column | None = None
+) -> DataFrame:
     """Join facts, in which one key may dominate, to an aggregate with one row per key.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a
     shuffle, which an aggregate on the join keys does not. Joining on a hash of the keys as well
-    gives the aggregate a shuffle of its own, so the hot key is shared among many tasks.
+    gives the aggregate a shuffle of its own, so the hot key is shared among many tasks. Where the
+    aggregate has a few rows per key, ``match`` chooses among them.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = facts.withColumn("key_hash", key_hash), per_key.withColumn("key_hash", key_hash)
-    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
+    shared = {name: f"_other_{name}" for name in (*keys, "_key_hash")}
+    left, right = (rows.withColumn("_key_hash", F.xxhash64(*keys)) for rows in (facts, per_key))
+    conditions = [F.col(name) == F.col(other) for name, other in shared.items()]
+    if match is not None:
+        conditions.append(match)
+    joined = left.join(right.withColumnsRenamed(shared), conditions, how)
+    return joined.select(*keys, *joined.drop(*shared, *shared.values()).columns)
 
 
 def running_totals(

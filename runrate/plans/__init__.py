@@ -1,9 +1,10 @@
 """The runnable jobs. Each takes a session and an input folder and returns its result.
 
 Further settings are keyword arguments, which the command line offers as options. Jobs that
-publish tables take ``output_dir``, the warehouse folder; without it they use a new scratch
-folder. Beside each module, ``<module>_sql`` states the same results in plain SQL for DuckDB,
-written for clarity rather than speed. The tests hold every job to its SQL.
+publish tables take ``output_dir``, the warehouse folder. The command line requires it; a trial
+run from Python may leave it out and then publishes to a new scratch folder. Beside each module,
+``<module>_sql`` states the same results in plain SQL for DuckDB, written for clarity rather than
+speed. The tests hold every job to its SQL.
 """
 
 from datetime import date

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runrate.functions.dates import last_day_of, last_ended_month, month_end, month_of
 from runrate.functions.money import dollars
@@ -25,8 +24,7 @@ class MonthClose:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        by_month = Split("month_end_date", F.col("month_end_date"))
-        self._table = warehouse.table("closed_months", by_month)
+        self._table = warehouse.table("closed_months", Split.by_column("month_end_date"))
 
     def close(self, subscriptions: DataFrame, month: date) -> None:
         """Close the month that holds the given day, or close it again; no other month is touched.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runrate.session import side_by_side
 from runrate.sources.folders import Folder
+from runrate.sources.footers import verified_files
 from runrate.sources.schemas import MONTHLY_SPLITS, TABLES
 from runrate.sources.warehouse import Warehouse
 
@@ -17,8 +18,8 @@ class Inputs:
     """The input tables in a folder: ``Inputs(spark, folder)["subscriptions"]``.
 
     The folder is either an extract, with one Parquet file or folder ``<table>.parquet`` per
-    table, or a warehouse that the base tables were loaded into. With ``verify``, each table's
-    stored schema is compared with the declared one first, at the cost of reading one file footer.
+    table, or a warehouse that the base tables were loaded into. With ``verify``, the schema of
+    each of an extract's files is compared with the declared one first, which reads their footers.
     Batch jobs that publish do so; reports and streams rely on the declared schema.
     """
 
@@ -43,7 +44,12 @@ class Inputs:
         return stored.select(*TABLES[name].columns)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A table of an extract as a stream of the files that arrive in it."""
+        """A table of an extract as a stream of the files that arrive in it.
+
+        The table must exist, if only as an empty folder.
+        """
+        if not self._folder.has(f"{name}.parquet"):
+            raise FileNotFoundError(f"{self._folder.location} has no {name}.parquet to stream")
         # By default Spark would skip a late file that is dated a week before the newest one.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         reader = self._spark.readStream.options(**options)
@@ -55,7 +61,7 @@ class Inputs:
         if self._folder.has(extract):
             path, reader = self._folder.path(extract), self._spark.read
             if self._verify:
-                return spec.verified(reader.parquet(path))
+                return verified_files(spec, reader.parquet(path))
             return reader.schema(spec.ddl).parquet(path)
         table = Warehouse(self._spark, self._folder.location).table(name)
         if not table.exists():

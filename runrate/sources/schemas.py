@@ -179,6 +179,32 @@ _SPECS = (
         allowed={"category": vocabulary.TICKET_CATEGORIES},
         foreign_keys={"account_id": "dim_account"},
     ),
+    # Finance's own records.
+    TableSpec("plan_margin", {"plan_id": "string", "gross_margin": "double"}),
+    TableSpec(
+        "acquisition_spend",
+        {
+            "spend_id": "bigint",
+            "spend_date": "date",
+            "source": "string",
+            "account_id": "string",
+            "amount_usd": "double",
+        },
+    ),
+    TableSpec(
+        "invoice_lines",
+        {
+            "line_id": "bigint",
+            "invoice_date": "date",
+            "account_id": "string",
+            "plan_id": "string",
+            "charge_type": "string",
+            "service_start_date": "date",
+            "service_end_date": "date",
+            "amount_usd": "double",
+            "credit_amount_usd": "double",
+        },
+    ),
     # The online store's web events and orders, as far as the store reports read them.
     TableSpec("events", {"ts": "timestamp_ntz", "user_id": "bigint", "event_type": "string"}),
     TableSpec(

@@ -25,12 +25,12 @@ def _single_process_root() -> str:
     return tempfile.mkdtemp(prefix="runrate-")
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return it, by default in their session.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the planner
     the real size of the result, so a later join broadcasts it only if it is measured to be small.
     """
     location = scratch_location(rows.sparkSession)
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)

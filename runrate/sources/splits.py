@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from runrate.functions.dates import first_of_month
 
-# Buckets set how little of a table a small batch rewrites, not how many tasks write it.
-DEFAULT_BUCKETS = 8
+# Buckets set how little of a table a small batch reads, not how many tasks write it.
+DEFAULT_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,11 @@ class Split:
     name: str
     value: Column
 
+    @classmethod
+    def by_column(cls, name: str) -> "Split":
+        """One folder per value of a column that the rows have already, such as their month."""
+        return cls(name, F.col(name))
+
     @classmethod
     def by_month(cls, name: str, moment: str) -> "Split":
         """One folder per month of a date or timestamp column."""

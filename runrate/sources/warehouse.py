@@ -61,6 +61,10 @@ class Table:
         progress = self.progress()
         return progress is None or progress < step
 
+    def splits(self) -> set[str]:
+        """The splits that hold rows."""
+        return {name.rpartition("=")[2] for name in self._current().folders}
+
     def read(self, splits: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given splits."""
         commit = self._current()
@@ -82,9 +86,9 @@ class Table:
         """Write ``rows`` unless the table exists, and return the table."""
         return self.read() if self.exists() else self.replace(rows)
 
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+    def append(self, rows: DataFrame, progress: int | None = None, *, gather: bool = False) -> None:
         """Add ``rows`` to the table."""
-        self.replace_splits(rows, [], progress)
+        self.replace_splits(rows, [], progress, gather=gather)
 
     def replace_splits(
         self,
@@ -172,11 +176,22 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table and return it as written."""
-        return self.table(name).replace(rows)
+    def names(self) -> list[str]:
+        """The tables that have been published."""
+        found = Folder(self.spark, self.location).matching("[a-z]*")
+        return [name for name in found if self.table(name).exists()]
+
+    def publish(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Create or replace a table, optionally split by a column, and return it as written."""
+        return self.table(name, Split.by_column(split_by) if split_by else None).replace(rows)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace several tables at the same time and return them as written."""
         writes = (partial(self.publish, name, rows) for name, rows in tables.items())
         return dict(zip(tables, side_by_side(self.spark, *writes)))
+
+
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the published table at a path, or else the plain Parquet files there."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)

@@ -2,7 +2,7 @@
 
 Values come from short lists, so rows collide, tie and land exactly on the ends of months and
 windows. Only what the source promises holds: a few columns are never null, the calendar and the
-plans are unique, and changes that share an id are copies.
+plans are unique, and changes, postings and lines that share an id are copies.
 """
 
 import random
@@ -59,7 +59,7 @@ def tables(seed):
         "orders": _orders(draw),
     }
     days = (date(2024, 2, 10) + timedelta(offset) for offset in range(650))
-    return {
+    drawn = {
         # The calendar lacks a whole month and some single days, and runs past the report date.
         "calendar_day": [(day,) for day in days if day.month != 1 and draw.random() > 0.08],
         "dim_plan": [
@@ -69,7 +69,17 @@ def tables(seed):
             ("usage", "Metered", "usage", 0.0, 0.015),
         ],
         **{name: draw.with_copies(rows) for name, rows in facts.items()},
+        "plan_margin": [("free", 0.0), ("team", 0.785), ("pro", 1.0), ("usage", 0.6)],
+        "acquisition_spend": draw.with_copies(_spend(draw)),
+        "invoice_lines": draw.with_copies(_invoice_lines(draw, keys)),
     }
+    return drawn | {"usage_daily": drawn["usage_daily"] + _outage()}
+
+
+def _outage():
+    """A quiet week and then two days on which every account fails."""
+    days = [date(2024, 3, 20) + timedelta(offset) for offset in range(9)]
+    return [(account, "team", day, 1, 1, day > days[6]) for day in days for account in ACCOUNTS]
 
 
 def _accounts(draw, anchors):
@@ -191,3 +201,29 @@ def _orders(draw):
         (draw.maybe(range(30)), draw.maybe(AMOUNTS), draw.maybe([draw.instant(draw.day())]))
         for _ in range(200)
     ]
+
+
+def _spend(draw):
+    sources, accounts = ["inbound", "partner", "Inbound", "self_serve"], [*ACCOUNTS, "unlisted"]
+    return [
+        (number, draw.day(), draw.maybe(sources), draw.maybe(accounts, 0.3), draw.maybe(AMOUNTS))
+        for number in range(300)
+    ]
+
+
+def _invoice_lines(draw, keys):
+    kinds = ["recurring"] * 4 + ["overage", "one_time", "Recurring ", "sales_tax"]
+    return [
+        (
+            number,
+            draw.day(),
+            account,
+            draw.maybe([plan]),
+            draw.maybe(kinds),
+            draw.maybe([start, draw.day()]),
+            draw.maybe([start, draw.day(), draw.day(), date(2099, 12, 31)]),
+            draw.maybe(AMOUNTS),
+            draw.maybe([0.0, 0.0, 8.255, 500.0]),
+        )
+        for number, (account, plan, start) in enumerate(draw.choices(keys, k=300))
+    ]

@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from runrate.catalog import JOBS
 from runrate.sources.folders import Folder
@@ -125,6 +126,19 @@ def operators_of(rows):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
+@contextmanager
+def recorded_writes():
+    """Yield a list that gains every DataFrame which the block stages or publishes."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
 @contextmanager
 def configured(spark, settings):
     """Run a block under other session settings."""

@@ -27,6 +27,12 @@ def test_options_are_parsed_by_the_type_of_the_setting():
     assert parse(["mrr_movements", "in", "--include-trailing"]).include_trailing
 
 
+def test_a_job_that_publishes_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["stream_live_mrr", "in"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_a_job_prints_its_result(spark, data_dir, capsys):
     main(["mrr_as_of_company", data_dir, "--as-of", "2024-01-15"])
     assert "|2024-01-15|1 " in capsys.readouterr().out

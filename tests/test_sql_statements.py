@@ -9,7 +9,7 @@ import pytest
 from runrate.catalog import JOBS, settings_of
 from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
-from tests.support import assert_same_table, operators_of, run_sql, statement_of
+from tests.support import assert_same_table, operators_of, recorded_writes, run_sql, statement_of
 
 STATED = [name for name in JOBS if statement_of(name)]
 
@@ -30,8 +30,11 @@ def test_job_matches_its_sql_with_a_sound_plan(spark, sample_dir, awkward_dir, e
     checks = [partial(check, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)]
     if "report_date" in settings_of(JOBS[name]):
         checks.append(partial(check, awkward_dir, report_date=date(2025, 6, 17)))
-    on_sample, *_ = side_by_side(spark, *checks)
-    assert not UNSCALABLE & set(operators_of(on_sample))
+    with recorded_writes() as written:
+        on_sample, *_ = side_by_side(spark, *checks)
+    # The runs differ only in their input, so one staged or published plan of each kind will do.
+    for rows in (on_sample, *{tuple(rows.columns): rows for rows in written}.values()):
+        assert not UNSCALABLE & set(operators_of(rows))
 
 
 def test_every_exact_job_has_sql():
