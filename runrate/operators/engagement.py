@@ -125,21 +125,26 @@ def plan_days(subscriptions: DataFrame, first_day: Column, last_day: Column) ->
 def feature_use(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Events and distinct accounts per month, event name and the plan held on the event's date.
 
-    An event is compared with one day set per plan, however many subscriptions its account has.
-    The sets are staged, so they are broadcast only if measured to be small.
+    Events are read once and counted per account, day and name. A count is then compared with one
+    day set per plan, however many subscriptions its account has.
     """
-    day = F.unix_date(date_of("event_timestamp"))
-    earliest, latest = (events.select(or_else(end(day), 0)).scalar() for end in (F.min, F.max))
-    held = stage(plan_days(subscriptions, earliest, latest))
-    held = held.withColumnRenamed("account_id", "holder")
+    day = F.col("day")
+    daily = stage(
+        events.groupBy(
+            "account_id",
+            F.unix_date(date_of("event_timestamp")).alias("day"),
+            listed_or(F.lower("event_name"), EVENT_NAMES, OTHER).alias("event_name"),
+        ).count()
+    )
+    earliest, latest = (daily.select(or_else(end(day), 0)).scalar() for end in (F.min, F.max))
+    held = plan_days(subscriptions, earliest, latest).withColumnRenamed("account_id", "holder")
     same_block = (F.col("account_id") == F.col("holder")) & (daysets.block(day) == F.col("block"))
     return (
-        events.join(held, same_block & daysets.contains("days", day), "left")
-        .withColumn("event_name", F.lower("event_name"))
+        daily.join(held, same_block & daysets.contains("days", day), "left")
         .groupBy(
-            first_of_month("event_timestamp").alias("event_month"),
+            first_of_month(F.date_from_unix_date(day)).alias("event_month"),
             or_else("plan_id", NO_PLAN).alias("plan_id"),
-            listed_or("event_name", EVENT_NAMES, OTHER).alias("event_name"),
+            "event_name",
         )
-        .agg(F.count("*").alias("event_count"), F.count_distinct("account_id").alias("accounts"))
+        .agg(F.sum("count").alias("event_count"), F.count_distinct("account_id").alias("accounts"))
     )

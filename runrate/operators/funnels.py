@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_of, first_of_month
 from runrate.operators.frames import stack
+from runrate.operators.intervals import events_in_windows
 from runrate.operators.signups import early_events, named_events
 from runrate.sources.scratch import stage
 from runrate.vocabulary import SIGNUP
 
 PRODUCT_STEPS = ("project_create", "paywall_view", "subscribe_click")
+PRODUCT_DAYS = 28
 STORE_STEPS = ("view", "click", "purchase")
 
 
 def signup_funnel(events: DataFrame) -> DataFrame:
     """Users per signup month who go on to project, paywall and subscribe click within 28 days."""
-    journeys = early_events(events, "user_id", (SIGNUP, *PRODUCT_STEPS), days=28)
+    journeys = early_events(events, "user_id", (SIGNUP, *PRODUCT_STEPS), PRODUCT_DAYS)
     counts = _count_steps(
         journeys.withColumn("cohort_month", first_of_month("window_start")),
         named_events(events, "user_id", PRODUCT_STEPS),
-        visitor=["user_id"],
         report_by="cohort_month",
         steps=PRODUCT_STEPS,
+        days=PRODUCT_DAYS,
     ).toDF("cohort_month", "signups", "created_project", "viewed_paywall", "clicked_subscribe")
     return counts.withColumn("conversion_rate", F.try_divide("clicked_subscribe", "signups"))
 
@@ -41,26 +43,23 @@ def daily_store_funnel(web_events: DataFrame) -> DataFrame:
         F.col("ts").alias("event_timestamp"),
         F.lower("event_type").alias("name"),
     )
-    counts = _count_steps(
-        visits, visits, visitor=["user_id", "event_date"], report_by="event_date", steps=STORE_STEPS
-    ).toDF("event_date", "visitors", "viewers", "clickers", "buyers")
+    counts = _count_steps(visits, visits, report_by="event_date", steps=STORE_STEPS, days=1).toDF(
+        "event_date", "visitors", "viewers", "clickers", "buyers"
+    )
     return counts.withColumn("conversion_rate", F.try_divide("buyers", "viewers"))
 
 
 def _count_steps(
-    journeys: DataFrame,
-    events: DataFrame,
-    visitor: Sequence[str],
-    report_by: str,
-    steps: Sequence[str],
+    journeys: DataFrame, events: DataFrame, report_by: str, steps: Sequence[str], days: int
 ) -> DataFrame:
     """Per ``report_by``: the visitors in ``journeys``, then those reaching each of three steps.
 
     Second steps are looked up in ``events``, which may be any cheaper superset of the journeys.
+    A journey lasts at most ``days``, and joining on blocks of that length splits a hot visitor.
     """
     instant, opened, closed = F.col("event_timestamp"), F.col("opened"), F.col("closed")
     first, second, third = (F.col("name") == step for step in steps)
-    keys = list(dict.fromkeys([*visitor, report_by]))
+    keys = ["user_id", report_by]
     bounds = stage(
         journeys.groupBy(*keys).agg(
             F.min(F.when(first, instant)).alias("opened"),
@@ -69,10 +68,11 @@ def _count_steps(
         )
     )
     took_second = F.col("last_second") >= opened
+    windows = bounds.where(took_second & (opened <= closed)).select(
+        *keys, opened.alias("window_start"), closed.alias("window_end")
+    )
     finishers = (
-        events.where(second)
-        .join(bounds.where(took_second & (opened <= closed)), list(visitor))
-        .where(instant.between(opened, closed))
+        events_in_windows(events.where(second).select("user_id", instant), windows, "user_id", days)
         .select(*keys, F.lit(True).alias("finished"))
         .distinct()
     )
