@@ -1,8 +1,8 @@
 """The chance that a paying account is gone a quarter later.
 
 An example is an account that pays at a month end, described only by what was known on that day.
-The model learns from the four earlier quarter ends whose outcome was known at the cutoff, and
-then scores the accounts paying at the cutoff itself.
+The model learns from every earlier quarter end whose outcome was known at the cutoff, and then
+scores the accounts paying at the cutoff itself.
 """
 
 from datetime import date
@@ -22,7 +22,6 @@ from runrate.sources.scratch import stage
 from runrate.vocabulary import SEGMENTS
 
 HORIZON_MONTHS = 3
-_TRAINING_QUARTERS = 4
 _HISTORY_MONTHS = 6
 _EXAMPLE = ["account_id", "as_of"]
 
@@ -39,7 +38,8 @@ def churn_risk(
     ``churned`` is what then happened, for judging the model; it plays no part in the score.
     """
     now = last_ended_month(cutoff)
-    months = [now - quarter * HORIZON_MONTHS for quarter in range(_TRAINING_QUARTERS + 1)]
+    earliest = subscriptions.agg(F.least(month_number(F.min("start_date")), F.lit(now))).first()[0]
+    months = list(range(now, earliest - 1, -HORIZON_MONTHS))
     seen = F.col("first_seen_date")
     known_accounts = accounts.where(seen.isNull() | (seen <= last_day_of(now)))
     # Staged, because fitting and scoring would otherwise each read the usage again.
@@ -89,6 +89,7 @@ def _paying(subscriptions: DataFrame, months: list[int]) -> DataFrame:
     return (
         month_terms(subscriptions, max(months) + HORIZON_MONTHS)
         .withColumn("as_of", F.explode(F.lit(months)))
+        .where(first <= as_of + HORIZON_MONTHS)
         .groupBy(*_EXAMPLE)
         .agg(
             mrr_at(as_of).alias("cents"),

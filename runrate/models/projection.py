@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import as_rows, total
@@ -12,9 +12,6 @@ from runrate.operators.terms import month_terms
 from runrate.sources.scratch import stage
 from runrate.vocabulary import NO_PLAN
 
-# Up to this many kinds of move, which allows for any moves among 30 plans, fit into one row.
-MAX_MOVES_IN_ONE_ROW = 1_000
-
 
 def plan_moves(subscriptions: DataFrame, through: date, months: int) -> DataFrame:
     """Count the accounts' monthly moves from ``state`` to ``next_state`` over the last ``months``.
@@ -48,13 +45,11 @@ def plan_moves(subscriptions: DataFrame, through: date, months: int) -> DataFram
     return states.withColumn("next_state", next_state).groupBy("state", "next_state").count()
 
 
-def project_states(
-    moves: DataFrame, months_ahead: int, max_moves_in_one_row: int = MAX_MOVES_IN_ONE_ROW
-) -> DataFrame:
+def project_states(moves: DataFrame, months_ahead: int) -> DataFrame:
     """Expected accounts per state when the counted :func:`plan_moves` repeat month after month.
 
-    The counts have one row per pair of plans, whatever the number of accounts. If they are
-    counted to be few, one expression applies all the months; otherwise each month is a join.
+    Each round carries all months known so far forward by the matrix of moves, and squares that
+    matrix in the same join. The months double with every round, so two years take five.
     """
     moves = stage(moves)
     moved, count = F.col("next_state").isNotNull(), F.col("count")
@@ -66,40 +61,20 @@ def project_states(
         "state", "next_state", (count / F.col("leaving")).alias("share")
     )
     # Each state also flows into itself: fully if no move from it was seen, else with share 0.
-    kept = (F.col("leaving") == 0).cast("double")
-    loops = states.select("state", F.col("state").alias("next_state"), kept.alias("share"), "start")
-    project = _in_one_row if moves.count() <= max_moves_in_one_row else _by_joins
-    return project(stack(observed, loops), months_ahead)
-
-
-def _in_one_row(flows: DataFrame, months_ahead: int) -> DataFrame:
-    def inflow(state: Column, accounts: Column) -> Column:
-        incoming = F.filter("flows", lambda flow: flow["next_state"] == state)
-        arrivals = F.transform(incoming, lambda flow: accounts[flow["state"]] * flow["share"])
-        return F.aggregate(arrivals, F.lit(0.0), lambda summed, arrival: summed + arrival)
-
-    def with_next_month(months: Column, _: Column) -> Column:
-        latest = F.element_at(months, -1)
-        following = F.transform_values(latest, lambda state, _: inflow(state, latest))
-        return F.array_append(months, following)
-
-    starts = F.when(F.col("start").isNotNull(), F.struct("state", "start"))
-    chain = flows.agg(
-        F.collect_list(F.struct("state", "next_state", "share")).alias("flows"),
-        F.map_from_entries(F.collect_list(starts)).alias("start"),
-    )
-    months = F.aggregate(F.array_repeat(F.lit(0), months_ahead), F.array("start"), with_next_month)
-    return chain.select(F.posexplode(months).alias("months_ahead", "accounts")).select(
-        "months_ahead", F.explode("accounts").alias("state", "expected_accounts")
-    )
-
-
-def _by_joins(flows: DataFrame, months_ahead: int) -> DataFrame:
-    flows, expected = stage(flows), "expected_accounts"
-    months = [flows.select("state", F.col("start").alias(expected)).dropna()]
-    for _ in range(months_ahead):
-        arriving = months[-1].join(flows, "state").groupBy(F.col("next_state").alias("state"))
-        months.append(stage(arriving.agg(F.sum(F.col(expected) * F.col("share")).alias(expected))))
-    return stack(
-        *(rows.select(F.lit(month).alias("months_ahead"), "*") for month, rows in enumerate(months))
+    loops = states.select("state", "state", (F.col("leaving") == 0).cast("double"))
+    # A row is either a cell of the matrix, with an origin, or a state's accounts in some month.
+    matrix = observed.union(loops).toDF("origin", "state", "weight")
+    start = states.select(F.lit(0).alias("month"), "state", F.col("start").alias("weight"))
+    chain, month = stage(stack(matrix, start)), F.col("month")
+    for doubling in range(months_ahead.bit_length()):
+        step = chain.where(month.isNull()).drop("month").toDF("state", "next_state", "share")
+        advanced = (
+            chain.join(step, "state")
+            .groupBy("origin", (month + 2**doubling).alias("month"), "next_state")
+            .agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))
+            .withColumnRenamed("next_state", "state")
+        )
+        chain = stage(stack(chain.where(month.isNotNull()), advanced))
+    return chain.where(month <= months_ahead).select(
+        month.alias("months_ahead"), "state", F.col("weight").alias("expected_accounts")
     )

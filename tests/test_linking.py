@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 
 from runrate.operators.linking import connected_components
+from runrate.plans.customers import linked_account_groups
+from tests.support import rows_of, subscription, write_tables
 
 
 def made_up_graph():
@@ -33,3 +35,11 @@ def test_components_match_a_plain_search(spark):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == components_by_search(edges)
     assert all(component in nodes for component, nodes in found.items())
+
+
+def test_a_long_chain_of_shared_users_is_one_customer(spark, tmp_path):
+    users = [(f"U{n}", f"A{n + step:04d}", None, None) for n in range(2000) for step in (0, 1)]
+    ends = [subscription(account, "2024-01-01") for account in ("A0000", "A2000")]
+    data_dir = write_tables(tmp_path, dim_user=users, subscriptions=ends)
+    groups = linked_account_groups(spark, data_dir)
+    assert rows_of(groups.drop("account_id")) == [("A0000", 2001, 200)] * 2001

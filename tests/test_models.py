@@ -6,13 +6,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runrate.models import churn, conversion, deals, forecast, projection, segments
+from runrate.models import churn, conversion, deals, forecast, segments
 from runrate.models.logistic import fit_probability
 from runrate.plans import REPORT_DATE, predictions
 from runrate.plans.shared_sql import BALANCES, SNAPSHOT
 from runrate.sources.inputs import Inputs
 from runrate.vocabulary import EVENT_NAMES
-from tests.support import assert_same_table, event, frame, rows_of, run_sql, subscription
+from tests.support import (
+    assert_same_table,
+    event,
+    frame,
+    rows_of,
+    run_sql,
+    subscription,
+    write_tables,
+)
 
 CUTOFF = predictions.BACKTEST_CUTOFF
 
@@ -181,17 +189,16 @@ def test_the_forecast_uses_nothing_from_after_the_cutoff(spark, sample_dir, samp
     assert_same_scores(back_then, today, "plan_id", "month_end_date", "forecast_mrr")
 
 
-@pytest.mark.parametrize("max_moves_in_one_row", [100, 0])
-def test_projection_gives_the_same_in_one_row_and_by_joins(spark, max_moves_in_one_row):
+def test_the_projection_halves_the_team_plan_in_each_of_24_months(spark, tmp_path):
     rows = [
         subscription("stays", "2025-08-01"),
         subscription("upgrades", "2025-08-01", "2025-09-10"),
         subscription("upgrades", "2025-09-10", plan="pro"),
         subscription("leaves", "2025-08-01", "2025-09-10", plan="usage"),
     ]
-    moves = projection.plan_moves(frame(spark, "subscriptions", rows), REPORT_DATE, months=12)
-    projected = rows_of(projection.project_states(moves, 2, max_moves_in_one_row))
-    months = [(1, 1, 1, 0), (1, 1.5, 0.5, 0), (1, 1.75, 0.25, 0)]
+    data_dir = write_tables(tmp_path, subscriptions=rows)
+    projected = rows_of(predictions.plan_mix_projection(spark, data_dir))
+    months = [(1, 2 - 0.5**month, 0.5**month, 0) for month in range(25)]
     assert projected == [
         (month, state, accounts)
         for month, counts in enumerate(months)
