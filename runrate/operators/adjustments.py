@@ -27,6 +27,11 @@ def is_applicable() -> Column:
     return F.col("change_type").isin("upsert", "delete")
 
 
+def winning(changes: DataFrame) -> DataFrame:
+    """Each subscription's newest applicable change, which makes all its others irrelevant."""
+    return _latest(changes.where(is_applicable()), change_id="change_id")
+
+
 def tracked(subscriptions: DataFrame) -> DataFrame:
     """Subscriptions as a tracked table to which no change has been applied."""
     return subscriptions.withColumns(
@@ -107,8 +112,8 @@ def _as_tracked(changes: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _latest(versions: DataFrame, *also_by: str) -> DataFrame:
+def _latest(versions: DataFrame, *also_by: str, change_id: str = "last_change_id") -> DataFrame:
     """Each subscription's newest version. Every task sends at most one per subscription."""
-    newest_first = (F.desc("recorded_at"), F.desc("last_change_id"))
+    newest_first = (F.desc("recorded_at"), F.desc(change_id))
     position = F.row_number().over(Window.partitionBy(*KEY, *also_by).orderBy(*newest_first))
     return versions.withColumn("position", position).where(F.col("position") == 1).drop("position")

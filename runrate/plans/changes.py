@@ -1,54 +1,74 @@
 """Recorded changes to subscriptions: merging them in, and seeing what they restate."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import midnight
+from runrate.functions.dates import date_of, midnight
 from runrate.operators import adjustments
 from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
 from runrate.sources.inputs import Inputs
-from runrate.sources.splits import DEFAULT_BUCKETS, Split
-from runrate.sources.warehouse import Warehouse
+from runrate.sources.splits import Split
+from runrate.sources.warehouse import Table, Warehouse
+
+COMPACT_AFTER_DAYS = 14
 
 
 class SubscriptionStore:
-    """Keeps ``tracked_subscriptions``, and in ``ignored_changes`` the changes of other types.
+    """Subscriptions that take changes at a cost in proportion to the changes.
 
-    Applying a batch again changes nothing, so a stopped job simply repeats its last batch.
+    A batch only appends its winning changes to ``pending_changes``, and those of other types to
+    ``ignored_changes``. Readers see the pending ones merged in. Once they cover
+    ``compact_after_days`` dates, they are folded into ``tracked_subscriptions``. Applying a batch
+    again changes nothing, so a stopped job simply repeats its last batch.
     """
 
-    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> None:
-        by_key = Split.by_hash(adjustments.KEY, buckets)
-        self._stored = warehouse.table("tracked_subscriptions", by_key)
-        self._ignored = warehouse.table("ignored_changes")
+    def __init__(self, warehouse: Warehouse, compact_after_days: int = COMPACT_AFTER_DAYS) -> None:
+        by_day = Split("recorded_date", date_of("recorded_at"))
+        self._stored = warehouse.table("tracked_subscriptions")
+        self._pending = warehouse.table("pending_changes", by_day)
+        self._ignored = warehouse.table("ignored_changes", by_day)
+        self._compact_after_days = compact_after_days
 
     def seed(self, subscriptions: DataFrame) -> None:
         """Store the subscriptions to start from, unless the store exists."""
         self._stored.create_if_absent(adjustments.tracked(subscriptions))
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge a batch of changes, rewriting only the buckets that hold their subscriptions."""
+        """Take a batch of changes in."""
+        others = changes.where(~adjustments.is_applicable()).distinct()
+        side_by_side(
+            changes.sparkSession,
+            partial(_append_unseen, self._pending, adjustments.winning(changes)),
+            partial(_append_unseen, self._ignored, others),
+        )
+        if len(self._pending.splits()) >= self._compact_after_days:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending changes in. After a stop midway they are merged again, to no effect."""
+        if self._pending.exists():
+            self._stored.replace(self._merged())
+            self._pending.replace(self._pending.read([]))
 
-        def merge() -> None:
-            buckets = self._stored.split.values_in(changes.where(adjustments.is_applicable()))
-            if buckets:
-                merged = adjustments.merged(self._stored.read(buckets), changes)
-                self._stored.replace_splits(merged, buckets, gather=True)
+    def subscriptions(self) -> DataFrame:
+        """The subscriptions as they stand, each with the ``last_change_id`` that shaped it."""
+        return adjustments.current(self._merged())
 
-        def set_aside() -> None:
-            ignored = changes.where(~adjustments.is_applicable()).distinct()
-            if self._ignored.exists():
-                ignored = ignored.join(self._ignored.read(), "change_id", "left_anti")
-            self._ignored.append(ignored)
+    def _merged(self) -> DataFrame:
+        if not self._pending.exists():
+            return self._stored.read()
+        return adjustments.merged(self._stored.read(), self._pending.read())
 
-        side_by_side(changes.sparkSession, merge, set_aside)
 
-    def subscriptions(self) -> DataFrame:
-        """The subscriptions as they stand, each with the ``last_change_id`` that shaped it."""
-        return adjustments.current(self._stored.read())
+def _append_unseen(table: Table, changes: DataFrame) -> None:
+    """A redelivered change has its original's date, so only the batch's own dates are read."""
+    if table.exists():
+        changes = changes.join(table.read(table.split.values_in(changes)), "change_id", "left_anti")
+    table.append(changes, gather=True)
 
 
 def subscriptions_upsert(
@@ -58,7 +78,7 @@ def subscriptions_upsert(
     output_dir: str | None = None,
     report_date: date = REPORT_DATE,
     weeks: int = 3,
-    buckets: int = DEFAULT_BUCKETS,
+    compact_after_days: int = COMPACT_AFTER_DAYS,
 ) -> DataFrame:
     """Merge the recorded changes into a stored copy of the subscriptions, a week at a time.
 
@@ -67,7 +87,7 @@ def subscriptions_upsert(
     """
     inputs = Inputs(spark, data_dir, verify=True)
     changes = inputs["subscription_changes"]
-    store = SubscriptionStore(Warehouse(spark, output_dir), buckets)
+    store = SubscriptionStore(Warehouse(spark, output_dir), compact_after_days)
     store.seed(inputs["subscriptions"])
     for week in range(1, weeks):
         next_week = midnight(F.lit(report_date + timedelta(weeks=week, days=1)))

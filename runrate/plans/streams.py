@@ -25,13 +25,13 @@ def stream_events_ingest(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    daily: bool = False,
+    monthly: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Validate, normalise and de-duplicate events into a table, and account for every row."""
     events = Inputs(spark, data_dir).stream("product_events", files_per_batch)
-    return EventIngest(Warehouse(spark, output_dir), daily=daily).run(events, every)
+    return EventIngest(Warehouse(spark, output_dir), monthly=monthly).run(events, every)
 
 
 def stream_usage_monthly(
@@ -52,13 +52,12 @@ def stream_activation_7d(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each account's seven-day activation flag current."""
     events = Inputs(spark, data_dir).stream("product_events", files_per_batch)
-    return LiveActivation(Warehouse(spark, output_dir), buckets).run(events, every)
+    return LiveActivation(Warehouse(spark, output_dir)).run(events, every)
 
 
 def stream_pql_alerts(
@@ -66,13 +65,12 @@ def stream_pql_alerts(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep a table for sales of when and why each account became a qualified lead."""
     events = Inputs(spark, data_dir).stream("product_events", files_per_batch)
-    return LeadAlerts(Warehouse(spark, output_dir), buckets).run(events, every)
+    return LeadAlerts(Warehouse(spark, output_dir)).run(events, every)
 
 
 def stream_live_mrr(

@@ -19,6 +19,11 @@ _UNLESS_SET = {
     # Small inputs still deserve all cores: their rows are often expanded into months or days.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
+    # The streams' row per account lies on disk rather than on the heap; a batch saves its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,7 +1,7 @@
 """Jobs that keep warehouse tables current as rows arrive.
 
-No row may be dropped for being late, so no watermark could ever clear a state store. What a job
-must remember it keeps in warehouse tables instead, split so that a batch reads only the part it
-touches. Every table records the last micro-batch applied to it, so a batch that is delivered again
-after a stop reaches each table exactly once.
+No row may be dropped for being late, so no watermark could ever clear a state store. The rows that
+a job must remember go to warehouse tables instead, split so that a batch reads only the part it
+touches; the state store holds at most one small row per account. Every table records the last
+micro-batch applied to it, so a batch that is delivered again after a stop reaches it exactly once.
 """

@@ -1,13 +1,11 @@
-"""What the streaming jobs share: resuming from a checkpoint, and updating a table key by key."""
+"""What the streaming jobs share: applying micro-batches and resuming from a checkpoint."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runrate.operators.frames import lookup
 from runrate.sources.folders import Folder
-from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
 
 
@@ -20,6 +18,10 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """What the micro-batches consist of. Aggregates made here keep their state between them."""
+        return rows
+
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Doing so again, wholly or after a failure, must be harmless."""
@@ -40,7 +42,9 @@ class StreamJob(ABC):
             raise RuntimeError(f"the checkpoint of {self.name} is gone; rebuild in a new warehouse")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(self.apply_batch)
+            self.prepare(rows)
+            .writeStream.foreachBatch(self.apply_batch)
+            .outputMode("update")
             .option("checkpointLocation", checkpoints.path(self.name))
             .trigger(**trigger)
             .start()
@@ -51,43 +55,6 @@ class StreamJob(ABC):
         self.start(rows, every).awaitTermination()
         if not self.warehouse.table(self.name).exists():
             # Nothing has arrived yet. An empty batch, numbered before the first, makes the tables.
-            self.apply_batch(rows.sparkSession.createDataFrame([], rows.schema), batch_id=-1)
+            nothing = rows.sparkSession.createDataFrame([], rows.schema)
+            self.apply_batch(self.prepare(nothing), batch_id=-1)
         return self.result()
-
-
-class KeyedJob(StreamJob):
-    """Keeps a table whose rows for a key follow from all that has been received for that key.
-
-    Each batch first appends what matters of it to the log table ``<name>_log``. The keys that
-    gained log rows are then derived anew and replace their old rows, so late rows can change or
-    withdraw an earlier result. Only the splits that hold those keys are read and rewritten.
-    """
-
-    def __init__(self, warehouse: Warehouse, key: list[str], split: Split) -> None:
-        super().__init__(warehouse)
-        self.key = key
-        self.split = split
-        self.log = warehouse.table(f"{self.name}_log", split)
-        self.table = warehouse.table(self.name, split)
-
-    @abstractmethod
-    def to_log(self, batch: DataFrame) -> DataFrame:
-        """The rows to remember of a batch, with the key columns."""
-
-    @abstractmethod
-    def derive(self, logged: DataFrame) -> DataFrame:
-        """The table's rows for some keys, from all their log rows."""
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.awaits(batch_id):
-            self.log.append(self.to_log(batch), batch_id)
-        if not self.table.exists():
-            self.table.replace(self.derive(self.log.read()), batch_id, gather=True)
-        elif self.table.awaits(batch_id):
-            self._upsert(self.log.read_last_write(), batch_id)
-
-    def _upsert(self, new_rows: DataFrame, batch_id: int) -> None:
-        splits, touched = self.split.values_in(new_rows), new_rows.select(*self.key).distinct()
-        fresh = self.derive(lookup(self.log.read(splits), touched, self.key, "left_semi"))
-        kept = self.table.read(splits).join(touched, self.key, "left_anti").select(*fresh.columns)
-        self.table.replace_splits(fresh.union(kept), splits, batch_id, gather=True)

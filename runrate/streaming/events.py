@@ -24,24 +24,24 @@ class EventIngest(StreamJob):
     ``rejected_events`` keeps the other rows as they came, with a ``reason``. ``event_arrivals``
     counts the rows read per date, so that every row can be accounted for.
 
-    A batch is checked for repeats against the splits it touches. These are months, or with
-    ``daily``, which suits a high volume, single days.
+    A batch is checked for repeats against the splits it touches. These are single days, or with
+    ``monthly``, which suits a low volume, months.
     """
 
     name = "accepted_events"
 
-    def __init__(self, warehouse: Warehouse, *, daily: bool = False) -> None:
+    def __init__(self, warehouse: Warehouse, *, monthly: bool = False) -> None:
         super().__init__(warehouse)
         by_day = Split("event_date", date_of("event_timestamp"))
         by_month = Split.by_month("event_month", "event_timestamp")
-        self._accepted = warehouse.table(self.name, by_day if daily else by_month)
+        self._accepted = warehouse.table(self.name, by_month if monthly else by_day)
         self._rejected = warehouse.table("rejected_events")
         self._arrivals = warehouse.table("event_arrivals")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         def extend(table: Table, rows_for: Callable[[DataFrame], DataFrame]) -> None:
             if table.awaits(batch_id):
-                table.append(rows_for(batch), batch_id)
+                table.append(rows_for(batch), batch_id, gather=True)
 
         side_by_side(
             batch.sparkSession,

@@ -5,59 +5,128 @@ may come to matter. But the window never moves forward. Events beyond its curren
 not logged, and an account whose first weeks are over causes no further work.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import or_else
-from runrate.functions.dates import date_of, midnight
+from runrate.functions.dates import date_of, days_later, first_of_month, midnight
 from runrate.operators import activation, leads
-from runrate.operators.frames import lookup
-from runrate.operators.signups import named_events, signup_windows
-from runrate.sources.splits import DEFAULT_BUCKETS, Split
+from runrate.operators.frames import lookup, stack
+from runrate.operators.signups import named_events
+from runrate.sources.scratch import stage
+from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.base import KeyedJob
+from runrate.streaming.base import StreamJob
 from runrate.vocabulary import ACCOUNT_ACTIONS, SIGNUP
 
+_EVENT = ["account_id", "event_timestamp", "event_name"]
 
-class _SignupWindowJob(KeyedJob):
-    """A table with at most one row per account, derived from the events in its signup window."""
 
-    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> None:
-        super().__init__(warehouse, ["account_id"], Split.by_hash(["account_id"], buckets))
+class _SignupWindowJob(StreamJob):
+    """A table with at most one row per account, derived from the events in its signup window.
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(self.split.name)
-
-    def up_to_window_end(self, events: DataFrame, days: int) -> DataFrame:
-        """The events that are not known to come more than ``days`` after their account's signup."""
-        known = events
-        if self.log.exists():
-            logged = self.log.read(self.split.values_in(events)).select(*events.columns)
-            accounts = events.select("account_id").distinct()
-            known = events.union(lookup(logged, accounts, self.key, "left_semi"))
-        return (
-            events.join(signup_windows(known, "account_id", days), "account_id", "left")
-            .where(or_else(F.col("event_timestamp") <= F.col("window_end"), True))
-            .select(*events.columns)
+    Spark's state store keeps each account's first signup, and hands a batch those of the accounts
+    it touches. The events that may matter are appended to ``<name>_log``, split by their month, and
+    the table is split by signup month. A batch thus reads only the months of the windows it adds
+    to and rewrites only the cohorts in which a row changes, however long the history is.
+    """
+
+    #: The days from the start of the window to its end, and the table's column with that start.
+    window_days: int
+    signup_column: str
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        by_event = Split.by_month("event_month", "event_timestamp")
+        self._log = warehouse.table(f"{self.name}_log", by_event)
+        self._table = warehouse.table(self.name, Split.by_month("signup_month", self.signup_column))
+
+    @abstractmethod
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """The signups and the events that count, each with an account."""
+
+    def condensed(self, events: DataFrame) -> DataFrame:
+        """As few of a batch's relevant events as give the same result."""
+        return events
+
+    @abstractmethod
+    def derive(self, logged: DataFrame) -> DataFrame:
+        """The table's rows for some accounts, from their first signups and the events after."""
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The relevant events, and one row of state for each account that has any."""
+        events = self.relevant(rows)
+        signup = F.when(F.lower("event_name") == SIGNUP, F.col("event_timestamp"))
+        accounts = events.groupBy("account_id").agg(
+            F.min(signup).alias("window_start"),
+            F.collect_set(first_of_month(signup)).alias("signup_months"),
+        )
+        return stack(events, accounts)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Staging runs the stateful part exactly once, and the rest with adaptive execution.
+        arrived, instant = stage(batch, self.warehouse.spark), F.col("event_timestamp")
+        window_end = days_later("window_start", self.window_days).alias("window_end")
+        accounts = arrived.where(instant.isNull()).select(
+            "account_id", "signup_months", "window_start", window_end
         )
+        if self._log.awaits(batch_id):
+            events = self.condensed(arrived.where(instant.isNotNull()).select(*_EVENT))
+            may_matter = or_else(instant <= F.col("window_end"), True)
+            kept = events.join(accounts, "account_id").where(may_matter)
+            self._log.append(kept.select(*_EVENT), batch_id, gather=True)
+        if self._table.awaits(batch_id):
+            added = self._log.read_last_write().groupBy("account_id")
+            touched = accounts.join(added.agg(F.max(instant).alias("latest")), "account_id")
+            self._refresh(stage(touched.where(F.col("latest") >= F.col("window_start"))), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._table.read().drop(self._table.split.name)
+
+    def _refresh(self, touched: DataFrame, batch_id: int) -> None:
+        """Derive the rows of the accounts whose windows have moved or gained events."""
+        # No window is long enough to hold a whole month between those of its ends.
+        ends = F.explode(F.array("window_start", "window_end")).alias("event_timestamp")
+        logged = self._log.read(self._log.split.values_in(touched.select(ends)))
+        accounts = touched.select("account_id")
+        fresh = self.derive(lookup(logged, accounts, ["account_id"], "left_semi"))
+        if not self._table.exists():
+            self._table.replace(fresh, batch_id, gather=True)
+            return
+        # An account's old row lies in the month of one of its signups.
+        split, fresh = self._table.split, stage(fresh)
+        months = touched.select(F.explode("signup_months").alias(self.signup_column))
+        stored = self._table.read(split.values_in(months)).select(*fresh.columns)
+        old = stored.join(accounts, "account_id", "left_semi")
+        changed = split.values_in(fresh.subtract(old).union(old.subtract(fresh)))
+        rows = stored.join(accounts, "account_id", "left_anti").unionByName(fresh)
+        in_changed = split.value.cast("string").isin(changed)
+        self._table.replace_splits(rows.where(in_changed), changed, batch_id, gather=True)
 
 
 class LiveActivation(_SignupWindowJob):
     """Each signed-up account's first core action within seven dates of signup, and its flag."""
 
     name = "account_activation"
+    window_days = activation.WINDOW_DAYS - 1
+    signup_column = "signup_date"
 
-    def to_log(self, batch: DataFrame) -> DataFrame:
-        """One event per account, date and name, as only dates matter. Names must match exactly."""
-        relevant = batch.where(F.col("event_name").isin(SIGNUP, *ACCOUNT_ACTIONS))
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """Only dates matter, so events move to midnight. Names must match exactly."""
+        named = rows.where(F.col("event_name").isin(SIGNUP, *ACCOUNT_ACTIONS))
         day = midnight(date_of("event_timestamp")).alias("event_timestamp")
-        events = relevant.select("account_id", day, "event_name").dropna()
-        return self.up_to_window_end(events, activation.WINDOW_DAYS - 1).distinct()
+        return named.select("account_id", day, "event_name").dropna()
+
+    def condensed(self, events: DataFrame) -> DataFrame:
+        """One event per account, date and name, which leaves even the busiest account few."""
+        return events.distinct()
 
     def derive(self, logged: DataFrame) -> DataFrame:
         day, is_signup = date_of("event_timestamp"), F.col("event_name") == SIGNUP
         signup_date = F.min(F.when(is_signup, day)).over(Window.partitionBy("account_id"))
-        in_time = F.datediff(day, "signup_date").between(0, activation.WINDOW_DAYS - 1)
+        in_time = F.datediff(day, "signup_date").between(0, self.window_days)
         return (
             logged.distinct()
             .withColumn("signup_date", signup_date)
@@ -72,10 +141,11 @@ class LeadAlerts(_SignupWindowJob):
     """When and why each account became a product-qualified lead; withdrawn alerts are removed."""
 
     name = "lead_alerts"
+    window_days = leads.WINDOW_DAYS
+    signup_column = "first_signup_ts"
 
-    def to_log(self, batch: DataFrame) -> DataFrame:
-        events = named_events(batch, "account_id", (SIGNUP, *leads.SIGNALS)).drop("name")
-        return self.up_to_window_end(events, leads.WINDOW_DAYS)
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return named_events(rows, "account_id", (SIGNUP, *leads.SIGNALS)).drop("name").dropna()
 
     def derive(self, logged: DataFrame) -> DataFrame:
         return leads.qualifications(logged)

@@ -18,9 +18,10 @@ from runrate.streaming.base import StreamJob
 class LiveMrr(StreamJob):
     """Maintains ``live_mrr``: active rows, accounts and MRR per plan on ``as_of_date``.
 
-    The starting subscriptions are stored once in ``live_mrr_base`` and the changes are appended
-    to ``live_mrr_log``, so neither is ever rewritten. A batch corrects the totals by what the
-    accounts it touches contribute after it, less what they contributed before it.
+    ``live_mrr_base`` holds only the starting rows that are active on that day, so ended terms cost
+    nothing. Each batch's winning changes are appended to ``live_mrr_log``, and no batch rewrites
+    either table. It corrects the totals by what the accounts it touches contribute after it, less
+    what they contributed before it.
     """
 
     name = "live_mrr"
@@ -34,30 +35,38 @@ class LiveMrr(StreamJob):
         self._totals = warehouse.table(self.name)
 
     def seed(self, subscriptions: DataFrame) -> None:
-        """Call before each start. Stores the subscriptions, unless an earlier run has done so.
+        """Call before each start. Does nothing if an earlier run has begun this day's totals.
 
-        The totals are computed in full if there are none yet for this day, as in a new month.
+        For a new day, as in a new month, the base and the totals are computed in full and the log
+        shrinks to one change per subscription.
         """
-        known = self._base.create_if_absent(subscriptions)
-        if self._totals.exists() and not self.result().isEmpty():
+        day_number = self._day.toordinal()
+        begun = self._base.progress() == day_number and self._totals.exists()
+        if begun and not self.result().isEmpty():
             return
+        known = self._base.replace(subscriptions.where(is_active(self._day)), day_number)
+        last_batch = self._log.progress()
         if self._log.exists():
             known = adjustments.adjusted(known, self._log.read())
-        self._publish(self._contributions(known.withColumn("sign", F.lit(1))), self._log.progress())
+        self._publish(self._contributions(known.withColumn("sign", F.lit(1))), last_batch)
+        if self._log.exists():
+            self._log.replace(adjustments.winning(self._log.read()), last_batch, gather=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._log.awaits(batch_id):
-            self._log.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            self._log.append(adjustments.winning(numbered), batch_id, gather=True)
         if self._totals.awaits(batch_id):
-            corrections = self._contributions(self._after_and_before(batch, batch_id))
+            corrections = self._contributions(self._after_and_before(batch_id))
             self._publish(stack(self._totals.read(), corrections), batch_id)
 
     def result(self) -> DataFrame:
         return self._totals.read().where(F.col("as_of_date") == self._day).drop("as_of_date")
 
-    def _after_and_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _after_and_before(self, batch_id: int) -> DataFrame:
         """The touched accounts' subscriptions after the batch (``sign`` 1) and before it (-1)."""
-        buckets, touched = self._split.values_in(batch), batch.select("account_id").distinct()
+        touched = self._log.read_last_write().select("account_id").distinct()
+        buckets = self._split.values_in(touched)
         base, changes = (
             lookup(table.read(buckets), touched, ["account_id"], "left_semi")
             for table in (self._base, self._log)

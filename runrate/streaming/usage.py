@@ -2,27 +2,41 @@
 
 from pyspark.sql import DataFrame
 
-from runrate.functions.dates import first_of_month
+from runrate.operators.frames import lookup
 from runrate.operators.usage import monthly_rollup
 from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.base import KeyedJob
+from runrate.streaming.base import StreamJob
 
+_KEY = ["account_id", "usage_month"]
 
-class MonthlyUsage(KeyedJob):
-    """One row per account and month. A late row counts, and a redelivered one counts once."""
 
-    name = "usage_monthly"
+class MonthlyUsage(StreamJob):
+    """One row per account and month. A late row counts, and a redelivered one counts once.
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        by_month = Split.by_month("usage_month", "usage_month")
-        super().__init__(warehouse, ["account_id", "usage_month"], by_month)
+    Each batch is appended to ``usage_monthly_log``, and the account-months that gained rows are
+    rolled up anew. Only the months that a batch touches are read and rewritten.
+    """
 
-    def to_log(self, batch: DataFrame) -> DataFrame:
-        return batch.withColumn("usage_month", first_of_month("usage_date"))
+    name = "usage_monthly"
 
-    def derive(self, logged: DataFrame) -> DataFrame:
-        return monthly_rollup(logged.drop("usage_month"))
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self._log = warehouse.table(f"{self.name}_log", Split.by_month("usage_month", "usage_date"))
+        self._table = warehouse.table(self.name, Split.by_column("usage_month"))
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self._log.awaits(batch_id):
+            self._log.append(batch, batch_id)
+        if not self._table.awaits(batch_id):
+            return
+        touched = self._log.read_last_write().select(*_KEY).distinct()
+        months = self._table.split.values_in(touched)
+        logged = lookup(self._log.read(months), touched, _KEY, "left_semi")
+        rows = monthly_rollup(logged.drop("usage_month"))
+        if self._table.exists():
+            rows = rows.unionByName(self._table.read(months).join(touched, _KEY, "left_anti"))
+        self._table.replace_splits(rows, months, batch_id, gather=True)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self._table.read()

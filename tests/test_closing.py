@@ -9,7 +9,14 @@ from runrate.plans.changes import SubscriptionStore
 from runrate.plans.closing import GapError, MonthClose
 from runrate.sources.inputs import Inputs
 from runrate.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, frame, rows_of, stopped_at, subscription
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    recorded_writes,
+    rows_of,
+    stopped_at,
+    subscription,
+)
 
 
 @pytest.fixture
@@ -65,13 +72,34 @@ def test_batches_may_come_reversed_repeated_and_after_a_stop(spark, warehouse, a
     late, early = (changes.where(f"recorded_at {side} '2025-10-10'") for side in (">=", "<"))
     store.seed(inputs["subscriptions"])
     store.apply(late)
-    with stopped_at("tracked_subscriptions"):
+    for table in ("tracked_subscriptions", "pending_changes"):
+        with stopped_at(table):
+            store.compact()
+    with stopped_at("pending_changes"):
         store.apply(early)
     store.seed(inputs["subscriptions"])
     store.apply(early)
     assert_matches_sql(store.subscriptions(), awkward_dir, "subscriptions_upsert")
+    store.compact()
     store.apply(changes)
     assert_matches_sql(store.subscriptions(), awkward_dir, "subscriptions_upsert")
 
     others = changes.where("change_type NOT IN ('upsert', 'delete')").distinct()
     assert rows_of(warehouse.read("ignored_changes")) == rows_of(others) != []
+
+
+def test_a_batch_of_changes_touches_no_stored_subscription_until_compaction(spark, warehouse):
+    def apply(day):
+        change = (day, f"2025-10-0{day}", "delete", *subscription(f"A{day}", "2024-01-01"))
+        with recorded_writes() as written:
+            store.apply(frame(spark, "subscription_changes", [change]))
+        return [name for rows in written for name in rows.inputFiles()]
+
+    store = SubscriptionStore(warehouse, compact_after_days=3)
+    stored = [subscription(f"A{number}", "2024-01-01") for number in range(9)]
+    store.seed(frame(spark, "subscriptions", stored))
+    assert apply(1) == apply(2) == []
+    assert store.subscriptions().count() == 7
+    assert apply(3) != []
+    assert warehouse.read("pending_changes").isEmpty()
+    assert store.subscriptions().count() == 6

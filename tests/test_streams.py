@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from runrate.catalog import JOBS
 from runrate.plans import streams
 from runrate.sources.inputs import Inputs
 from runrate.sources.warehouse import Warehouse
@@ -18,6 +19,7 @@ from tests.support import (
     assert_matches_sql,
     event,
     frame,
+    recorded_writes,
     rows_of,
     stopped_at,
     subscription,
@@ -118,10 +120,10 @@ def test_a_file_with_an_old_modification_time_is_still_read(feed):
 
 def test_ingest_stores_an_event_once_and_keeps_rejects_with_their_reason(feed):
     feed.deliver("product_events", [event("2024-01-01", " SignUp "), event("2024-01-01", "hello")])
-    feed.run(streams.stream_events_ingest, daily=True)
+    feed.run(streams.stream_events_ingest)
     late = [event("2024-01-01", "signup"), event("2024-01-01", "signup", account=None, user=None)]
     feed.deliver("product_events", late)
-    counts = feed.run(streams.stream_events_ingest, daily=True)
+    counts = feed.run(streams.stream_events_ingest)
 
     assert rows_of(counts) == [("2024-01-01", 4, 2, 1, 1)]
     stored = feed.warehouse.table("accepted_events").read(["2024-01-01"])
@@ -170,3 +172,52 @@ def test_live_totals_follow_changes_and_a_new_day(feed):
     assert after((2, "2025-10-06", "upsert", *pro)) == [("team", 2, 1, 200)]
     november = date(2025, 11, 30)
     assert after((4, "2025-11-01", "upsert", *pro), as_of=november) == [("pro", 1, 1, 250)]
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_stream_fails_without_its_source(feed, name):
+    feed.deliver("subscriptions", [subscription("A", "2024-01-01")])
+    with pytest.raises(FileNotFoundError, match="to stream"):
+        feed.run(JOBS[name])
+
+
+def files_read(written, table):
+    return {name for rows in written for name in rows.inputFiles() if f"/{table}" in name}
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streams.stream_activation_7d, "account_activation"),
+        (streams.stream_pql_alerts, "lead_alerts"),
+    ],
+)
+def test_after_a_long_history_a_batch_reads_and_writes_only_its_cohort(feed, job, table):
+    days = [f"{year}-{month:02d}-01" for year in (2023, 2024) for month in range(1, 13)]
+    names = ("signup", "job_run", "subscribe_click")
+    feed.deliver("product_events", [event(day, name, day) for day in days for name in names])
+    before = set(feed.run(job).inputFiles())
+
+    still_active = [event("2024-12-02", "job_run", account) for account in days]
+    feed.deliver("product_events", [event("2024-12-02", name) for name in names] + still_active)
+    with recorded_writes() as written:
+        result = feed.run(job)
+    assert result.count() == 25
+    touched = files_read(written, table) | (before ^ set(result.inputFiles()))
+    assert touched and all("_month=2024-12-01" in name for name in touched)
+
+
+def test_live_totals_neither_keep_nor_read_the_ended_terms(feed):
+    ended = [subscription(f"A{n % 100}", "2023-01-01", "2024-01-01") for n in range(2000)]
+    feed.deliver("subscriptions", ended + [subscription(f"A{n}", "2024-01-01") for n in range(100)])
+    feed.deliver("subscription_changes", [])
+    feed.run(streams.stream_live_mrr)
+    base = feed.warehouse.read("live_mrr_base")
+
+    reopened = (1, "2025-10-05", "upsert", *subscription("A1", "2023-01-01"))
+    feed.deliver("subscription_changes", [reopened])
+    with recorded_writes() as written:
+        assert rows_of(feed.run(streams.stream_live_mrr)) == [("team", 101, 100, 10_100)]
+    assert base.count() == 100
+    assert len(files_read(written, "live_mrr_base")) == 1
+    assert set(feed.warehouse.read("live_mrr_base").inputFiles()) == set(base.inputFiles())
