@@ -1,7 +1,5 @@
 """Customer acquisition cost (CAC), and how long a cohort takes to earn it back."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -10,68 +8,66 @@ from pyspark.sql import functions as F
 from runrate.functions.columns import or_else, sums
 from runrate.functions.dates import each_between, last_ended_month, month_number, month_start
 from runrate.functions.money import cents_or_zero, dollars
+from runrate.functions.revenue import MRR
 from runrate.operators.frames import stack
-from runrate.operators.ledger import paying_spells
-from runrate.operators.sales import one_row_per_deal
-from runrate.vocabulary import WON
+from runrate.operators.intervals import overlay
+from runrate.operators.terms import day_terms, month_terms
 
 
-@dataclass(frozen=True)
-class SellingCosts:
-    """What selling is assumed to cost, for a business that does not track spend per account.
+def postings(spend: DataFrame, through: date) -> DataFrame:
+    """Each posting of sales and marketing spend up to a date, once, with its ``cents``."""
+    posted = spend.where(F.col("spend_date") <= through).distinct()
+    return posted.withColumn("cents", cents_or_zero("amount_usd"))
 
-    Every deal that is worked costs a flat amount by its source, whatever its outcome, and a won
-    deal also costs commission on its value. The defaults are placeholders for a finance team's
-    own figures.
-    """
 
-    per_deal_usd: Mapping[str, float] = field(
-        default_factory=lambda: {"inbound": 300.0, "outbound": 900.0, "partner": 500.0}
+def first_payments(subscriptions: DataFrame, through: date) -> DataFrame:
+    """The ``paid_date`` on which an account's first priced terms began, and their ``cents``."""
+    priced = subscriptions.where((F.col(MRR) > 0) & (F.col("start_date") <= through))
+    return (
+        day_terms(priced)
+        .groupBy("account_id", "start_date")
+        .agg(*sums("cents"))
+        .groupBy("account_id")
+        .agg(F.min("start_date").alias("paid_date"), F.min_by("cents", "start_date").alias("cents"))
     )
-    other_deal_usd: float = 500.0
-    commission_rate: float = 0.10
-
-    def spend(self, opportunities: DataFrame) -> DataFrame:
-        """``account_id`` and estimated ``cost_usd`` of each deal."""
-        effort = F.lit(self.other_deal_usd)
-        for source, cost in self.per_deal_usd.items():
-            effort = F.when(F.col("source") == source, cost).otherwise(effort)
-        won_value = F.when(F.col("stage") == WON, F.col("amount_usd"))
-        cost = effort + or_else(won_value, 0) * self.commission_rate
-        return one_row_per_deal(opportunities).select("account_id", cost.alias("cost_usd"))
 
 
 def acquisition_payback(
     subscriptions: DataFrame,
     accounts: DataFrame,
     spend: DataFrame,
+    margins: DataFrame,
     through: date,
-    gross_margin: float,
 ) -> DataFrame:
-    """How long each monthly cohort takes to earn back the ``cost_usd`` that ``spend`` puts on it.
+    """How long each monthly cohort takes to earn back what it cost to acquire.
+
+    A cohort is the accounts first seen in a month that has ended, also those that never paid. Its
+    ``direct_cost_usd`` was spent on them up to the day they first paid. Its ``shared_cost_usd`` was
+    spent in its month on campaigns, or on prospects that have no first-seen date. Spend on accounts
+    that were already paying is no cost of acquiring them and shows as ``later_spend_usd``.
 
-    A cohort is the accounts first seen in a month that has ended, and it bears the cost of those
-    that never paid. ``payback_months`` is the usual estimate: cost over the margin on ``new_mrr``,
-    the MRR with which its customers started. ``months_to_recover`` is what happened: the months
-    after the cohort's own until its cumulative margin covered the cost, null while it has not.
+    ``payback_months`` is the usual estimate: the cost over the margin on ``new_mrr``, the MRR at
+    each customer's first paying month end. ``months_to_recover`` is what happened: the months after
+    the cohort's own until its margin had covered the cost, null while it has not. A plan without a
+    listed margin earns none.
     """
-    members = (
-        accounts.groupBy("account_id")
-        .agg(month_number(F.min("first_seen_date")).alias("cohort"))
-        .where(F.col("cohort") <= last_ended_month(through))
+    last_month = last_ended_month(through)
+    members = accounts.groupBy("account_id").agg(
+        month_number(F.min("first_seen_date")).alias("cohort")
     )
-    costs = spend.groupBy("account_id").agg(F.sum(cents_or_zero("cost_usd")).alias("cost"))
-    outlay = members.join(costs, "account_id", "left").withColumn("accounts", F.lit(1))
-    earnings = _monthly_earnings(subscriptions, members, through)
-
-    cohort = Window.partitionBy("cohort")
-    margin_so_far = F.sum("cents").over(cohort.orderBy("age")) * gross_margin
-    measures = sums("accounts", "customers", "cost", "new", "cents")
+    facts = stack(
+        members.withColumn("accounts", F.lit(1)),
+        _outlay(postings(spend, through), members, first_payments(subscriptions, through)),
+        _earnings(subscriptions, margins, members, last_month),
+    )
+    cohort, cost = Window.partitionBy("cohort"), F.col("direct") + F.col("shared")
+    margin_so_far = F.sum("margin").over(cohort.orderBy("age"))
+    measures = sums("accounts", "customers", "direct", "shared", "later", "new", "gain", "margin")
     totals = (
-        stack(outlay, earnings)
+        facts.where(F.col("cohort") <= last_month)
         .groupBy("cohort", F.greatest(F.col("month") - F.col("cohort"), F.lit(0)).alias("age"))
         .agg(*measures)
-        .withColumn("covered", margin_so_far >= F.sum("cost").over(cohort))
+        .withColumn("covered", margin_so_far >= F.sum(cost).over(cohort))
         .groupBy("cohort")
         .agg(*measures, F.min(F.when(F.col("covered"), F.col("age"))).alias("months_to_recover"))
     )
@@ -79,21 +75,58 @@ def acquisition_payback(
         month_start("cohort").alias("cohort_month"),
         "accounts",
         "customers",
-        dollars("cost").alias("acquisition_cost_usd"),
-        F.try_divide(dollars("cost"), "customers").alias("cac_usd"),
+        dollars("direct").alias("direct_cost_usd"),
+        dollars("shared").alias("shared_cost_usd"),
+        dollars(cost).alias("acquisition_cost_usd"),
+        F.try_divide(dollars(cost), "customers").alias("cac_usd"),
         dollars("new").alias("new_mrr"),
-        F.try_divide("cost", F.col("new") * gross_margin).alias("payback_months"),
-        F.try_divide(F.col("cents") * gross_margin, "cost").alias("recovered_share"),
+        F.try_divide(cost, "gain").alias("payback_months"),
+        F.try_divide("margin", cost).alias("recovered_share"),
         "months_to_recover",
+        dollars("later").alias("later_spend_usd"),
+    )
+
+
+def _outlay(posted: DataFrame, members: DataFrame, payments: DataFrame) -> DataFrame:
+    """Spend per account and day, as ``direct``, ``shared`` or ``later``, with its ``cohort``."""
+    later = or_else(F.col("spend_date") > F.col("paid_date"), False)
+    kinds = {
+        "direct": ~later & F.col("cohort").isNotNull(),
+        "shared": ~later & F.col("cohort").isNull(),
+        "later": later,
+    }
+    return (
+        posted.groupBy("account_id", "spend_date")
+        .agg(*sums("cents"))
+        .join(members, "account_id", "left")
+        .join(payments.drop("cents"), "account_id", "left")
+        .select(
+            F.coalesce("cohort", F.when(~later, month_number("spend_date"))).alias("cohort"),
+            *(F.when(applies, F.col("cents")).alias(kind) for kind, applies in kinds.items()),
+        )
     )
 
 
-def _monthly_earnings(subscriptions: DataFrame, members: DataFrame, through: date) -> DataFrame:
-    """Each member's paying months. The first also counts it as a customer, with its ``new`` MRR."""
+def _earnings(
+    subscriptions: DataFrame, margins: DataFrame, members: DataFrame, last_month: int
+) -> DataFrame:
+    """Each member's paying months with their ``margin``, in whole cents per subscription.
+
+    The first also counts it as a customer, with its ``new`` MRR and the ``gain`` in margin.
+    """
+    rate = or_else("gross_margin", 0).cast("decimal(7,6)")
+    terms = (
+        month_terms(subscriptions, last_month)
+        .join(F.broadcast(margins), "plan_id", "left")  # One row per plan of the price list.
+        .withColumn("margin", F.round(F.col("cents") * rate).cast("bigint"))
+    )
     entering = F.col("month") == F.col("entry")
+    on_entry = {"customers": F.lit(1), "new": F.col("cents"), "gain": F.col("margin")}
     return (
-        paying_spells(subscriptions, through)
+        overlay(terms, ["account_id"], ["cents", "margin"], last_month)
+        .where(F.col("cents") > 0)
+        .withColumn("entry", F.min("first").over(Window.partitionBy("account_id")))
         .join(members, "account_id")
         .withColumn("month", each_between())
-        .withColumns({"customers": F.when(entering, 1), "new": F.when(entering, F.col("cents"))})
+        .withColumns({name: F.when(entering, value) for name, value in on_entry.items()})
     )

@@ -1,16 +1,22 @@
-"""Support tickets: keys, time to resolve and satisfaction."""
+"""Support tickets: keys, time to resolve, satisfaction, and what follows for retention."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import listed_or, total
-from runrate.functions.dates import first_of_month
+from runrate.functions.dates import each_between, first_of_month, month_end, month_number
+from runrate.functions.money import dollars
 from runrate.operators.keys import with_sequence_key
+from runrate.operators.ledger import lagged_spells
 from runrate.vocabulary import OTHER, TICKET_CATEGORIES
 
 SCORE = "csat_score_1_5"
 RESOLUTION_TARGET_DAYS = 14
 
+_QUARTER = 3
+
 
 def score_in_range() -> Column:
     """Whether a ticket's satisfaction score is 1 through 5; null without a score."""
@@ -53,3 +59,62 @@ def resolution_report(tickets: DataFrame) -> DataFrame:
         F.percentile(days, 0.5, count).alias("median_days"),
         F.try_divide(F.sum("points"), F.sum("scored")).alias("avg_csat"),
     )
+
+
+def retention_by_experience(
+    subscriptions: DataFrame, tickets: DataFrame, through: date
+) -> DataFrame:
+    """How the accounts paying at a quarter end stood a quarter later, by that quarter's support.
+
+    The ``experience`` is the first that applies: no tickets, unhappy with a resolved one, slow on
+    one beyond the target, or fine. It rests only on what was known at the quarter end.
+    """
+    then, now, month = F.col("then"), F.col("now"), F.col("month")
+    followed = (
+        lagged_spells(subscriptions, through, _QUARTER)
+        .withColumn("month", each_between(F.col("first") - _QUARTER, F.col("last") - _QUARTER))
+        .where(month == _quarter_end(month))
+    )
+    experience = (
+        F.when(F.col("tickets").isNull(), "no_tickets")
+        .when(F.col("unhappy"), "unhappy")
+        .when(F.col("slow"), "slow")
+        .otherwise("fine")
+    )
+    accounts, churned, expanded = F.count("*"), F.count_if(now == 0), F.count_if(now > then)
+    return (
+        followed.join(_quarterly_support(tickets), ["account_id", "month"], "left")
+        .groupBy(month_end().alias("quarter_end_date"), experience.alias("experience"))
+        .agg(
+            accounts.alias("accounts"),
+            total("tickets").alias("ticket_count"),
+            churned.alias("churned_accounts"),
+            expanded.alias("expanded_accounts"),
+            dollars(F.sum(then)).alias("starting_mrr"),
+            dollars(F.sum(now)).alias("ending_mrr"),
+            (churned / accounts).alias("churn_rate"),
+            (expanded / accounts).alias("expansion_rate"),
+            (F.sum(now) / F.sum(then)).alias("nrr"),
+        )
+    )
+
+
+def _quarterly_support(tickets: DataFrame) -> DataFrame:
+    """Each account's tickets per quarter, named by its last ``month``. Each counts once."""
+    resolved = F.col("resolved_date")
+    waited = F.datediff(F.least(resolved, month_end()), "opened_date")
+    return (
+        tickets.groupBy("account_id", "ticket_id")
+        .agg(*(F.min(name).alias(name) for name in ("opened_date", "resolved_date", SCORE)))
+        .withColumn("month", _quarter_end(month_number("opened_date")))
+        .groupBy("account_id", "month")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.bool_or((resolved <= month_end()) & F.col(SCORE).isin(1, 2)).alias("unhappy"),
+            F.bool_or(waited > RESOLUTION_TARGET_DAYS).alias("slow"),
+        )
+    )
+
+
+def _quarter_end(month: Column) -> Column:
+    return month - F.pmod(month, F.lit(_QUARTER)) + _QUARTER - 1

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.operators import billing
+from runrate.operators import billing, recognition
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
 from runrate.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def billing_schedule(
     """Publish the months in which each subscription is due to be billed, its last one included."""
     subscriptions = Inputs(spark, data_dir, verify=True)["subscriptions"]
     due = billing.schedule(subscriptions, report_date, lookback_months)
-    return Warehouse(spark, output_dir).publish("billing_schedule", due)
+    return Warehouse(spark, output_dir).publish("billing_schedule", due, split_by="invoice_month")
 
 
 def billing_exceptions(
@@ -55,11 +55,17 @@ def credit_policy_effects(
 
 
 def gaap_tie_out(
-    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    max_service_days: int = 1_100,
 ) -> DataFrame:
-    """The monthly walk from ending ARR to recognised revenue.
+    """The monthly walk from ending ARR to the revenue recognised from the billing ledger.
 
-    See :func:`runrate.operators.billing.revenue_tie_out` for the recognition rule and the steps.
+    A service period longer than ``max_service_days`` is taken for an error, like a missing or
+    reversed one. See :mod:`runrate.operators.recognition` for the rule and the steps.
     """
     inputs = Inputs(spark, data_dir)
-    return billing.revenue_tie_out(inputs["subscriptions"], inputs["invoices"], report_date)
+    subscriptions, lines = inputs["subscriptions"], inputs["invoice_lines"]
+    return recognition.revenue_tie_out(subscriptions, lines, report_date, max_service_days)

@@ -1,6 +1,16 @@
 """The results of :mod:`runrate.plans.billing`, stated in SQL."""
 
-from runrate.plans.shared_sql import BALANCES, TERMS, TODAY, active, cents, month_start, usd
+from runrate.plans.shared_sql import (
+    BALANCES,
+    TERMS,
+    TODAY,
+    active,
+    cents,
+    month_ends,
+    month_start,
+    usd,
+)
+from runrate.vocabulary import CHARGE_TYPES
 
 _LOOKBACK = f"""
 lookback AS (SELECT {month_start(f"{TODAY} - to_months(n)")} AS m FROM generate_series(0, 18) t(n))
@@ -67,31 +77,68 @@ SELECT m AS month_end_date, granted > 0 AS credited, count(*) AS accounts,
 FROM followed GROUP BY 1, 2
 """
 
+_FIRST_DAY = """least((SELECT min(start_date) FROM subscriptions),
+                      (SELECT min(invoice_date) FROM invoice_lines))"""
+
+
+def _total(*items: str) -> str:
+    return f"coalesce(sum(amount) FILTER (item IN {list(items)}), 0)"
+
+
+_CONTRACTED = f"({_total('run_rate')} - {_total('late_starts')} + {_total('ended_terms')})"
+_DEFERRED = f"({_total('billed')} - {_total(*CHARGE_TYPES)})"
+
 GAAP_TIE_OUT = f"""
-WITH {TERMS}, {_BILLS},
-dates AS (
-    SELECT m, unnest(generate_series(m, last_day(m), INTERVAL 1 DAY))::DATE AS d
-    FROM (SELECT DISTINCT m FROM bills WHERE last_day(m) <= {TODAY})),
+WITH {TERMS},
+months AS ({month_ends(_FIRST_DAY)}),
+dates AS (SELECT m, m - unnest(range(day(m)))::INT AS d FROM months),
 served AS (
-    SELECT m, account_id, plan_id, amount, max(d) = last_day(m) AS at_end,
-           amount * count(*) // day(last_day(m)) AS earned
+    SELECT m, amount, max(d) = m AS at_end, amount * count(*) // day(m) AS earned
     FROM (SELECT *, row_number() OVER () AS term FROM terms) JOIN dates ON {active("d")}
-    GROUP BY m, term, account_id, plan_id, amount),
-service AS (
-    SELECT m, account_id, plan_id, sum(amount) FILTER (at_end) AS run_rate,
-           sum(amount - earned) FILTER (at_end) AS unearned,
-           sum(earned) FILTER (NOT at_end) AS ended, sum(earned) AS due
-    FROM served GROUP BY ALL),
-invoiced AS (
-    SELECT m, account_id, plan_id, sum(billed) AS billed, sum(credited) AS credited
-    FROM bills WHERE last_day(m) <= {TODAY} GROUP BY ALL)
-SELECT last_day(m) AS month_end_date, {usd("12 * sum(run_rate)")} AS ending_arr,
-       {usd("sum(run_rate)")} AS run_rate_usd, {usd("sum(unearned)")} AS deferred_usd,
-       {usd("sum(ended)")} AS ended_terms_usd, {usd("sum(billed - due)")} AS billing_variance_usd,
-       {usd("sum(billed) FILTER (due IS NULL)")} AS one_time_usd,
-       {usd("sum(credited)")} AS credits_usd,
-       {usd("sum(coalesce(billed - credited, due))")} AS recognised_usd,
-       {usd("sum(billed)")} AS invoiced_usd,
-       {usd("sum(due) FILTER (billed IS NULL)")} AS accrued_usd, 0::DOUBLE AS unexplained_usd
-FROM service FULL JOIN invoiced USING (m, account_id, plan_id) GROUP BY m
+    GROUP BY m, term, amount),
+lines AS (
+    SELECT line_id, account_id, plan_id, m AS billed_in, lower(trim(charge_type)) AS charge,
+           coalesce({cents("amount_usd")}, 0) AS charged,
+           coalesce({cents("credit_amount_usd")}, 0) AS credited,
+           if(service_end_date - service_start_date BETWEEN 0 AND 1099,
+              [service_start_date, service_end_date], [invoice_date, invoice_date]) AS period,
+           count(*) - 1 AS copies
+    FROM invoice_lines JOIN months ON m = last_day(invoice_date) GROUP BY ALL),
+judged AS (
+    SELECT *, CASE
+        WHEN charge = 'recurring' AND charged > 0 AND (
+            SELECT bool_and(NOT {active("period[1]")}) FROM terms t
+            WHERE t.account_id = l.account_id AND t.plan_id = l.plan_id
+              AND start_date <= period[1] AND {active("start_date")}) THEN 'after_cancellation'
+        WHEN charge IN {CHARGE_TYPES} THEN charge ELSE 'other_charges' END AS kind
+    FROM lines l),
+accumulated AS (
+    SELECT m, kind, billed_in, period,
+           sum(charged) * greatest(least(m, period[2]) - period[1] + 1, 0)
+               // (period[2] - period[1] + 1) AS so_far
+    FROM judged JOIN months ON m BETWEEN billed_in AND greatest(billed_in, last_day(period[2]))
+    WHERE kind IN {CHARGE_TYPES} GROUP BY m, kind, billed_in, period),
+items(m, item, amount) AS (
+    SELECT m, 'run_rate', if({active("m")}, amount, 0) FROM months
+    JOIN terms ON {active("m")} OR {active("(m - day(m)::INT)")}
+    UNION ALL SELECT m, 'late_starts', amount - earned FROM served WHERE at_end
+    UNION ALL SELECT m, 'ended_terms', earned FROM served WHERE NOT at_end
+    UNION ALL SELECT m, kind, so_far - lag(so_far, 1, 0) OVER (
+        PARTITION BY kind, billed_in, period ORDER BY m) FROM accumulated
+    UNION ALL SELECT billed_in, if(kind IN {CHARGE_TYPES}, 'billed', kind), charged FROM judged
+    UNION ALL SELECT billed_in, 'credits', credited FROM judged WHERE kind IN {CHARGE_TYPES}
+    UNION ALL SELECT billed_in, 'copies', copies * charged FROM judged)
+SELECT m AS month_end_date, 12 * {_total("run_rate")} / 100 AS ending_arr,
+       {_total("run_rate")} / 100 AS run_rate_usd, {_total("late_starts")} / 100 AS late_starts_usd,
+       {_total("ended_terms")} / 100 AS ended_terms_usd,
+       ({_total("recurring")} - {_CONTRACTED}) / 100 AS unexplained_usd,
+       {_total("recurring")} / 100 AS recurring_usd, {_total("overage")} / 100 AS overage_usd,
+       {_total("one_time")} / 100 AS one_time_usd, {_total("credits")} / 100 AS credits_usd,
+       ({_total(*CHARGE_TYPES)} - {_total("credits")}) / 100 AS recognised_usd,
+       {_total("billed")} / 100 AS billed_usd, {_DEFERRED} / 100 AS deferred_usd,
+       sum({_DEFERRED}) OVER (ORDER BY m) / 100 AS deferred_balance_usd,
+       {_total("copies")} / 100 AS copies_usd,
+       {_total("after_cancellation")} / 100 AS after_cancellation_usd,
+       {_total("other_charges")} / 100 AS other_charges_usd
+FROM items GROUP BY m
 """

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.operators import health, linking, payback, sales, support
+from runrate.operators import attribution, health, linking, payback, sales, support
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
 
@@ -26,25 +26,40 @@ def open_deals_month_end(
 
 
 def cac_payback(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    report_date: date = REPORT_DATE,
-    gross_margin: float = 0.8,
-    costs: payback.SellingCosts = payback.SellingCosts(),
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """The months each cohort of accounts needs to earn back what it cost to acquire.
 
-    The tables hold no spend, so it is estimated from the deals worked, at the rates in ``costs``.
-    With real spend per account, call :func:`runrate.operators.payback.acquisition_payback`.
+    See :func:`runrate.operators.payback.acquisition_payback` for the spend that counts.
     """
     inputs = Inputs(spark, data_dir)
-    spend = costs.spend(inputs["opportunities"])
     return payback.acquisition_payback(
-        inputs["subscriptions"], inputs["dim_account"], spend, report_date, gross_margin
+        inputs["subscriptions"],
+        inputs["dim_account"],
+        inputs["acquisition_spend"],
+        inputs["plan_margin"],
+        report_date,
+    )
+
+
+def source_attribution(
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """New customers and their first ARR per quarter and deal source, beside what it cost."""
+    inputs = Inputs(spark, data_dir)
+    return attribution.source_returns(
+        inputs["subscriptions"], inputs["opportunities"], inputs["acquisition_spend"], report_date
     )
 
 
+def support_vs_retention(
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The next quarter's churn, expansion and revenue retention by the support accounts had."""
+    inputs = Inputs(spark, data_dir)
+    return support.retention_by_experience(inputs["subscriptions"], inputs["tickets"], report_date)
+
+
 def ticket_resolution_csat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support volume, time to resolve and satisfaction per month opened and category."""
     return support.resolution_report(Inputs(spark, data_dir)["tickets"])

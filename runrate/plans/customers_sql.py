@@ -1,7 +1,17 @@
 """The results of :mod:`runrate.plans.customers`, stated in SQL."""
 
-from runrate.plans.preparation_sql import OPPORTUNITIES_BUILD
-from runrate.plans.shared_sql import BALANCES, MRR_TODAY, TODAY, cents, month_ends, month_start, usd
+from runrate.plans.shared_sql import (
+    BALANCES,
+    MRR_TODAY,
+    SNAPSHOT,
+    TERMS,
+    TODAY,
+    active,
+    cents,
+    month_ends,
+    month_start,
+    usd,
+)
 from runrate.vocabulary import OPEN_STAGES, TICKET_CATEGORIES
 
 _DEAL_CENTS = cents("amount_usd")
@@ -35,33 +45,97 @@ FROM months JOIN opportunities ON created_date <= m
 WHERE coalesce(stage, '') NOT IN ('won', 'lost') OR closed_date > m GROUP BY 1, 2
 """
 
+_ACQUISITION = f"""
+posted AS (
+    SELECT DISTINCT *, coalesce({_DEAL_CENTS}, 0) AS spent FROM acquisition_spend
+    WHERE spend_date <= {TODAY}),
+acquired AS (
+    SELECT DISTINCT ON (account_id) account_id, start_date AS paid_date, sum(amount) AS first_mrr
+    FROM terms
+    WHERE estimated_monthly_mrr_usd > 0 AND start_date <= {TODAY} AND {active("start_date")}
+    GROUP BY account_id, start_date ORDER BY start_date)
+"""
+
 CAC_PAYBACK = f"""
-WITH {BALANCES},
+WITH {SNAPSHOT}, {_ACQUISITION},
 members AS (
     SELECT account_id, {month_start("min(first_seen_date)")} AS cohort_month
-    FROM dim_account GROUP BY 1 HAVING last_day(cohort_month) <= {TODAY}),
-deal_costs AS (
-    SELECT account_id,
-           CASE source WHEN 'inbound' THEN 300 WHEN 'outbound' THEN 900 ELSE 500 END
-               + coalesce(if(stage = 'won', amount_usd, 0), 0) * 0.1::DOUBLE AS usd
-    FROM ({OPPORTUNITIES_BUILD})),
+    FROM dim_account GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS listed FROM members GROUP BY 1),
 costs AS (
-    SELECT cohort_month, count(DISTINCT account_id) AS accounts,
-           coalesce(sum({cents("usd")}), 0) AS spent
-    FROM members LEFT JOIN deal_costs USING (account_id) GROUP BY 1),
+    SELECT coalesce(members.cohort_month, {month_start("spend_date")}) AS cohort_month,
+           sum(spent) FILTER (members.cohort_month IS NULL) AS shared,
+           sum(spent) FILTER (spend_date > paid_date) AS later, sum(spent) AS everything
+    FROM posted LEFT JOIN members USING (account_id) LEFT JOIN acquired USING (account_id)
+    WHERE members.cohort_month IS NOT NULL OR coalesce(spend_date <= paid_date, true) GROUP BY 1),
+cohorts AS (
+    SELECT *, coalesce(everything, 0) - coalesce(later, 0) AS outlay
+    FROM sizes FULL JOIN costs USING (cohort_month) WHERE last_day(cohort_month) <= {TODAY}),
+paying AS (
+    SELECT account_id, m, sum(amount) AS mrr,
+           sum(round(amount * coalesce(gross_margin, 0)::DECIMAL(7, 6))::BIGINT) AS margin
+    FROM snapshot LEFT JOIN plan_margin USING (plan_id) GROUP BY ALL HAVING mrr > 0),
 earnings AS (
-    SELECT cohort_month, amount, m = min(m) OVER (PARTITION BY account_id) AS entering,
+    SELECT cohort_month, mrr, margin, m = min(m) OVER (PARTITION BY account_id) AS entering,
            greatest(date_diff('month', cohort_month, m), 0)::INT AS age
-    FROM members JOIN balances USING (account_id) WHERE amount > 0),
+    FROM members JOIN paying USING (account_id)),
 accumulated AS (
-    SELECT *, sum(amount) OVER (PARTITION BY cohort_month ORDER BY age) AS so_far FROM earnings)
-SELECT cohort_month, accounts, count(*) FILTER (entering) AS customers,
-       spent / 100 AS acquisition_cost_usd, spent / 100 / nullif(customers, 0) AS cac_usd,
-       {usd("sum(amount) FILTER (entering)")} AS new_mrr,
-       spent / (0.8::DOUBLE * sum(amount) FILTER (entering)) AS payback_months,
-       0.8::DOUBLE * coalesce(sum(amount), 0) / nullif(spent, 0) AS recovered_share,
-       if(spent <= 0, 0, min(age) FILTER (0.8::DOUBLE * so_far >= spent)) AS months_to_recover
-FROM costs LEFT JOIN accumulated USING (cohort_month) GROUP BY cohort_month, accounts, spent
+    SELECT *, sum(margin) OVER (PARTITION BY cohort_month ORDER BY age) AS so_far FROM earnings)
+SELECT cohort_month, coalesce(listed, 0) AS accounts, count(*) FILTER (entering) AS customers,
+       (outlay - coalesce(shared, 0)) / 100 AS direct_cost_usd, {usd("shared")} AS shared_cost_usd,
+       outlay / 100 AS acquisition_cost_usd, outlay / 100 / nullif(customers, 0) AS cac_usd,
+       {usd("sum(mrr) FILTER (entering)")} AS new_mrr,
+       outlay / nullif(sum(margin) FILTER (entering), 0) AS payback_months,
+       coalesce(sum(margin), 0) / nullif(outlay, 0) AS recovered_share,
+       if(outlay <= 0, 0, min(age) FILTER (so_far >= outlay)) AS months_to_recover,
+       {usd("later")} AS later_spend_usd
+FROM cohorts LEFT JOIN accumulated USING (cohort_month)
+GROUP BY cohort_month, listed, outlay, shared, later
+"""
+
+SOURCE_ATTRIBUTION = f"""
+WITH {TERMS}, {_ACQUISITION},
+touches AS (
+    SELECT DISTINCT a.*, opportunity_id,
+           if(opportunity_id IS NULL, 'self_serve', coalesce(source, 'unknown')) AS source
+    FROM acquired a
+    LEFT JOIN opportunities o ON o.account_id = a.account_id AND created_date <= paid_date),
+facts AS (
+    SELECT paid_date AS d, source, first_mrr, 1 / count(*) OVER (PARTITION BY account_id) AS share
+    FROM touches
+    UNION ALL BY NAME
+    SELECT spend_date AS d, coalesce(source, 'unknown') AS source, spent FROM posted)
+SELECT date_trunc('quarter', d)::DATE AS quarter_start, source,
+       coalesce(sum(share), 0) AS new_customers, {usd("12 * sum(share * first_mrr)")} AS new_arr,
+       {usd("sum(spent)")} AS spend_usd,
+       if(spend_usd > 0, new_arr / spend_usd, NULL) AS arr_per_dollar
+FROM facts GROUP BY 1, 2
+"""
+
+SUPPORT_VS_RETENTION = f"""
+WITH {BALANCES},
+requests AS (
+    SELECT account_id, ticket_id, min(opened_date) AS opened, min(resolved_date) AS resolved,
+           min(csat_score_1_5) AS score
+    FROM tickets GROUP BY ALL),
+followed AS (
+    SELECT m, b.account_id, amount AS p, count(ticket_id) AS raised,
+           CASE WHEN raised = 0 THEN 'no_tickets'
+                WHEN bool_or(resolved <= m AND score IN (1, 2)) THEN 'unhappy'
+                WHEN max(least(resolved, m) - opened) > 14 THEN 'slow' ELSE 'fine' END AS experience
+    FROM balances b LEFT JOIN requests r
+        ON r.account_id = b.account_id AND date_trunc('quarter', opened) = date_trunc('quarter', m)
+    WHERE amount > 0 AND month(m) % 3 = 0 AND last_day(m + INTERVAL 3 MONTH) <= {TODAY}
+    GROUP BY m, b.account_id, amount),
+outcomes AS (
+    SELECT f.*, greatest(amount, 0) AS c FROM followed f
+    LEFT JOIN balances b ON b.account_id = f.account_id AND date_diff('month', f.m, b.m) = 3)
+SELECT m AS quarter_end_date, experience, count(*) AS accounts, sum(raised)::BIGINT AS ticket_count,
+       count(*) FILTER (c = 0) AS churned_accounts, count(*) FILTER (c > p) AS expanded_accounts,
+       sum(p) / 100 AS starting_mrr, sum(c) / 100 AS ending_mrr,
+       churned_accounts / accounts AS churn_rate, expanded_accounts / accounts AS expansion_rate,
+       sum(c) / sum(p) AS nrr
+FROM outcomes GROUP BY 1, 2
 """
 
 TICKET_RESOLUTION_CSAT = f"""

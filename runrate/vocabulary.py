@@ -24,6 +24,7 @@ EVENT_NAMES = (
 SIGNUP = "signup"
 SUBSCRIBE_CLICK = "subscribe_click"
 METERED_EVENTS = ("job_run", "api_call")
+FEATURES = ("project_create", "invite_sent", "file_upload", "job_run", "api_call")
 ERROR_EVENT_PREFIX = "api_error"
 
 # The actions that count under each of the three activation definitions.
@@ -39,8 +40,12 @@ LOST = "lost"
 CLOSED_STAGES = (WON, LOST)
 TICKET_CATEGORIES = ("billing", "onboarding", "bug", "how_to", "feature_request")
 
+# The charges of the billing ledger that are revenue.
+CHARGE_TYPES = ("recurring", "overage", "one_time")
+
 # Labels that reports show in place of a value.
 UNKNOWN = "unknown"
 OTHER = "other"
 NO_PLAN = "none"
 ALL = "all"
+SELF_SERVE = "self_serve"
