@@ -21,9 +21,10 @@ def monthly_totals(ledger: DataFrame, *slices: ColumnOrName) -> DataFrame:
     In cents: the bridge's :data:`STEPS`, and ``base``, the starting MRR of paying accounts.
     In accounts: ``accounts`` in the ledger, of which ``active_accounts``, ``paying_accounts`` and
     ``negative_accounts`` at the month end, and ``unreconciled_accounts``, whose change the
-    movements do not explain.
+    movements do not explain. Only a ledger with ``terms`` can tell its active accounts.
     """
     previous, current = F.col("previous_cents"), F.col("cents")
+    active = F.count_if(F.col("terms") > 0).alias("active_accounts")
     return (
         ledger.withColumns(movement_amounts(previous, current))
         .groupBy("month", *slices)
@@ -33,7 +34,7 @@ def monthly_totals(ledger: DataFrame, *slices: ColumnOrName) -> DataFrame:
             F.sum(current).alias("ending"),
             F.sum(F.greatest(previous, F.lit(0))).alias("base"),
             F.count("*").alias("accounts"),
-            F.count_if(F.col("terms") > 0).alias("active_accounts"),
+            *([active] if "terms" in ledger.columns else []),
             F.count_if(current > 0).alias("paying_accounts"),
             F.count_if(current < 0).alias("negative_accounts"),
             F.count_if(current - previous != net_new()).alias("unreconciled_accounts"),

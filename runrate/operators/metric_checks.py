@@ -2,74 +2,88 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.columns import or_else, sums, total
+from runrate.functions.columns import as_rows, or_else, sums, total
 from runrate.functions.dates import each_between, last_ended_month, month_end
-from runrate.functions.money import annual_dollars, cents_or_zero, dollars, rounded_ratio
+from runrate.functions.money import (
+    MONTHS_PER_YEAR,
+    annual_dollars,
+    cents,
+    cents_or_zero,
+    dollars,
+    rounded_ratio,
+)
 from runrate.operators import bridge
-from runrate.operators.frames import stack
+from runrate.operators.calendar import month_spine, on_spine
+from runrate.operators.frames import lookup, stack
 from runrate.operators.intervals import overlay
+from runrate.operators.ledger import account_ledger
 from runrate.operators.slices import SLICES, each_slice, with_profile
-from runrate.operators.table_checks import check_rows, rule_counts
+from runrate.operators.table_checks import check_rows
 from runrate.operators.terms import OPEN_END, day_terms, month_terms
 from runrate.vocabulary import REGIONS, SEGMENTS
 
 _AMOUNT = "monthly_recurring_revenue"
+_FINDINGS = ("checked", "negative_mrr", "active_rule")
+
+RECONCILIATION = ("month_end_date", "company_total_mrr", "plan_total_mrr", "difference_mrr")
 
 
 def plan_reconciliation(snapshot: DataFrame) -> DataFrame:
     """Per month end of a snapshot, in date order: the company total, the sum of the plan totals
     and their difference. The two totals are aggregated independently in one pass."""
-    per_plan = ["month_end_date", "plan_id"]
-    totals = (
-        snapshot.withColumn("cents", cents_or_zero(_AMOUNT))
-        .groupingSets([per_plan, ["month_end_date"]], *per_plan)
-        .agg((F.grouping("plan_id") == 1).alias("is_company"), *sums("cents"))
-    )
-    company = total(F.when(F.col("is_company"), F.col("cents")))
-    plans = total(F.when(~F.col("is_company"), F.col("cents")))
-    return (
-        totals.groupBy("month_end_date")
-        .agg(
-            dollars(company).alias("company_total_mrr"),
-            dollars(plans).alias("plan_total_mrr"),
-            dollars(company - plans).alias("difference_mrr"),
-        )
-        .orderBy("month_end_date")
-    )
+    return _reconciled(snapshot).orderBy("month_end_date")
 
 
-def snapshot_assertions(
-    snapshot: DataFrame, subscriptions: DataFrame, reconciliation: DataFrame | None = None
-) -> DataFrame:
-    """Check any month-end snapshot. Every check gives its row, whatever the others find.
+def monthly_findings(snapshot: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Check any month-end snapshot in one pass: its reconciliation with three counts of rows.
 
-    ``negative_mrr`` counts rows below 0, ``plan_vs_company`` the month ends that do not reconcile
-    and ``active_rule`` the rows that no subscription of their account and plan backs at their
-    month end. Pass the snapshot's :func:`plan_reconciliation` if it is already at hand.
+    They are the rows ``checked``, those with ``negative_mrr`` and those that break the
+    ``active_rule``, as no subscription of their account and plan backs them at their month end.
     """
-    if reconciliation is None:
-        reconciliation = plan_reconciliation(snapshot)
     holding = ["account_id", "plan_id"]
     # Spells are disjoint, so a snapshot row meets at most one however many terms overlap.
     spells = overlay(day_terms(subscriptions), holding, ["terms"], OPEN_END)
-    covered = spells.where(F.col("terms") > 0).alias("covered")
-    claimed = (
-        snapshot.groupBy(*holding, F.unix_date("month_end_date").alias("day"))
-        .agg(F.count("*").alias("rows"), F.count_if(F.col(_AMOUNT) < 0).alias("negative"))
-        .alias("claimed")
+    covered = spells.where(F.col("terms") > 0).select(*holding, "first", "last")
+    backs = F.unix_date("month_end_date").between(F.col("first"), F.col("last"))
+    claimed = snapshot.select(*holding, "month_end_date", _AMOUNT)
+    rows = lookup(claimed, covered, holding, "left", backs)
+    found = (F.lit(True), F.col(_AMOUNT) < 0, F.col("first").isNull())
+    flags = {name: flag.cast("int") for name, flag in zip(_FINDINGS, found)}
+    return _reconciled(rows.withColumns(flags), *_FINDINGS)
+
+
+def snapshot_assertions(findings: DataFrame) -> DataFrame:
+    """One row per check of some :func:`monthly_findings`, whatever the other checks find.
+
+    ``plan_vs_company`` counts the month ends that do not reconcile, and the other two count rows.
+    """
+    counts = {name: (total("checked"), total(name)) for name in _FINDINGS[1:]}
+    counts["plan_vs_company"] = F.count("*"), F.count_if(F.col("difference_mrr") != 0)
+    return findings.select(
+        as_rows(
+            {"check_name": F.lit(name), "checked": checked, "violations": violations}
+            for name, (checked, violations) in counts.items()
+        )
+    )
+
+
+def _reconciled(snapshot: DataFrame, *counts: str) -> DataFrame:
+    per_plan, is_company = ["month_end_date", "plan_id"], F.col("is_company")
+    totals = (
+        snapshot.withColumn("cents", cents_or_zero(_AMOUNT))
+        .groupingSets([per_plan, ["month_end_date"]], *per_plan)
+        .agg((F.grouping("plan_id") == 1).alias("is_company"), *sums("cents", *counts))
     )
-    backs = [F.col(f"claimed.{name}") == F.col(f"covered.{name}") for name in holding]
-    backs.append(F.col("day").between(F.col("first"), F.col("last")))
-    counts = claimed.join(covered, backs, "left").agg(
-        total("rows").alias("checked"),
-        total("negative").alias("negative_mrr"),
-        total(F.when(F.col("terms").isNull(), F.col("rows"))).alias("active_rule"),
+    company, plans = (total(F.when(rows, F.col("cents"))) for rows in (is_company, ~is_company))
+    return totals.groupBy("month_end_date").agg(
+        dollars(company).alias("company_total_mrr"),
+        dollars(plans).alias("plan_total_mrr"),
+        dollars(company - plans).alias("difference_mrr"),
+        *(total(F.when(is_company, F.col(name))).alias(name) for name in counts),
     )
-    unbalanced = {"plan_vs_company": F.col("difference_mrr") != 0}
-    return stack(check_rows(counts), rule_counts(reconciliation, unbalanced))
 
 
 def bridge_guardrails(totals: DataFrame) -> DataFrame:
@@ -139,6 +153,57 @@ def slice_totals(
     )
 
 
+def slice_movements(
+    sliced_bridge: DataFrame,
+    sliced_retention: DataFrame,
+    subscriptions: DataFrame,
+    plans: DataFrame,
+    through: date,
+) -> DataFrame:
+    """Whether two sliced reports, summed over the known values of a dimension, give the company's.
+
+    The company's figures come from the account ledger, which knows nothing of plans and slices.
+    """
+
+    def measures(amounts: dict[str, Column], name: str, factor: int = MONTHS_PER_YEAR) -> Column:
+        return as_rows({"measure": F.lit(key), name: amounts[key] * factor} for key in amounts)
+
+    totals = bridge.monthly_totals(account_ledger(subscriptions, through))
+    figures = {step: F.col(step) for step in bridge.STEPS}
+    figures |= {"nrr_base": F.col("base"), "nrr_kept": bridge.net_retained()}
+    company = (
+        on_spine(totals, month_spine(subscriptions, through))
+        .select(month_end(), measures(figures, "company"))
+        .withColumn("slice_name", F.explode(F.lit(list(SLICES))))
+    )
+
+    steps = {step: cents(f"{step}_arr") for step in bridge.STEPS}
+    kept = cents("starting_mrr") + cents("expansion_mrr") - cents("lost_mrr")
+    retention = {"nrr_base": cents("starting_mrr"), "nrr_kept": kept}
+    sliced = stack(
+        sliced_bridge.select("*", each_slice()).select("*", measures(steps, "sliced", factor=1)),
+        sliced_retention.select("*", measures(retention, "sliced")),
+    )
+    name, value = F.col("slice_name"), F.col("slice_value")
+    listed = plans.select(F.col("plan_id").alias("slice_value"), F.lit(True).alias("listed"))
+    known = sliced.join(listed, "slice_value", "left").where(
+        F.when(name == "plan_id", F.col("listed"))
+        .when(name == "segment", value.isin(*SEGMENTS))
+        .when(name == "region", value.isin(*REGIONS))
+    )
+    difference = total("company") - total("sliced")
+    return (
+        stack(company, known)
+        .groupBy("month_end_date", "slice_name", "measure")
+        .agg(
+            dollars(total("company")).alias("company_arr"),
+            dollars(total("sliced")).alias("sliced_arr"),
+            dollars(difference).alias("difference_arr"),
+            (difference == 0).alias("passed"),
+        )
+    )
+
+
 def repeated_account_months(subscriptions: DataFrame, through: date) -> DataFrame:
     """Account-months with several active rows, telling copies from real add-ons."""
     last_month = last_ended_month(through)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import or_else, total
-from runrate.functions.dates import each_between, month_end, month_of, month_start
-from runrate.functions.money import dollars
+from runrate.functions.dates import each_between, month_end, month_number, month_of, month_start
+from runrate.functions.money import cents, dollars
 from runrate.functions.revenue import movement_amounts, movement_type
 from runrate.operators.ledger import account_spells, calendar_ledger, paying_spells
 from runrate.operators.terms import month_terms
@@ -33,6 +33,15 @@ def account_movements(ledger: DataFrame) -> DataFrame:
     )
 
 
+def ledger_amounts(movements: DataFrame) -> DataFrame:
+    """The months and amounts of the ledger behind some stored :func:`account_movements`."""
+    return movements.select(
+        month_number("month_end_date").alias("month"),
+        cents("previous_month_mrr").alias("previous_cents"),
+        cents("current_month_mrr").alias("cents"),
+    )
+
+
 def calendar_movements(subscriptions: DataFrame, calendar: DataFrame, through: date) -> DataFrame:
     """Account movements under the calendar rule, for the months in which anything is active."""
     live_months = (

@@ -1,5 +1,6 @@
 """Revenue by plan, segment and region."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import as_rows, or_else, sums, total
 from runrate.functions.dates import each_between, last_ended_month, month_end
-from runrate.functions.money import dollars
+from runrate.functions.money import cents_or_zero, dollars
+from runrate.functions.revenue import MRR, is_active
 from runrate.operators import bridge
 from runrate.operators.ledger import account_spells
 from runrate.operators.terms import month_terms
-from runrate.vocabulary import ALL, UNKNOWN
+from runrate.vocabulary import ALL, FREE_PLAN, UNKNOWN
 
 PROFILE = ("segment", "region")
 SLICES = ("plan_id", *PROFILE)
@@ -31,9 +33,9 @@ def with_profile(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return profiled.fillna(UNKNOWN, list(PROFILE))
 
 
-def each_slice(*, company: bool = False) -> Column:
+def each_slice(dimensions: Sequence[str] = SLICES, *, company: bool = False) -> Column:
     """A generator of ``slice_name`` and ``slice_value`` for each dimension of a row."""
-    values = {name: F.col(name) for name in SLICES}
+    values = {name: F.col(name) for name in dimensions}
     if company:
         values["company"] = F.lit(ALL)
     return as_rows(
@@ -78,6 +80,40 @@ def plan_shares(subscriptions: DataFrame, through: date) -> DataFrame:
     )
 
 
+def mix_on(subscriptions: DataFrame, plans: DataFrame, accounts: DataFrame, day: date) -> DataFrame:
+    """MRR per paid plan on a day, for the company and each segment and region, with shares.
+
+    Plans that the price list lacks count together as 'unknown'.
+    """
+    listed = F.broadcast(plans.select("plan_id", F.col("plan_id").alias("listed")))
+    holdings = (
+        subscriptions.where(is_active(day) & (F.col("plan_id") != FREE_PLAN))
+        .join(listed, "plan_id", "left")
+        .groupBy("account_id", or_else("listed", UNKNOWN).alias("plan_id"))
+        .agg(F.sum(cents_or_zero(MRR)).alias("cents"))
+    )
+    cells = (
+        with_profile(holdings, accounts)
+        .select("*", each_slice(PROFILE, company=True))
+        .groupBy("slice_name", "slice_value", "plan_id")
+        .agg(F.count("*").alias("accounts"), *sums("cents"))
+    )
+    company = F.sum("cents").over(Window.partitionBy("slice_name"))
+    in_slice = F.sum("cents").over(Window.partitionBy("slice_name", "slice_value"))
+    return cells.select(
+        F.lit(day).alias("as_of_date"),
+        "slice_name",
+        "slice_value",
+        "plan_id",
+        "accounts",
+        dollars("cents").alias("plan_mrr"),
+        dollars(in_slice).alias("slice_mrr"),
+        dollars(company).alias("company_mrr"),
+        F.try_divide("cents", in_slice).alias("plan_share"),
+        F.try_divide(in_slice, company).alias("slice_share"),
+    )
+
+
 def mrr_cube(subscriptions: DataFrame, accounts: DataFrame, through: date) -> DataFrame:
     """Accounts and MRR per month end for every subset of plan, segment and region.
 

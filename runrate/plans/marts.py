@@ -13,7 +13,7 @@ from runrate.functions.money import annual_dollars
 from runrate.operators import activation, bridge, leads, movements, slices, snapshots
 from runrate.operators.calendar import calendar_months, month_spine, on_spine
 from runrate.operators.frames import stack
-from runrate.operators.ledger import account_ledger, calendar_ledger, plan_ledger
+from runrate.operators.ledger import calendar_ledger, plan_ledger
 from runrate.operators.metric_checks import bridge_guardrails
 from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
@@ -35,20 +35,24 @@ def revenue_mart_build(
     The tables are ``mrr_month_end_account``, ``mrr_movements``, ``arr_bridge``, ``nrr_monthly``,
     ``plan_mix`` and ``board_summary``. Doubtful rows stay in all of them and are reported beside
     them: ``negative_mrr`` lists the snapshot rows below 0 and ``revenue_checks`` shows which
-    months do not reconcile. A warning is logged if any month fails.
+    months do not reconcile. A warning is logged if any month fails. The snapshot and the movements
+    are split by month, and the monthly figures are summed from the movements as published.
     """
     inputs, warehouse = Inputs(spark, data_dir, verify=True), Warehouse(spark, output_dir)
-    subscriptions, plans = inputs["subscriptions"], inputs["dim_plan"]
-    snapshot = snapshots.month_end_snapshot(subscriptions, report_date)
-    detail = {
-        "mrr_month_end_account": snapshot,
-        "negative_mrr": snapshot.where(F.col("monthly_recurring_revenue") < 0),
-        "mrr_movements": movements.account_movements(plan_ledger(subscriptions, report_date)),
-        "plan_mix": slices.plan_mix(subscriptions, plans, report_date),
-    }
+    subscriptions, plans = inputs.tables(["subscriptions", "dim_plan"]).values()
+
+    def publish_snapshot() -> None:
+        rows = snapshots.month_end_snapshot(subscriptions, report_date)
+        snapshot = warehouse.publish("mrr_month_end_account", rows, split_by="month_end_date")
+        warehouse.publish("negative_mrr", snapshot.where(F.col("monthly_recurring_revenue") < 0))
+
+    def publish_mix() -> None:
+        warehouse.publish("plan_mix", slices.plan_mix(subscriptions, plans, report_date))
 
     def publish_monthly() -> dict[str, DataFrame]:
-        summed = bridge.monthly_totals(account_ledger(subscriptions, report_date))
+        rows = movements.account_movements(plan_ledger(subscriptions, report_date))
+        published = warehouse.publish("mrr_movements", rows, split_by="month_end_date")
+        summed = bridge.monthly_totals(movements.ledger_amounts(published))
         spine = month_spine(subscriptions, report_date)
         totals = warehouse.publish("monthly_totals", on_spine(summed, spine))
         occupied = totals.where(F.col("accounts") > 0)
@@ -61,7 +65,7 @@ def revenue_mart_build(
             }
         )
 
-    monthly, _ = side_by_side(spark, publish_monthly, partial(warehouse.publish_all, detail))
+    monthly, *_ = side_by_side(spark, publish_monthly, publish_snapshot, publish_mix)
     if failed := monthly["revenue_checks"].where(~F.col("passed")).count():
         _log.warning("%d months fail a check; see revenue_checks in %s", failed, warehouse.location)
     return monthly["board_summary"]
@@ -83,11 +87,8 @@ def closed_mart_build(
     inputs, warehouse = Inputs(spark, data_dir, verify=True), Warehouse(spark, output_dir)
     events, calendar = inputs["product_events"], inputs["calendar_day"]
     scope = (inputs["subscriptions"], calendar, report_date)
-    detail = {
-        "activation_7d_user": activation.cohort_rates(activation.user_flags(events), digits=4),
-        "mrr_month_end_closed": snapshots.calendar_snapshot(*scope),
-        "mrr_movements_account": movements.calendar_movements(*scope),
-    }
+    by_month = partial(warehouse.publish, split_by="month_start_date")
+    rates = activation.cohort_rates(activation.user_flags(events), digits=4)
 
     def publish_monthly() -> DataFrame:
         summed = bridge.monthly_totals(calendar_ledger(*scope))
@@ -103,14 +104,19 @@ def closed_mart_build(
     def publish_leads() -> None:
         warehouse.publish("pql_accounts", leads.single_feature_leads(events))
 
-    published, totals, _ = side_by_side(
-        spark, partial(warehouse.publish_all, detail), publish_monthly, publish_leads
+    snapshot, cohorts, totals, *_ = side_by_side(
+        spark,
+        partial(by_month, "mrr_month_end_closed", snapshots.calendar_snapshot(*scope)),
+        partial(warehouse.publish, "activation_7d_user", rates),
+        publish_monthly,
+        partial(by_month, "mrr_movements_account", movements.calendar_movements(*scope)),
+        publish_leads,
     )
     figures = stack(
         calendar_months(calendar, report_date).select(month_start(), F.lit(1).alias("listed")),
         totals.select(month_start(), F.col("active_accounts").alias("accounts"), "ending"),
-        published["mrr_month_end_closed"].withColumn("snapshot_rows", F.lit(1)),
-        published["activation_7d_user"].withColumn("month_start_date", date_of("signup_month")),
+        snapshot.withColumn("snapshot_rows", F.lit(1)),
+        cohorts.withColumn("month_start_date", date_of("signup_month")),
     )
     return (
         figures.groupBy("month_start_date")

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_of
-from runrate.operators import metric_checks, snapshots, table_checks
+from runrate.operators import metric_checks, slices, snapshots, table_checks
 from runrate.operators.activation import account_flags
 from runrate.operators.bridge import monthly_totals
 from runrate.operators.calendar import missing_days, month_spine, on_spine
 from runrate.operators.frames import stack
-from runrate.operators.ledger import account_ledger
+from runrate.operators.ledger import account_ledger, plan_ledger
 from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
 from runrate.sources.inputs import Inputs
 from runrate.sources.schemas import BASE_TABLES, TABLES
-from runrate.sources.warehouse import Warehouse
+from runrate.sources.scratch import stage
+from runrate.sources.warehouse import Warehouse, read_path
 
 # The facts that should have rows on every day, and the column that dates each.
 DAILY_FACTS = {
@@ -38,13 +39,14 @@ def mrr_assertions_run(
 ) -> DataFrame:
     """Check month-end snapshots for negative MRR, plan totals and the active rule.
 
-    Both of the library's snapshots are checked, or else the Parquet table at ``snapshot_path``.
-    Each one's monthly company and plan totals are published as ``<snapshot>_reconciliation``.
+    Both of the library's snapshots are checked, or else the table at ``snapshot_path``, published
+    or plain Parquet. Each one's monthly company and plan totals are published as
+    ``<snapshot>_reconciliation``.
     """
     inputs, warehouse = Inputs(spark, data_dir, verify=True), Warehouse(spark, output_dir)
     subscriptions = inputs["subscriptions"]
     if snapshot_path:
-        to_check = {"given": spark.read.parquet(snapshot_path)}
+        to_check = {"given": read_path(spark, snapshot_path)}
     else:
         calendar = inputs["calendar_day"]
         to_check = {
@@ -53,9 +55,10 @@ def mrr_assertions_run(
         }
 
     def check(name: str, snapshot: DataFrame) -> DataFrame:
-        listing = metric_checks.plan_reconciliation(snapshot)
-        published = warehouse.publish(f"{name}_reconciliation", listing)
-        results = metric_checks.snapshot_assertions(snapshot, subscriptions, published)
+        findings = stage(metric_checks.monthly_findings(snapshot, subscriptions))
+        listing = findings.select(*metric_checks.RECONCILIATION).orderBy("month_end_date")
+        warehouse.publish(f"{name}_reconciliation", listing)
+        results = metric_checks.snapshot_assertions(findings)
         return results.select(F.lit(name).alias("snapshot_name"), "*")
 
     return stack(*side_by_side(spark, *(partial(check, *item) for item in to_check.items())))
@@ -102,6 +105,17 @@ def qa_slice_totals(
     )
 
 
+def qa_slice_movements(
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Whether the sliced bridge and sliced NRR add up to the company's over the known slices."""
+    inputs = Inputs(spark, data_dir)
+    subscriptions, accounts = inputs["subscriptions"], inputs["dim_account"]
+    ledger = plan_ledger(subscriptions, report_date)
+    reports = slices.sliced_bridge(ledger, accounts), slices.sliced_retention(ledger, accounts)
+    return metric_checks.slice_movements(*reports, subscriptions, inputs["dim_plan"], report_date)
+
+
 def qa_unique_account_month(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -203,3 +203,23 @@ QA_CONDITIONAL_NULLS = _all_of(
         _rule("resolved_before_opened", "tickets", "resolved_date < opened_date"),
     ]
 )
+
+QA_SLICE_MOVEMENTS = f"""
+WITH {MOVES}, {PROFILES},
+judged AS (
+    SELECT *, unnest(['plan_id', 'segment', 'region']) AS slice_name,
+           unnest([plan_id IN (SELECT plan_id FROM dim_plan), segment IN {SEGMENTS},
+                   region IN {REGIONS}]) AS known
+    FROM months LEFT JOIN moves USING (m) LEFT JOIN profiles USING (account_id)),
+measured AS (
+    SELECT m, slice_name, known,
+           unnest(['starting', 'ending', 'new', 'churned', 'expansion', 'contraction', 'nrr_base',
+                   'nrr_kept']) AS measure,
+           12 * unnest([p, c, gained, churned, expanded, contracted, greatest(p, 0),
+                        greatest(p, 0) + expanded - contracted - churned]) AS arr
+    FROM judged)
+SELECT m AS month_end_date, slice_name, measure, {usd("sum(arr)")} AS company_arr,
+       {usd("sum(arr) FILTER (known)")} AS sliced_arr,
+       {usd("sum(arr) FILTER (NOT known)")} AS difference_arr, difference_arr = 0 AS passed
+FROM measured GROUP BY 1, 2, 3
+"""

@@ -29,6 +29,14 @@ def mrr_as_of_by_plan(
     return snapshots.plan_mrr_on(Inputs(spark, data_dir)["subscriptions"], as_of)
 
 
+def mrr_mix_as_of(
+    spark: SparkSession, data_dir: str, *, as_of: date = date(2025, 8, 30)
+) -> DataFrame:
+    """MRR and plan mix on one date for the company, each segment and each region, with shares."""
+    inputs = Inputs(spark, data_dir)
+    return slices.mix_on(inputs["subscriptions"], inputs["dim_plan"], inputs["dim_account"], as_of)
+
+
 def active_on(spark: SparkSession, data_dir: str, *, as_of: date = date(2025, 8, 31)) -> DataFrame:
     """Whether each subscription is active on a date, with and without its cancel day."""
     return snapshots.activity_flags(Inputs(spark, data_dir)["subscriptions"], as_of)

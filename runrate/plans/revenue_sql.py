@@ -192,3 +192,22 @@ SELECT plan_id, pricing_model, price_cents / 100 AS price, active_rows, units::B
        (units * price_cents - agreed) / 100 AS change_mrr
 FROM summed
 """
+
+MRR_MIX_AS_OF = f"""
+WITH {TERMS}, {PROFILES},
+held AS (
+    SELECT account_id, if(plan_id IN (SELECT plan_id FROM dim_plan), plan_id, 'unknown') AS plan_id,
+           amount, 'all' AS company, segment, region
+    FROM terms JOIN profiles USING (account_id)
+    WHERE plan_id <> 'free' AND {active("DATE '2025-08-30'")}),
+cells AS (
+    SELECT slice_name, slice_value, plan_id, count(DISTINCT account_id) AS accounts,
+           sum(amount) AS own, sum(own) OVER (PARTITION BY slice_name, slice_value) AS in_slice,
+           (SELECT sum(amount) FROM held) AS overall
+    FROM (UNPIVOT held ON company, segment, region INTO NAME slice_name VALUE slice_value)
+    GROUP BY 1, 2, 3)
+SELECT DATE '2025-08-30' AS as_of_date, slice_name, slice_value, plan_id, accounts,
+       own / 100 AS plan_mrr, in_slice / 100 AS slice_mrr, overall / 100 AS company_mrr,
+       own / nullif(in_slice, 0) AS plan_share, in_slice / nullif(overall, 0) AS slice_share
+FROM cells
+"""

@@ -6,7 +6,6 @@ import pytest
 
 from runrate.catalog import JOBS
 from runrate.operators import metric_checks
-from runrate.operators.snapshots import month_end_snapshot
 from runrate.plans.quality import qa_bridge_guardrails
 from runrate.plans.revenue import arr_bridge
 from tests.support import event, frame, rows_of, subscription, write_tables
@@ -79,8 +78,7 @@ def test_repeated_and_unset_activation_flags_are_caught(spark):
 
 
 def test_a_cent_of_difference_fails_the_plan_reconciliation(spark):
-    terms = frame(spark, "subscriptions", [subscription("A", DAY)])
-    listing = spark.createDataFrame([(0.0,), (0.01,)], ["difference_mrr"])
-    snapshot = month_end_snapshot(terms, date(2025, 8, 31))
-    found = metric_checks.snapshot_assertions(snapshot, terms, listing)
+    columns = ["checked", "negative_mrr", "active_rule", "difference_mrr"]
+    findings = spark.createDataFrame([(1, 0, 0, 0.0), (1, 0, 0, 0.01)], columns)
+    found = metric_checks.snapshot_assertions(findings)
     assert rows_of(found.where("violations > 0")) == [("plan_vs_company", 2, 1)]

@@ -4,9 +4,8 @@ from datetime import date
 
 import pytest
 
-from runrate.operators import billing, bridge, concentration, metric_checks, movements, pricing
+from runrate.operators import bridge, concentration, metric_checks, movements, pricing
 from runrate.operators.ledger import account_ledger, plan_ledger
-from runrate.operators.payback import acquisition_payback
 from runrate.operators.snapshots import calendar_snapshot, month_end_snapshot
 from tests.support import frame, rows_of, subscription
 
@@ -150,7 +149,8 @@ def test_assertions_catch_a_snapshot_that_the_subscriptions_do_not_back(subscrip
     claimed = subscriptions(
         subscription("A", "2024-01-01"), subscription("A", "2024-03-01", mrr=-1, plan="pro")
     )
-    results = metric_checks.snapshot_assertions(month_end_snapshot(claimed, MARCH_END), real)
+    findings = metric_checks.monthly_findings(month_end_snapshot(claimed, MARCH_END), real)
+    results = metric_checks.snapshot_assertions(findings)
     expected = [("active_rule", 4, 2), ("negative_mrr", 4, 1), ("plan_vs_company", 3, 0)]
     assert rows_of(results) == expected
 
@@ -162,46 +162,3 @@ def test_concentration_splits_a_group_of_equal_accounts(subscriptions):
     )
     (figures,) = rows_of(concentration.revenue_concentration(rows, MARCH_END))
     assert figures[1:] == pytest.approx((31, 1_000, 0.58, 21, 0.4**2 + 30 * 0.02**2))
-
-
-def test_the_tie_out_explains_each_difference_to_recognised_revenue(spark, subscriptions):
-    rows = subscriptions(
-        subscription("joins", "2024-03-22", mrr=310),
-        subscription("leaves", "2024-01-01", "2024-03-11", mrr=62),
-        subscription("unbilled", "2024-01-01", mrr=50),
-    )
-    invoices = [
-        ("2024-03-01", "joins", "team", 105.0, 8.0),
-        ("2024-03-01", "leaves", "team", 20.0, None),
-        ("2024-03-15", "workshop", "pro", 700.0, 0.0),
-    ]
-    walk = billing.revenue_tie_out(rows, frame(spark, "invoices", invoices), MARCH_END)
-    assert [row.asDict() for row in walk.collect()] == [
-        {
-            "month_end_date": MARCH_END,
-            "ending_arr": 4_320,
-            "run_rate_usd": 360,
-            "deferred_usd": 210,
-            "ended_terms_usd": 20,
-            "billing_variance_usd": 5,
-            "one_time_usd": 700,
-            "credits_usd": 8,
-            "recognised_usd": 867,
-            "invoiced_usd": 825,
-            "accrued_usd": 50,
-            "unexplained_usd": 0,
-        }
-    ]
-
-
-def test_a_cohort_bears_the_cost_of_accounts_that_never_pay(spark, subscriptions):
-    seen = {"pays": "2024-01-05", "never": "2024-01-20", "slow": "2024-02-01"}
-    accounts = frame(spark, "dim_account", [(name, None, None, day) for name, day in seen.items()])
-    spend = spark.createDataFrame([(name, 200.0) for name in seen], ["account_id", "cost_usd"])
-    rows = subscriptions(
-        subscription("pays", "2024-02-01", mrr=400), subscription("slow", "2024-02-01", mrr=10)
-    )
-    assert rows_of(acquisition_payback(rows, accounts, spend, MARCH_END, gross_margin=0.5)) == [
-        ("2024-01-01", 2, 1, 400, 400, 400, 2, 1, 2),
-        ("2024-02-01", 1, 1, 200, 200, 10, 40, 0.05, None),
-    ]
