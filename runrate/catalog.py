@@ -20,6 +20,7 @@ from runrate.plans import (
     preparation,
     product,
     quality,
+    refresh,
     retention,
     revenue,
     store,
@@ -28,10 +29,12 @@ from runrate.plans import (
 )
 from runrate.sources.inputs import Inputs
 from runrate.sources.schemas import BASE_TABLES
+from runrate.sources.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
 
 AREAS = (
+    refresh,
     loading,
     marts,
     revenue,
@@ -98,3 +101,10 @@ def register_views(
         job = JOBS[name]
         dated = {"report_date": report_date} if "report_date" in settings_of(job) else {}
         job(spark, data_dir, **dated).createOrReplaceTempView(name)
+
+
+def register_published(spark: SparkSession, warehouse_dir: str) -> None:
+    """Make every table of a warehouse available to ``spark.sql`` by its name, as it stands now."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for name in warehouse.names():
+        warehouse.read(name).createOrReplaceTempView(name)

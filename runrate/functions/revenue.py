@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MRR = "estimated_monthly_mrr_usd"
 
 
-def is_active(day: date, *, cancel_day_counts: bool = False) -> Column:
+def is_active(day: date | Column, *, cancel_day_counts: bool = False) -> Column:
     """Whether a subscription is in force on ``day``. By default its cancel day is excluded."""
     cancel = F.col("cancel_date")
     not_ended = cancel >= day if cancel_day_counts else cancel > day

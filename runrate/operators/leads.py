@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_of, first_of_month, midnight
+from runrate.operators.activation import account_flags
 from runrate.operators.ledger import paid_dates
 from runrate.operators.signups import early_events
 from runrate.vocabulary import METERED_EVENTS, SIGNUP, SUBSCRIBE_CLICK, WON
 
 WINDOW_DAYS = 28
 USES_TO_QUALIFY = 3
+CONVERSION_DAYS = 90
 SIGNALS = (SUBSCRIBE_CLICK, *METERED_EVENTS)
 
 
@@ -63,22 +65,9 @@ def conversion_to_paid(events: DataFrame, subscriptions: DataFrame) -> DataFrame
 
     Accounts that were already paying before their signup are left out.
     """
-    name, days = F.col("name"), F.col("days")
-    clicks, uses = F.count_if(name == SUBSCRIBE_CLICK), F.count_if(name.isin(*METERED_EVENTS))
-    # The signup lies in its own window, which keeps the accounts that show no signal.
-    accounts = (
-        early_events(events, "account_id", (SIGNUP, *SIGNALS), WINDOW_DAYS)
-        .groupBy("account_id")
-        .agg(
-            date_of(F.min("window_start")).alias("signup_date"),
-            ((clicks > 0) | (uses >= USES_TO_QUALIFY)).alias("is_pql"),
-        )
-    )
-    days_to_paid = F.when(days <= 90, days)
+    days_to_paid = F.col("days_to_paid")
     return (
-        accounts.join(paid_dates(subscriptions), "account_id", "left")
-        .withColumn("days", F.datediff("paid_date", "signup_date"))
-        .where(days.isNull() | (days >= 0))
+        _with_conversion(_lead_flags(events), subscriptions)
         .groupBy(first_of_month("signup_date").alias("cohort_month"), "is_pql")
         .agg(
             F.count("*").alias("accounts"),
@@ -89,6 +78,33 @@ def conversion_to_paid(events: DataFrame, subscriptions: DataFrame) -> DataFrame
     )
 
 
+def outcomes_by_activation(
+    accounts: DataFrame, events: DataFrame, subscriptions: DataFrame
+) -> DataFrame:
+    """Per signup month, how often activated and other accounts qualify and pay within 90 days.
+
+    Accounts without a signup or first-seen date, or that were paying before it, are left out.
+    """
+    once = accounts.groupBy("account_id").agg(F.min("first_seen_date").alias("first_seen_date"))
+    flags = (
+        account_flags(once, events)
+        .where(F.col("signup_date").isNotNull())
+        .join(_lead_flags(events).drop("signup_date"), "account_id", "left")
+    )
+    everyone, qualified, converted = F.count("*"), F.count_if("is_pql"), F.count("days_to_paid")
+    return (
+        _with_conversion(flags, subscriptions)
+        .groupBy(first_of_month("signup_date").alias("signup_month"), "activated")
+        .agg(
+            everyone.alias("accounts"),
+            qualified.alias("pql_accounts"),
+            converted.alias("converted_90d"),
+            (qualified / everyone).alias("pql_rate"),
+            (converted / everyone).alias("conversion_rate"),
+        )
+    )
+
+
 def sales_follow_up(events: DataFrame, opportunities: DataFrame, days: int) -> DataFrame:
     """Per month of qualifying, the leads for which sales opened a deal within ``days``, and won it.
 
@@ -112,3 +128,28 @@ def sales_follow_up(events: DataFrame, opportunities: DataFrame, days: int) -> D
             F.avg("wait").alias("avg_days_to_deal"),
         )
     )
+
+
+def _lead_flags(events: DataFrame) -> DataFrame:
+    """The ``signup_date`` of each account that has signed up, and whether it ``is_pql``."""
+    name = F.col("name")
+    clicks, uses = F.count_if(name == SUBSCRIBE_CLICK), F.count_if(name.isin(*METERED_EVENTS))
+    # The signup lies in its own window, which keeps the accounts that show no signal.
+    return (
+        early_events(events, "account_id", (SIGNUP, *SIGNALS), WINDOW_DAYS)
+        .groupBy("account_id")
+        .agg(
+            date_of(F.min("window_start")).alias("signup_date"),
+            ((clicks > 0) | (uses >= USES_TO_QUALIFY)).alias("is_pql"),
+        )
+    )
+
+
+def _with_conversion(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The accounts not paying before their ``signup_date``; converts have ``days_to_paid``."""
+    days = F.datediff("paid_date", "signup_date")
+    return (
+        accounts.join(paid_dates(subscriptions), "account_id", "left")
+        .where(days.isNull() | (days >= 0))
+        .withColumn("days_to_paid", F.when(days <= CONVERSION_DAYS, days))
+    )

@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.operators import activation, engagement, funnels, leads
+from runrate.operators import activation, engagement, funnels, leads, sessions
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
+from runrate.sources.splits import Split
 from runrate.sources.warehouse import Warehouse
 
 
@@ -40,6 +41,13 @@ def activation_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return activation.sliced_rates(flags, accounts, inputs["subscriptions"])
 
 
+def activation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether activated accounts qualify as leads and start paying more often than others."""
+    inputs = Inputs(spark, data_dir)
+    accounts, events = inputs["dim_account"], inputs["product_events"]
+    return leads.outcomes_by_activation(accounts, events, inputs["subscriptions"])
+
+
 def user_retention_cohorts(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -94,3 +102,14 @@ def feature_use_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly use of each feature by the plan that the account held on the day."""
     inputs = Inputs(spark, data_dir)
     return engagement.feature_use(inputs["product_events"], inputs["subscriptions"])
+
+
+def user_sessions_build(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, gap_minutes: int = 30
+) -> DataFrame:
+    """Publish ``user_sessions`` by month: how often, how long and how broadly people work."""
+    events = Inputs(spark, data_dir, verify=True)["product_events"]
+    by_month = Split.by_month("session_month", "session_start")
+    table = Warehouse(spark, output_dir).table("user_sessions", by_month)
+    rows = sessions.user_sessions(events, gap_minutes)
+    return table.replace(rows, gather=True).drop(by_month.name)

@@ -11,7 +11,7 @@ from runrate.plans.shared_sql import (
     month_start,
     rounded,
 )
-from runrate.vocabulary import EVENT_NAMES
+from runrate.vocabulary import EVENT_NAMES, FEATURES
 
 
 def _rate_columns(digits: int) -> str:
@@ -160,3 +160,31 @@ SELECT {month_start("d")} AS event_month, coalesce(held, 'none') AS plan_id,
        count(DISTINCT account_id) AS accounts
 FROM attributed GROUP BY 1, 2, 3
 """
+
+ACTIVATION_OUTCOMES = f"""
+WITH {ACCOUNT_FLAGS}, {LEAD_MOMENTS},
+earliest AS (SELECT DISTINCT ON (account_id) * FROM account_flags ORDER BY signup_date NULLS LAST),
+payers AS (
+    SELECT account_id, min(start_date) AS paid_date FROM subscriptions
+    WHERE estimated_monthly_mrr_usd > 0 GROUP BY 1)
+SELECT {month_start("signup_date")} AS signup_month, activated, count(*) AS accounts,
+       count(qualified) AS pql_accounts,
+       count(*) FILTER (paid_date - signup_date <= 90) AS converted_90d,
+       pql_accounts / accounts AS pql_rate, converted_90d / accounts AS conversion_rate
+FROM earliest LEFT JOIN moments USING (account_id) LEFT JOIN payers USING (account_id)
+WHERE signup_date <= coalesce(paid_date, signup_date) GROUP BY 1, 2
+"""
+
+USER_SESSIONS_BUILD = f"""
+WITH {FOLDED_EVENTS},
+marked AS (
+    SELECT *, coalesce(t > lag(t) OVER timeline + INTERVAL 30 MINUTE, true) AS opens
+    FROM folded WHERE user_id IS NOT NULL WINDOW timeline AS (PARTITION BY user_id ORDER BY t)),
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY t)::INT AS session_number
+    FROM marked)
+SELECT user_id, session_number, min(t) AS session_start, max(t) AS session_end,
+       min(account_id) AS account_id, count(*) AS event_count,
+       (count(DISTINCT name) FILTER (name IN {FEATURES}))::INT AS features_used
+FROM numbered GROUP BY 1, 2
+"""

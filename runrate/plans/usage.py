@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.operators import usage
+from runrate.operators import incidents, usage
 from runrate.plans import REPORT_DATE
 from runrate.sources.inputs import Inputs
 from runrate.sources.splits import Split
@@ -59,3 +59,20 @@ def pre_churn_signals(
 def api_error_streaks(spark: SparkSession, data_dir: str, *, min_days: int = 3) -> DataFrame:
     """Runs of consecutive days on which an account suffered API errors."""
     return usage.error_streaks(Inputs(spark, data_dir)["usage_daily"], min_days)
+
+
+def service_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_accounts: int = 5,
+    factor: float = 3,
+    baseline_days: int = 28,
+    min_baseline_days: int = 7,
+) -> DataFrame:
+    """Runs of days on which API errors hit far more accounts than usual, and what was at stake."""
+    inputs = Inputs(spark, data_dir)
+    rule = incidents.AlarmRule(min_accounts, factor, baseline_days, min_baseline_days)
+    return incidents.incident_report(
+        inputs["usage_daily"], inputs["subscriptions"], inputs["tickets"], rule
+    )

@@ -1,6 +1,6 @@
 """The results of :mod:`runrate.plans.usage`, stated in SQL."""
 
-from runrate.plans.shared_sql import FOLDED_EVENTS, MRR_TODAY, TODAY, active, cents
+from runrate.plans.shared_sql import FOLDED_EVENTS, MRR_TODAY, TERMS, TODAY, active, cents
 
 USAGE_ROLLUP_DAILY = f"""
 WITH {FOLDED_EVENTS}
@@ -64,3 +64,29 @@ SELECT d.account_id, streak_start, max(usage_date) AS streak_end, count(*) AS er
 FROM error_dates d ASOF JOIN starts s ON d.account_id = s.account_id AND usage_date >= streak_start
 GROUP BY 1, 2 HAVING count(*) >= 3
 """
+
+SERVICE_INCIDENTS = f"""
+WITH {TERMS},
+daily AS (
+    SELECT usage_date AS d, count(DISTINCT account_id) AS reporting,
+           count(DISTINCT account_id) FILTER (api_error_flag) AS failing
+    FROM usage_daily GROUP BY 1),
+alarms AS (
+    SELECT a.d, a.failing / a.reporting AS share
+    FROM daily a JOIN daily b ON a.d - b.d BETWEEN 1 AND 28
+    WHERE a.failing >= 5 GROUP BY a.d, a.failing, a.reporting
+    HAVING count(*) >= 7 AND a.failing * sum(b.reporting) > 3 * sum(b.failing) * a.reporting),
+incidents AS (
+    SELECT min(d) AS incident_start, max(d) AS incident_end, max(share) AS peak_error_share
+    FROM (SELECT *, d - row_number() OVER (ORDER BY d)::INT AS run FROM alarms) GROUP BY run),
+hit AS (
+    SELECT DISTINCT incident_start AS began, account_id FROM incidents
+    JOIN usage_daily ON api_error_flag AND usage_date BETWEEN incident_start AND incident_end)
+SELECT *, (SELECT count(*) FROM hit WHERE began = incident_start) AS accounts_hit,
+       (SELECT coalesce(sum(amount), 0) / 100 FROM hit JOIN terms USING (account_id)
+        WHERE began = incident_start AND {active("began")}) AS mrr_hit,
+       (SELECT count(DISTINCT ticket_id) FROM hit JOIN tickets USING (account_id)
+        WHERE began = incident_start AND category = 'bug'
+          AND opened_date BETWEEN began AND incident_end) AS bug_tickets
+FROM incidents
+"""

@@ -4,15 +4,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from runrate.bootstrap import create_lookup_tables
-from runrate.catalog import JOBS
+from runrate.catalog import JOBS, register_published
 from runrate.plans import REPORT_DATE
 from runrate.plans.loading import base_tables_load
 from runrate.plans.marts import closed_mart_build, revenue_mart_build
 from runrate.plans.preparation import date_spine
 from runrate.plans.quality import mrr_assertions_run
+from runrate.plans.refresh import warehouse_refresh
 from runrate.plans.revenue import mrr_as_of_company, mrr_month_end_account
 from runrate.sources.inputs import Inputs
-from runrate.sources.schemas import SchemaMismatch
+from runrate.sources.schemas import BASE_TABLES, SchemaMismatch
 from runrate.sources.warehouse import Warehouse
 from tests.support import (
     arrow_table,
@@ -64,6 +65,23 @@ def test_a_load_writes_nothing_if_a_column_is_missing_or_mistyped(spark, tmp_pat
     assert not (tmp_path / "warehouse").exists()
 
 
+@pytest.mark.parametrize("found", ["missing", "string"])
+def test_a_load_fails_if_any_one_file_of_a_table_is_wrong(spark, tmp_path, found):
+    whole = arrow_table("subscriptions", [subscription("A", "2024-01-01", "2024-02-01")])
+    wrong = whole.drop_columns("cancel_date")
+    if found == "string":
+        wrong = wrong.append_column("cancel_date", whole["cancel_date"].cast("string"))
+    for name in BASE_TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+        parts = [whole, wrong, whole] if name == "subscriptions" else [arrow_table(name, [])] * 2
+        for number, part in enumerate(parts):
+            pq.write_table(part, tmp_path / f"{name}.parquet" / f"part {number}.parquet")
+    with pytest.raises(SchemaMismatch, match=f"cancel_date .* is {found} in .*1.parquet"):
+        base_tables_load(spark, str(tmp_path), output_dir=str(tmp_path / "warehouse"))
+    assert not (tmp_path / "warehouse").exists()
+    assert Inputs(spark, str(tmp_path), verify=True).tables(set(BASE_TABLES) - {"subscriptions"})
+
+
 def test_lookup_tables_are_created_once_and_a_load_leaves_them_alone(spark, empty_dir, tmp_path):
     create_lookup_tables(Warehouse(spark, str(tmp_path)), REPORT_DATE)
     create_lookup_tables(Warehouse(spark, str(tmp_path)), REPORT_DATE, lookback_days=1)
@@ -91,6 +109,25 @@ def test_the_revenue_mart_publishes_each_metric_once(spark, awkward_dir, tmp_pat
     negative = warehouse.read("mrr_month_end_account").where("monthly_recurring_revenue < 0")
     assert rows_of(warehouse.read("negative_mrr")) == rows_of(negative) != []
     assert "months fail a check" in caplog.text
+    assert "2025-09-30" in warehouse.table("mrr_movements").splits()
+
+    by_path = str(tmp_path / "mrr_month_end_account")
+    found = mrr_assertions_run(spark, awkward_dir, snapshot_path=by_path).where("violations > 0")
+    assert rows_of(found, "check_name", "violations") == [("negative_mrr", negative.count())]
+
+
+def test_a_refresh_survives_a_stop_and_is_readable_by_name(spark, awkward_dir, tmp_path, caplog):
+    with stopped_at("pql_accounts"):
+        warehouse_refresh(spark, awkward_dir, output_dir=str(tmp_path))
+    figures = warehouse_refresh(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_matches_sql(figures, awkward_dir, "warehouse_refresh")
+    assert "violations of negative_mrr" in caplog.text
+
+    session = spark.newSession()
+    register_published(session, str(tmp_path))
+    for name in ("nrr_monthly", "plan_mix", "activation_7d_account", "pql_accounts"):
+        assert rows_of(session.table(name)) == rows_of(JOBS[name](spark, str(tmp_path))) != []
+    assert not session.table("subscriptions_rejected").isEmpty()
 
 
 def test_the_calendar_mart_publishes_each_metric_once(spark, awkward_dir, tmp_path):
@@ -113,6 +150,7 @@ def test_the_calendar_mart_publishes_each_metric_once(spark, awkward_dir, tmp_pa
         ("subscriptions_build", "priced_subscriptions"),
         ("tickets_build", "keyed_tickets"),
         ("usage_rollup_daily", "usage_rollup_daily"),
+        ("user_sessions_build", "user_sessions"),
     ],
 )
 def test_a_build_replaces_its_table(spark, awkward_dir, tmp_path, job, table):
