@@ -9,7 +9,7 @@ from runrate.catalog import JOBS
 from runrate.operators.frames import lookup
 from runrate.operators.intervals import events_in_windows, overlay
 from runrate.operators.keys import with_sequence_key
-from tests.support import configured, operators_of, plan_of
+from tests.support import configured, operators_of, plan_of, recorded_writes
 
 # Makes a few megabytes behave as terabytes do: nothing is broadcast and a hot partition is split.
 AS_IF_LARGE = {
@@ -48,6 +48,67 @@ def test_scans_and_shuffles_of_the_main_jobs(spark, awkward_dir, name, scans, sh
     assert (operators.count("Scan"), operators.count("Exchange")) == (scans, shuffles)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans", "shuffles"),
+    [
+        ("revenue_mart_build", "subscriptions", 4, 7),
+        ("mrr_assertions_run", "subscriptions", 4, 14),
+        ("feature_use_by_plan", "product_events", 1, 9),
+        ("user_sessions_build", "product_events", 1, 3),
+        ("service_incidents", "usage_daily", 1, 6),
+    ],
+)
+def test_scans_and_shuffles_of_all_steps(spark, awkward_dir, name, table, scans, shuffles):
+    with recorded_writes() as steps:
+        steps.append(JOBS[name](spark, awkward_dir))
+    plans = "".join(map(plan_of, steps))
+    assert len(re.findall(rf"Location: .*/{table}\.parquet", plans)) == scans
+    assert sum(operators_of(step).count("Exchange") for step in steps) <= shuffles
+
+
+@pytest.fixture(scope="module")
+def hot_dir(spark, tmp_path_factory):
+    """90,000 product and web events of one day, a third of them by one user and account."""
+    folder = tmp_path_factory.mktemp("hot")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS key",
+        "if(id < 3000, 0, pmod(xxhash64(id), 4) + 1) AS step",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 0.1 SECOND AS ts",
+    )
+    names = "array('signup', 'project_create', 'paywall_view', 'subscribe_click', 'job_run')"
+    rows.selectExpr(
+        "ts AS event_timestamp",
+        "string(key) AS account_id",
+        "string(key) AS user_id",
+        f"{names}[step] AS event_name",
+    ).write.parquet(f"{folder}/product_events.parquet")
+    kind = "array('view', 'view', 'click', 'purchase', 'click')[step] AS event_type"
+    rows.selectExpr("ts", "key AS user_id", kind).write.parquet(f"{folder}/events.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["product_funnel", "store_event_funnel"])
+def test_a_funnel_splits_its_hot_user(spark, hot_dir, name):
+    with configured(spark, AS_IF_LARGE):
+        funnel = JOBS[name](spark, hot_dir)
+        assert funnel.toArrow().num_rows == 1
+        assert "skew=true" in plan_of(funnel)
+
+
+@pytest.mark.parametrize(
+    ("name", "is_split"), [("stream_activation_7d", False), ("stream_pql_alerts", True)]
+)
+def test_a_stream_reduces_or_splits_its_hot_account(spark, hot_dir, name, is_split):
+    with configured(spark, AS_IF_LARGE), recorded_writes() as steps:
+        JOBS[name](spark, hot_dir)
+        (logged,) = (step for step in steps if "event_month" in step.columns)
+        rows, plan = logged.toArrow().num_rows, plan_of(logged).partition("Initial Plan")[0]
+    if is_split:
+        assert "skew=true" in plan
+    else:
+        assert rows <= 3_000 and plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     plan = plan_of(JOBS["mrr_as_of_company"](spark, awkward_dir))
     assert "LessThanOrEqual(start_date,2025-08-30)" in plan
