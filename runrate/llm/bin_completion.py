@@ -124,7 +124,7 @@ class BinCompletion:
                     yield (size,) * copies + rest
 
     def _is_dominated(self, others: Bin, waste: int) -> bool:
-        """Whether an item outside the bin fits in place of some of ``others``, and is no smaller."""
+        """Whether an item outside the bin fits in place of some ``others``, and is no smaller."""
         inside = Counter((*others, self._sizes[-1]))
         sums, of_several = {0}, set()
         for size in others:

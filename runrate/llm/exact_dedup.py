@@ -143,7 +143,8 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
         .groupBy(*_CONTENT)
         .agg(best["keep_id"].alias("keep_id"), (-best["seniority"] < len(snapshots)).alias("known"))
     )
-    unique = marked.where(~in_doubt).withColumns({"keep_id": F.col("doc_id"), "known": F.lit(False)})
+    on_their_own = {"keep_id": F.col("doc_id"), "known": F.lit(False)}
+    unique = marked.where(~in_doubt).withColumns(on_their_own)
     decided = stack(unique, lookup(suspects, owners, _CONTENT, "inner"))
     return decided.select("doc_id", "digest", "text_sha256", "keep_id", "known")
 

@@ -53,8 +53,8 @@ def pack_pieces(
     packing is optimal if they suffice, and never worse than best fit. Rows of equal length are
     placed in their input order, which is staged and so survives the loss of an executor.
     """
-    others = pieces.drop("sequence_id", "offset")
-    keyed = stage(others.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    keyed = stage(rows.withColumn("key", F.monotonically_increasing_id()))
     groups = max(1, math.ceil(keyed.count() / group_size))
 
     def pack(group: pa.Table) -> pa.Table:
@@ -86,12 +86,13 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

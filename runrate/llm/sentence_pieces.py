@@ -81,13 +81,14 @@ def load_piece_model(path: str | Path) -> PieceModel:
     character_map = CharacterMap(rules.precompiled_charsmap)
     if not _segments_by_word(model, character_map):
         raise ValueError(f"{path} has pieces that span words or bypass normalisation")
-    no_rules = NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False)
-    bare = ModelProto(pieces=model.pieces, trainer_spec=model.trainer_spec, normalizer_spec=no_rules)
+    plain = NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False)
+    bare = ModelProto(pieces=model.pieces, trainer_spec=model.trainer_spec, normalizer_spec=plain)
+    sizes = [1 if each.type == each.BYTE else _size(each.piece) for each in model.pieces]
     return PieceModel(
         SentencePieceProcessor(model_proto=model.SerializeToString()),
         Normaliser(character_map, rules.add_dummy_prefix, rules.remove_extra_whitespaces),
         SentencePieceProcessor(model_proto=bare.SerializeToString()),
-        np.array([1 if each.type == each.BYTE else _size(each.piece) for each in model.pieces], "i4"),
+        np.array(sizes, np.int32),
     )
 
 

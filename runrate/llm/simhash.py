@@ -85,9 +85,9 @@ def spanning_links(
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect two values of ``fingerprint`` just if a chain of links does.
 
-    A crowded cell is cut into tiles of about ``tile_rows`` points, and each pair of tiles is searched
-    on its own, so no task holds a crowded cell and no link is missed. Tasks return spanning forests
-    instead of all pairs. Narrow segments make the bound tight and the cells small.
+    A crowded cell is cut into tiles of about ``tile_rows`` points, and each pair of tiles is
+    searched on its own, so no task holds a crowded cell and no link is missed. Tasks return
+    spanning forests instead of all pairs. Narrow segments make the bound tight and the cells small.
     """
     if segment_bits not in (2, 4, 8) or not 0 <= max_distance < _BITS // segment_bits:
         raise ValueError("segments need 2, 4 or 8 bits, and must outnumber the distance")

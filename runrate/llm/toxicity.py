@@ -150,7 +150,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, its chance of being toxic as ``score``, and the ``passages`` behind it.
+    """Each row's ``doc_id``, its chance of being toxic as ``score``, and its toxic ``passages``.
 
     A passage has ``start`` and exclusive ``end`` in code points, its ``log_odds`` and its
     ``surprise``. A text without any, like an empty or null one, gets the model's lowest score.
@@ -159,7 +159,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return found.select("doc_id", model.probability(F.col("passages")).alias("score"), "passages")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below ``threshold``."""
     return documents.where(model.probability(text_column(model.passages, _PASSAGES)) < threshold)
 
@@ -183,9 +185,10 @@ def _token_counts(sample: DataFrame) -> DataFrame:
         .groupBy("token", "toxic", F.hash("before", "after"))
         .agg(F.when(F.min("fold") == F.max("fold"), F.min("fold")).otherwise(-1).alias("only_in"))
     )
+    is_toxic = F.col("toxic") == 1
     counted = (F.col("only_in") != fold for fold in range(_FOLDS + 1))
     counts = (
-        F.struct(F.count_if(rows).alias("seen"), F.count_if(rows & (uses.toxic == 1)).alias("toxic"))
+        F.struct(F.count_if(rows).alias("seen"), F.count_if(rows & is_toxic).alias("toxic"))
         for rows in counted
     )
     per_token = stage(uses.groupBy("token").agg(F.array(*counts).alias("counts")))

@@ -55,10 +55,11 @@ def test_a_batch_against_several_snapshots(spark, tmp_path, monkeypatch):
     sealed = {"january": [(1, "a"), (2, "b"), (3, None)], "february": [(4, "b"), (5, "c")]}
     for name, rows in sealed.items():
         Snapshot(spark, name).seal(documents(spark, rows), str(tmp_path / name))
-    batch = documents(spark, [(6, "b"), (7, "c"), (8, "c"), (9, "d"), (10, "d"), (11, "e"), (12, "")])
+    batch = documents(spark, list(enumerate(["b", "c", "c", "d", "d", "e", ""], start=6)))
     decided = match_batch(batch, [Snapshot(spark, name) for name in sealed])
-    assert set(bag(decided.where("known"), "doc_id", "keep_id")) == {(6, 2), (7, 5), (8, 5), (12, 3)}
-    assert set(bag(decided.where("NOT known"), "doc_id", "keep_id")) == {(9, 10), (10, 10), (11, 11)}
+    kept_as = decided.select("doc_id", "keep_id")
+    assert set(bag(kept_as.where("known"))) == {(6, 2), (7, 5), (8, 5), (12, 3)}
+    assert set(bag(kept_as.where("NOT known"))) == {(9, 10), (10, 10), (11, 11)}
     with pytest.raises(FileExistsError):
         Snapshot(spark, "march").seal(batch, str(tmp_path / "january"))
 

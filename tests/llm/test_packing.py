@@ -19,8 +19,9 @@ def fewest_bins(sizes, capacity):
     """The optimum by dynamic programming over subsets: bins used and the load of the last."""
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
-        before = ((*best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1)
-        best.append(min((n, load + s) if load + s <= capacity else (n + 1, s) for n, load, s in before))
+        last = ((*best[subset ^ 1 << at], s) for at, s in enumerate(sizes) if subset >> at & 1)
+        ways = ((n, load + s) if load + s <= capacity else (n + 1, s) for n, load, s in last)
+        best.append(min(ways))
     return best[-1][0]
 
 
@@ -58,7 +59,8 @@ def test_a_search_that_runs_out_of_steps_still_packs_everything(steps):
 def test_groups_share_no_sequence_and_equal_rows_are_spread_over_them(spark):
     lengths = [5, 4, 3, 3, 3, 2] * 100
     pieces = spark.createDataFrame([(None, n) for n in lengths], "doc_id long, length int")
-    sequences = sequence_lengths(pack_pieces(pieces.selectExpr("*", "1 AS key"), 10, group_size=150))
+    packed = pack_pieces(pieces.selectExpr("*", "1 AS key"), 10, group_size=150)
+    sequences = sequence_lengths(packed)
     assert sum(sequences) == sum(lengths) and max(sequences) == 10
     assert len(sequences) <= 204
 

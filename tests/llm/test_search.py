@@ -40,8 +40,8 @@ def test_unusable_and_repeated_rows_and_fewer_candidates_than_k(spark):
     rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (None, [1.0, 1.0]), (3, None)]
     rows += [(4, [None, 1.0]), (5, [math.nan, 1.0]), (6, [1.0, -math.inf])]
     vectors = quantise(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 256)
-    score = 128 * 256 - 256
-    assert bag(top_inner_products(vectors, vectors, 5)) == {(1, 1, 2, score): 1, (2, 1, 1, score): 1}
+    found, score = top_inner_products(vectors, vectors, 5), 128 * 256 - 256
+    assert bag(found) == {(1, 1, 2, score): 1, (2, 1, 1, score): 1}
 
 
 def test_empty_tables(spark):

@@ -33,10 +33,15 @@ def variant(folder, rules, tidy=True, prefix=True, byte_fallback=True):
 
 @pytest.mark.parametrize(
     "settings_of_model",
-    [("identity", False), ("nmt_nfkc",), ("nmt_nfkc_cf", False, False), ("nfkc", True, True, False)],
+    [
+        {"rules": "identity", "tidy": False},
+        {"rules": "nmt_nfkc"},
+        {"rules": "nmt_nfkc_cf", "tidy": False, "prefix": False},
+        {"rules": "nfkc", "byte_fallback": False},
+    ],
 )
 def test_ids_and_spans_equal_the_librarys(tmp_path, settings_of_model):
-    path = variant(tmp_path, *settings_of_model)
+    path = variant(tmp_path, **settings_of_model)
     model, library = load_piece_model(path), SentencePieceProcessor(model_file=str(path))
     characters = st.sampled_from("   \n\t\x00\x01\xa0\u3000aAe\u0329\u0301ﬁ㍿ｶﾞ¨ß▁😀𓀀각")
 
@@ -46,7 +51,8 @@ def test_ids_and_spans_equal_the_librarys(tmp_path, settings_of_model):
         columns = (column.to_pylist() for column in model.encode(pa.array(texts), False, False))
         for text, ids, begins, ends in zip(texts, *columns):
             expected = library.encode_as_offset_mapping(text)
-            in_bytes = [tuple(len(text[:at].encode()) for at in span) for span in expected["offsets"]]
+            spans = expected["offsets"]
+            in_bytes = [tuple(len(text[:at].encode()) for at in span) for span in spans]
             assert (ids, list(zip(begins, ends))) == (expected["ids"], in_bytes)
 
     check()

@@ -32,7 +32,8 @@ def groups_of(values, links):
 
 
 @pytest.mark.parametrize(
-    "distance, segment_bits, tile_rows", [(4, 2, 2048), (4, 2, 2), (4, 8, 16), (7, 4, 30), (1, 2, 9)]
+    "distance, segment_bits, tile_rows",
+    [(4, 2, 2048), (4, 2, 2), (4, 8, 16), (7, 4, 30), (1, 2, 9)],
 )
 def test_no_link_is_lost_by_any_grids_or_tiles(spark, distance, segment_bits, tile_rows):
     draw = random.Random(distance)
@@ -65,8 +66,8 @@ def test_the_report_matches_a_comparison_of_all_pairs(spark, tmp_path):
     def component(value):
         return min(row[0] for row, other in zip(rows, prints) if other in groups[value])
 
-    expected = Counter((row[0], f"{value:016x}", component(value)) for row, value in zip(rows, prints))
-    assert bag(near_duplicates(spark, folder_with(tmp_path, rows))) == expected
+    expected = ((row[0], f"{value:016x}", component(value)) for row, value in zip(rows, prints))
+    assert bag(near_duplicates(spark, folder_with(tmp_path, rows))) == Counter(expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -71,5 +71,6 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_held_out_precision_and_recall(spark, large_dir):
     scores = toxicity_scores(spark, large_dir).where("held_out")
-    outcomes = bag(scores.join(read_table(spark, large_dir, "labels"), "doc_id"), "toxic", "predicted")
+    labelled = scores.join(read_table(spark, large_dir, "labels"), "doc_id")
+    outcomes = bag(labelled, "toxic", "predicted")
     assert outcomes[1, 1] > 9 * max(outcomes[0, 1], outcomes[1, 0])
