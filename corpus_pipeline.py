@@ -2,11 +2,14 @@
 
 A stage takes a session, the documents that its predecessor kept and the input folder. All but the
 last return the columns they were given, extra ones included, and no rows for no rows. A null text
-counts as empty.
+counts as empty. From the command line::
+
+    python corpus_pipeline.py run <input folder> --export <output folder>
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.cli import main
 from runrate.llm.credentials import redact_secrets
 from runrate.llm.exact_dedup import drop_exact_duplicates
 from runrate.llm.packing import pack_pieces
@@ -57,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
