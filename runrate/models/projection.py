@@ -48,8 +48,8 @@ def plan_moves(subscriptions: DataFrame, through: date, months: int) -> DataFram
 def project_states(moves: DataFrame, months_ahead: int) -> DataFrame:
     """Expected accounts per state when the counted :func:`plan_moves` repeat month after month.
 
-    Each round carries all months known so far forward by the matrix of moves, and squares that
-    matrix in the same join. The months double with every round, so two years take five.
+    Each pass carries all months known so far forward by the matrix of moves, and squares that
+    matrix in the same join. The months double with every pass, so two years take five.
     """
     moves = stage(moves)
     moved, count = F.col("next_state").isNotNull(), F.col("count")
