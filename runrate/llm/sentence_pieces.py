@@ -6,6 +6,7 @@ The lengths of the pieces place them in the normalised text, and the alignment t
 the source. Nothing is shuffled.
 """
 
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,18 +23,22 @@ from runrate.llm.texts import map_words, offsets_of, text_column
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A model as a whole, its normaliser and segmenter apart, and the bytes in each piece."""
+    """A model as a whole, and its normaliser and segmenter apart.
+
+    ``sizes`` are the bytes in each piece. No piece joins a word to one of the ``word_ends``.
+    """
 
     library: SentencePieceProcessor
     normaliser: Normaliser
     segmenter: SentencePieceProcessor
     sizes: np.ndarray
+    word_ends: bytes
 
     def encode(self, texts: pa.StringArray, add_bos: bool, add_eos: bool) -> list[pa.ListArray]:
         """Three lists per text: the ids, and where their source bytes begin and end."""
         sources = texts.cast(pa.binary()).to_pylist()
         normals, alignments = zip(*map(self.normaliser.normalise, sources))
-        pieces = map_words(pa.array(normals, pa.string()), self._segment)
+        pieces = map_words(pa.array(normals, pa.string()), self._segment, self.word_ends)
         bounds = pieces.offsets.to_numpy()
         ids, sizes = (column.to_numpy() for column in pieces.values.flatten())
 
@@ -84,11 +89,13 @@ def load_piece_model(path: str | Path) -> PieceModel:
     plain = NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False)
     bare = ModelProto(pieces=model.pieces, trainer_spec=model.trainer_spec, normalizer_spec=plain)
     sizes = [1 if each.type == each.BYTE else _size(each.piece) for each in model.pieces]
+    joins_marks = any(re.search(r"[a-z][,.]|.\n", each.piece) for each in model.pieces)
     return PieceModel(
         SentencePieceProcessor(model_proto=model.SerializeToString()),
         Normaliser(character_map, rules.add_dummy_prefix, rules.remove_extra_whitespaces),
         SentencePieceProcessor(model_proto=bare.SerializeToString()),
         np.array(sizes, np.int32),
+        b"\n,." if model.trainer_spec.byte_fallback and not joins_marks else b"",
     )
 
 

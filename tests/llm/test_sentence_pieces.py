@@ -43,7 +43,7 @@ def variant(folder, rules, tidy=True, prefix=True, byte_fallback=True):
 def test_ids_and_spans_equal_the_librarys(tmp_path, settings_of_model):
     path = variant(tmp_path, **settings_of_model)
     model, library = load_piece_model(path), SentencePieceProcessor(model_file=str(path))
-    characters = st.sampled_from("   \n\t\x00\x01\xa0\u3000aAe\u0329\u0301ﬁ㍿ｶﾞ¨ß▁😀𓀀각")
+    characters = st.sampled_from("   \n\t\x00\x01\xa0\u3000a,.Ae\u0329\u0301ﬁ㍿ｶﾞ¨ß▁😀𓀀각")
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.text(characters, max_size=20) | st.text(), min_size=1, max_size=4))
