@@ -1,8 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import re
-import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 def scratch_location(spark: SparkSession) -> str:
     """A new, unused path that every executor can reach.
 
-    The setting may be left out only in a session that is one process and has no executors.
+    A cluster must have the setting. A session that is one process may leave it out, and then works
+    under Spark's warehouse folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root and not re.fullmatch(r"local(\[.*])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{(root or _single_process_root()).rstrip('/')}/runrate-{uuid4().hex}"
-
-
-@cache
-def _single_process_root() -> str:
-    return tempfile.mkdtemp(prefix="runrate-")
+    if not root:
+        if not re.fullmatch(r"local(\[.*])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    return f"{root.rstrip('/')}/runrate-{uuid4().hex}"
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
