@@ -85,7 +85,7 @@ def test_batches_may_come_reversed_repeated_and_after_a_stop(spark, warehouse, a
     assert_matches_sql(store.subscriptions(), awkward_dir, "subscriptions_upsert")
 
     others = changes.where("change_type NOT IN ('upsert', 'delete')").distinct()
-    assert rows_of(warehouse.read("ignored_changes")) == rows_of(others) != []
+    assert rows_of(warehouse.read("ignored_changes"), *others.columns) == rows_of(others) != []
 
 
 def test_a_batch_of_changes_touches_no_stored_subscription_until_compaction(spark, warehouse):
