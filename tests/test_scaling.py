@@ -9,16 +9,7 @@ from runrate.catalog import JOBS
 from runrate.operators.frames import lookup
 from runrate.operators.intervals import events_in_windows, overlay
 from runrate.operators.keys import with_sequence_key
-from tests.support import configured, operators_of, plan_of, recorded_writes
-
-# Makes a few megabytes behave as terabytes do: nothing is broadcast and a hot partition is split.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import AS_IF_LARGE, configured, operators_of, plan_of, recorded_writes
 
 
 @pytest.fixture
