@@ -12,6 +12,8 @@ groups to leave out. More groups give more and finer grids, and the same links.
 """
 
 import math
+import re
+from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -32,6 +34,8 @@ _BITS = 64
 _HASH_SEED = 42
 _MAX_GRIDS = 256
 _BUNDLE_ROWS = 8192
+# Up to 64 KiB of a text, and the rest of the word in which they end.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def fingerprint_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -122,11 +126,24 @@ def spanning_links(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+    votes, count = np.zeros(_BITS, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS)
+        votes, count = votes + bits.sum(axis=0, dtype=np.uint32), count + len(hashes)
+    return int(np.packbits(2 * votes > count).view(np.int64)[0])
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, a stretch of the text at a time, so that a long text needs little memory."""
+    carried, too_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = carried + stretch[0].lower().split()
+        yield map(b" ".join, zip(*(words[at:] for at in range(length))))
+        carried = words[max(0, len(words) - length + 1) :]
+        too_short &= len(words) < length
+    if too_short and carried:
+        yield [b" ".join(carried)]
 
 
 def _embedding(segment_bits: int) -> Column:

@@ -91,20 +91,24 @@ class ToxicityModel:
 
     def passages(self, texts: pa.StringArray) -> pa.ListArray:
         """Each text's significant segments: those that chance would give it less than once."""
-        found = []
-        for text, (tokens, segments) in zip(texts, self.lexicon.scan(texts)):
-            passages, spans = [], None
-            for first, stop, score in segments:
-                if (surprise := self.law.surprise(score, math.log(tokens))) > 0:
-                    spans = spans or [token.span() for token in _TOKEN.finditer(text.as_py())]
-                    passages.append((spans[first][0], spans[stop - 1][1], score, surprise))
-            found.append(passages)
+        found = [self._locate(text, *scan) for text, scan in zip(texts, self.lexicon.scan(texts))]
         return pa.array(found, pa.list_(_ARROW_PASSAGE))
 
     def probability(self, passages: Column) -> Column:
         """The chance that a text with these passages is toxic."""
         return 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(passages["surprise"])))
 
+    def _locate(self, text: pa.StringScalar, tokens: int, segments: list[Segment]) -> list[tuple]:
+        surprises = {each: self.law.surprise(each.score, math.log(tokens)) for each in segments}
+        significant = [each for each in segments if surprises[each] > 0]
+        ends = {at for each in significant for at in (each.first, each.stop - 1)}
+        numbered = enumerate(_TOKEN.finditer(text.as_py())) if ends else ()
+        match = {at: token for at, token in numbered if at in ends}
+        return [
+            (match[each.first].start(), match[each.stop - 1].end(), each.score, surprises[each])
+            for each in significant
+        ]
+
 
 def train_toxicity_model(
     documents: DataFrame,
