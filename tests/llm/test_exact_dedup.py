@@ -17,7 +17,7 @@ from runrate.llm.fuse_filter import FuseFilter
 from runrate.llm.queries import exact_duplicates
 from runrate.llm.queries_sql import EXACT_DUPLICATES
 from tests.llm.corpus import bag, documents, odd_rows
-from tests.support import assert_same_table
+from tests.support import AS_IF_LARGE, assert_same_table, configured, plan_of
 
 
 def groups_by_sql(table):
@@ -64,6 +64,17 @@ def test_a_batch_against_several_snapshots(spark, tmp_path, monkeypatch):
         Snapshot(spark, "march").seal(batch, str(tmp_path / "january"))
 
 
+def test_a_hot_text_is_split_and_the_snapshot_is_joined_in_its_buckets(spark, tmp_path):
+    snapshot = Snapshot(spark, "hot").seal(documents(spark, [(-1, "0")]), str(tmp_path))
+    batch = spark.range(60_000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    # Copies compress so well that they stand out, and fill several tasks, only if those are small.
+    small_tasks = {"spark.sql.shuffle.partitions": "100", "spark.sql.files.maxPartitionBytes": "1m"}
+    with configured(spark, AS_IF_LARGE | small_tasks):
+        decided = match_batch(batch, [snapshot])
+        assert decided.toArrow()["keep_id"].to_pylist().count(-1) == 20_000
+        assert "skew=true" in plan_of(decided) and "Bucketed: true" in plan_of(decided)
+
+
 def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     rows = [(1, "a"), (2, "a"), (2, "a"), (3, ""), (4, None), (None, "a"), (None, "b"), (1, "c")]
     kept = drop_exact_duplicates(documents(spark, rows))
