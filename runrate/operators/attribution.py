@@ -26,7 +26,7 @@ def source_returns(
         "account_id", "opportunity_id", or_else("source", UNKNOWN).alias("source")
     ).agg(F.min("created_date").alias("created_date"))
     touches = stage(
-        deals.join(customers, "account_id")
+        lookup(deals, customers, ["account_id"], "inner")
         .where(F.col("created_date") <= F.col("paid_date"))
         .groupBy(*customers.columns, "source")
         .count()

@@ -32,7 +32,8 @@ def verified_files(spec: TableSpec, stored: DataFrame) -> DataFrame:
                 if name in schema.names:
                     stored_type = schema.field(name).type
                     found = from_arrow_type(stored_type, prefer_timestamp_ntz=True).simpleString()
-                if found != kind:
+                # A partition column lies in the names of the folders instead.
+                if found != kind and f"/{name}=" not in path:
                     problem = f"{name} should be {kind} but is {found} in {uri}"
                     yield pa.record_batch({"problem": [problem]})
 
