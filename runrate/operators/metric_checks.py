@@ -28,8 +28,6 @@ from runrate.vocabulary import REGIONS, SEGMENTS
 _AMOUNT = "monthly_recurring_revenue"
 _FINDINGS = ("checked", "negative_mrr", "active_rule")
 
-RECONCILIATION = ("month_end_date", "company_total_mrr", "plan_total_mrr", "difference_mrr")
-
 
 def plan_reconciliation(snapshot: DataFrame) -> DataFrame:
     """Per month end of a snapshot, in date order: the company total, the sum of the plan totals

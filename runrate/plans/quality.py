@@ -17,7 +17,6 @@ from runrate.plans import REPORT_DATE
 from runrate.session import side_by_side
 from runrate.sources.inputs import Inputs
 from runrate.sources.schemas import BASE_TABLES, TABLES
-from runrate.sources.scratch import stage
 from runrate.sources.warehouse import Warehouse, read_path
 
 # The facts that should have rows on every day, and the column that dates each.
@@ -40,7 +39,7 @@ def mrr_assertions_run(
     """Check month-end snapshots for negative MRR, plan totals and the active rule.
 
     Both of the library's snapshots are checked, or else the table at ``snapshot_path``, published
-    or plain Parquet. Each one's monthly company and plan totals are published as
+    or plain Parquet. Each one's company and plan totals and violations per month are published as
     ``<snapshot>_reconciliation``.
     """
     inputs, warehouse = Inputs(spark, data_dir, verify=True), Warehouse(spark, output_dir)
@@ -55,10 +54,9 @@ def mrr_assertions_run(
         }
 
     def check(name: str, snapshot: DataFrame) -> DataFrame:
-        findings = stage(metric_checks.monthly_findings(snapshot, subscriptions))
-        listing = findings.select(*metric_checks.RECONCILIATION).orderBy("month_end_date")
-        warehouse.publish(f"{name}_reconciliation", listing)
-        results = metric_checks.snapshot_assertions(findings)
+        findings = metric_checks.monthly_findings(snapshot, subscriptions).orderBy("month_end_date")
+        published = warehouse.publish(f"{name}_reconciliation", findings)
+        results = metric_checks.snapshot_assertions(published)
         return results.select(F.lit(name).alias("snapshot_name"), "*")
 
     return stack(*side_by_side(spark, *(partial(check, *item) for item in to_check.items())))

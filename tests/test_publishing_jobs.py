@@ -172,4 +172,5 @@ def test_assertions_run_on_a_given_snapshot_and_list_its_months(spark, awkward_d
     settings = {"output_dir": warehouse.location, "snapshot_path": path}
     found = mrr_assertions_run(spark, awkward_dir, **settings)
     assert rows_of(found.where("violations > 0"), "check_name") == [("negative_mrr",)]
-    assert_matches_sql(warehouse.read("given_reconciliation"), awkward_dir, "qa_plan_vs_company")
+    listing = warehouse.read("given_reconciliation").drop("checked", "negative_mrr", "active_rule")
+    assert_matches_sql(listing, awkward_dir, "qa_plan_vs_company")
