@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
+_WORDS_AT_ONCE = 1 << 15
 # The characters beyond ASCII that a tokenizer may take for white space, and their last two bytes.
 _WIDE_SPACES = (*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e", "▁")
 _ENDS_SPACE = np.zeros((256, 256), bool)
@@ -36,6 +37,7 @@ def text_column(
         for texts in batches:
             for rows in slices(pc.binary_length(texts).to_numpy(), slice_bytes):
                 yield compute(texts[rows].cast(pa.string()))
+                _release_memory()
 
     return per_text(whole_text())
 
@@ -80,17 +82,13 @@ def map_words(
     space, and otherwise only after a letter from a to z.
     """
     data, offsets = utf8_of(texts)
-    ends_word = np.zeros((256, 256), bool)
-    for mark in b" " + also_before:
-        after = slice(ord("!"), None) if mark <= ord(" ") else slice(ord("a"), ord("z") + 1)
-        ends_word[after, mark] = True
-    cuts = np.flatnonzero(data[1:] <= max(b" " + also_before)) + 1
-    cuts = cuts[ends_word[data[cuts - 1], data[cuts]]]
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[cuts[~_ENDS_SPACE[data[cuts - 2], data[cuts - 1]]]] = is_bound[offsets] = True
-    bounds = np.flatnonzero(is_bound)
+    bounds = _word_bounds(data, offsets, also_before)
     words = binary_array(data, bounds).view(pa.string()).dictionary_encode()
-    lists = convert(words.dictionary.to_pylist()).take(words.indices)
+    shares = range(0, max(1, len(words.dictionary)), _WORDS_AT_ONCE)
+    converted = [convert(words.dictionary.slice(at, _WORDS_AT_ONCE).to_pylist()) for at in shares]
+    _release_memory()
+    lists = pa.concat_arrays(converted).take(words.indices)
+    _release_memory()
     return pa.ListArray.from_arrays(lists.offsets.take(bounds.searchsorted(offsets)), lists.values)
 
 
@@ -108,3 +106,20 @@ def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
         .join(keys.distinct(), "key")
         .select("row.*")
     )
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, also_before: bytes) -> np.ndarray:
+    ends_word = np.zeros((256, 256), bool)
+    for mark in b" " + also_before:
+        after = slice(ord("!"), None) if mark <= ord(" ") else slice(ord("a"), ord("z") + 1)
+        ends_word[after, mark] = True
+    cuts = np.flatnonzero(data[1:] <= max(b" " + also_before)) + 1
+    cuts = cuts[ends_word[data[cuts - 1], data[cuts]]]
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[cuts[~_ENDS_SPACE[data[cuts - 2], data[cuts - 1]]]] = is_bound[offsets] = True
+    return np.flatnonzero(is_bound).astype(np.int32)
+
+
+def _release_memory() -> None:
+    """Arrow keeps the buffers it has outgrown for itself, where numpy cannot reuse them."""
+    pa.default_memory_pool().release_unused()
