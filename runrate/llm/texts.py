@@ -98,8 +98,8 @@ def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     Both together identify a row even where its id is null or used twice. Repeated rows collapse
     before the one shuffle of the texts, and the join reuses that shuffle.
     """
-    keys = chosen.select(F.struct("doc_id", "digest").alias("key"))
-    key = F.struct("doc_id", text_digest().alias("digest")).alias("key")
+    keys = chosen.select(F.concat_ws(":", "digest", "doc_id").alias("key"))
+    key = F.concat_ws(":", text_digest(), "doc_id").alias("key")
     return (
         documents.select(key, F.struct("*").alias("row"))
         .dropDuplicates(["key"])
