@@ -2,8 +2,9 @@
 
 A snapshot keeps its distinct texts in a bucketed table, with static binary fuse filters over their
 digests. A batch first sends only its digests to the filters. The positives are joined to the
-buckets, where the bytes decide; the snapshot's texts are never shuffled again. Digests that repeat
-within the batch are grouped by their bytes separately. No decision rests on a hash alone.
+buckets, where the bytes decide. Digests that repeat within the batch are grouped by their bytes
+separately. No decision rests on a hash alone. A snapshot's texts are not shuffled again, unless a
+session has more shuffle partitions than the one that sealed it.
 
 Texts are equal if they are the same bytes. A null text equals the empty one.
 """

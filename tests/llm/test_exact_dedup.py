@@ -14,10 +14,10 @@ from runrate.llm.exact_dedup import (
     match_batch,
 )
 from runrate.llm.fuse_filter import FuseFilter
-from runrate.llm.queries import exact_duplicates
+from runrate.llm.queries import exact_duplicates, read_table
 from runrate.llm.queries_sql import EXACT_DUPLICATES
 from tests.llm.corpus import bag, documents, odd_rows
-from tests.support import AS_IF_LARGE, assert_same_table, configured, plan_of
+from tests.support import AS_IF_LARGE, assert_same_table, configured, operators_of, plan_of
 
 
 def groups_by_sql(table):
@@ -65,11 +65,11 @@ def test_a_batch_against_several_snapshots(spark, tmp_path, monkeypatch):
 
 
 def test_a_hot_text_is_split_and_the_snapshot_is_joined_in_its_buckets(spark, tmp_path):
-    snapshot = Snapshot(spark, "hot").seal(documents(spark, [(-1, "0")]), str(tmp_path))
     batch = spark.range(60_000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
     # Copies compress so well that they stand out, and fill several tasks, only if those are small.
-    small_tasks = {"spark.sql.shuffle.partitions": "100", "spark.sql.files.maxPartitionBytes": "1m"}
+    small_tasks = {"spark.sql.shuffle.partitions": "60", "spark.sql.files.maxPartitionBytes": "1m"}
     with configured(spark, AS_IF_LARGE | small_tasks):
+        snapshot = Snapshot(spark, "hot").seal(documents(spark, [(-1, "0")]), str(tmp_path))
         decided = match_batch(batch, [snapshot])
         assert decided.toArrow()["keep_id"].to_pylist().count(-1) == 20_000
         assert "skew=true" in plan_of(decided) and "Bucketed: true" in plan_of(decided)
@@ -81,5 +81,11 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     assert bag(kept) == bag(documents(spark, [(2, "a"), (4, None), (None, "b"), (1, "c")]))
 
 
+def test_keeping_rows_shuffles_each_side_once(spark, sample_dir):
+    kept = drop_exact_duplicates(read_table(spark, sample_dir, "documents"))
+    with configured(spark, AS_IF_LARGE):
+        assert operators_of(kept).count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     assert exact_duplicate_groups(documents(spark, [])).isEmpty()
