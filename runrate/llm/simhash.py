@@ -64,14 +64,8 @@ def near_duplicate_groups(
     searched once, however many rows have them.
     """
     rows = stage(fingerprint_documents(documents, shingle_words))
-    classes = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(spanning_links(classes, max_distance))
-    members = stage(
-        classes.join(labels.toDF("fingerprint", "component"), "fingerprint", "left").withColumn(
-            "component", F.coalesce("component", "fingerprint")
-        )
-    )
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    members = stage(_linked_classes(rows, max_distance))
+    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = lookup(members, smallest, ["component"], "inner").select("fingerprint", "component_id")
     return lookup(rows, named, ["fingerprint"], "inner").select(*rows.columns, "component_id")
 
@@ -79,9 +73,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each group, once even if it is repeated."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return keep_rows(documents, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Exactly one row of each group: that with the smallest ``doc_id``, where null comes last.
+
+    Among different texts with the same id, or without any, the smallest digest decides.
+    """
+    members = _linked_classes(fingerprint_documents(documents, shingle_words), max_distance)
+    return keep_rows(documents, _first_rows(members, "component"))
 
 
 def spanning_links(
@@ -125,6 +122,20 @@ def spanning_links(
     )
 
 
+def _linked_classes(rows: DataFrame, max_distance: int) -> DataFrame:
+    """The first row of each ``fingerprint``, with a ``component`` that the linked ones share."""
+    classes = stage(_first_rows(rows, "fingerprint"))
+    labels = connected_components(spanning_links(classes, max_distance))
+    labelled = classes.join(labels.toDF("fingerprint", "component"), "fingerprint", "left")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _first_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The ``doc_id`` and ``digest`` of the row that stands for each value of a key."""
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
+    return rows.groupBy(key).agg(first).select(key, "first.doc_id", "first.digest")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     votes, count = np.zeros(_BITS, np.int64), 0
     for shingles in _shingles(text, shingle_words):

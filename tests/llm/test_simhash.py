@@ -78,5 +78,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept) == bag(documents(spark, [rows[1], rows[4], *rows[-2:]]))
 
 
+def test_near_copies_that_share_an_id_or_have_none_leave_one_row(spark):
+    texts = {7: prose(5, 2000), None: prose(6, 2000)}
+    rows = [(doc_id, text + end) for doc_id, text in texts.items() for end in ("", " ", " more")]
+    first, second = (drop_near_duplicates(documents(spark, each)) for each in (rows, rows[::-1]))
+    assert bag(first, "doc_id") == {(7,): 1, (None,): 1}
+    assert bag(first) == bag(second)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
