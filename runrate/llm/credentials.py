@@ -58,7 +58,7 @@ SHAPES = (
     Shape("access", "identifier", False, r"(AKIA[A-Z0-9]{14,})"),
     Shape("hex", "secret", False, r"([0-9a-f]{16,})"),
     Shape("short", "secret", True, _ASSIGNMENT, lambda value: 4 <= len(value) < 12),
-    Shape("opaque", "secret", True, r"(?:^|[\s\"'=:,])([A-Za-z0-9+/]{32,}=*)", _looks_random),
+    Shape("opaque", "secret", True, r"(?:^|[\t-\r \"'=:,])([A-Za-z0-9+/]{32,}=*)", _looks_random),
     Shape("urlpass", "secret", True, r"://[\w.%-]*:([^\s@/\[]{3,64})@"),
     Shape("urluser", "identifier", True, r"://([\w.%-]+):[^\s@/]{3,64}@"),
     Shape("user", "identifier", True, rf"(?i:{_USER_NAMES}){_IS}([\w@.-]{{3,}})"),

@@ -67,6 +67,12 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(text, kinds):
     assert [part.kind for part in find_parts(text)] == kinds
 
 
+def test_a_secret_is_found_after_every_kind_of_white_space(spark):
+    rows = [(n, f"user=alice{space}{OPAQUE}") for n, space in enumerate(" \t\n\v\f\r")]
+    found = scan_secrets(documents(spark, rows)).select(F.array_join("parts.kind", " "))
+    assert bag(found) == {("user opaque",): len(rows)}
+
+
 def test_a_scope_full_of_parts_is_not_joined_pair_by_pair():
     assert len(find_parts("user=alice password=hunter2 " * 30_000)) == 60_000
 
