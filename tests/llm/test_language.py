@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from runrate.llm.byte_network import ByteNetwork
 from runrate.llm.language import identify_languages, train_language_model
+from runrate.llm.model_files import load_language_model, save_language_model
 from runrate.llm.queries import document_languages, read_table
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from tests.support import operators_of
@@ -57,6 +58,12 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert set(undetermined) == {(0, 0), (1, 0), (2, 0), (100, 0)}
 
 
+def test_a_saved_model_predicts_exactly_as_before(spark, model, tmp_path):
+    save_language_model(spark, model, tmp_path)
+    rows, loaded = documents(spark, odd_rows()), load_language_model(spark, tmp_path)
+    assert bag(identify_languages(rows, loaded)) == bag(identify_languages(rows, model))
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("en"))
     untrained = train_language_model(nothing)

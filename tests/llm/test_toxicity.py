@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from runrate.llm.model_files import load_toxicity_model, save_toxicity_model
 from runrate.llm.queries import read_table, toxicity_scores
 from runrate.llm.segments import maximal_segments
 from runrate.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -63,6 +64,13 @@ def test_clean_and_odd_rows_stay_with_all_their_columns(spark, model):
     assert operators_of(score_toxicity(documents(spark, rows), model)).count("ArrowEvalPython") == 1
 
 
+def test_a_saved_model_comes_back_whole_and_is_never_replaced(spark, model, tmp_path):
+    save_toxicity_model(spark, model, tmp_path)
+    with pytest.raises(FileExistsError):
+        save_toxicity_model(spark, model, tmp_path)
+    assert load_toxicity_model(spark, tmp_path) == model
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = train_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert drop_toxic(documents(spark, [(1, "grobble"), (2, None)]), untrained).count() == 2
