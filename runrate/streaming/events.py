@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from runrate.sources.warehouse import Table, Warehouse
 from runrate.streaming.base import StreamJob
 from runrate.vocabulary import EVENT_NAMES
 
+ROWS_PER_TASK = 500_000
+
 
 class EventIngest(StreamJob):
     """Maintains three tables from a stream of raw events.
@@ -25,7 +28,8 @@ class EventIngest(StreamJob):
     counts the rows read per date, so that every row can be accounted for.
 
     A batch is checked for repeats against the splits it touches. These are single days, or with
-    ``monthly``, which suits a low volume, months.
+    ``monthly``, which suits a low volume, months. The check gets a task per ``ROWS_PER_TASK`` rows
+    that it compares, so a larger batch or history takes more tasks, not more memory in each.
     """
 
     name = "accepted_events"
@@ -45,10 +49,11 @@ class EventIngest(StreamJob):
 
         side_by_side(
             batch.sparkSession,
-            partial(extend, self._accepted, self._unseen),
             partial(extend, self._rejected, _rejected),
             partial(extend, self._arrivals, partial(_per_date, name="rows_read")),
         )
+        # Last, because its tasks are sized by the arrivals just counted.
+        extend(self._accepted, self._unseen)
 
     def result(self) -> DataFrame:
         """What became of the rows of each date: rejected, stored or dropped as repeats."""
@@ -66,15 +71,27 @@ class EventIngest(StreamJob):
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         """The distinct valid events of a batch that are not stored yet."""
-        valid = batch.where(_reason().isNull()).withColumn("event_name", _normal_name()).distinct()
+        valid = batch.where(_reason().isNull()).withColumn("event_name", _normal_name())
+        arrived = self._arrivals.read_last_write().agg(*sums("rows_read")).first().rows_read
         if not self._accepted.exists():
-            return valid
+            return _distinct(valid, arrived)
         stored = self._accepted.read(self._accepted.split.values_in(batch))
+        # The joins take over these partitions, so they are sized for the stored rows too.
+        valid = _distinct(valid, arrived + stored.count())
         # Narrowed first, so that the stored rows need no shuffle when the batch is small.
         repeats = stored.join(valid, valid.columns, "left_semi")
         return valid.join(repeats, valid.columns, "left_anti")
 
 
+def _distinct(events: DataFrame, rows: int) -> DataFrame:
+    """Each event once, hashed on all columns into enough partitions for that many rows.
+
+    The shuffle comes first. Before it, a task would hold every distinct event of its input files.
+    """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return events.repartition(max(ceil(rows / ROWS_PER_TASK), cores), *events.columns).distinct()
+
+
 def _normal_name() -> Column:
     return F.lower(F.trim("event_name"))
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -15,10 +16,14 @@ from runrate.streaming.events import EventIngest
 from runrate.streaming.usage import MonthlyUsage
 from tests import awkward_data
 from tests.support import (
+    AS_IF_LARGE,
     arrow_table,
     assert_matches_sql,
+    configured,
     event,
     frame,
+    operators_of,
+    plan_of,
     recorded_writes,
     rows_of,
     stopped_at,
@@ -134,6 +139,25 @@ def test_ingest_stores_an_event_once_and_keeps_rejects_with_their_reason(feed):
     ]
 
 
+def test_ingest_takes_more_tasks_for_a_larger_batch_or_history(spark, feed, monkeypatch):
+    monkeypatch.setattr("runrate.streaming.events.ROWS_PER_TASK", 100, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 10
+    rows = [event("2024-01-01", "job_run", user=f"U{n}") for n in range(100 * tasks)]
+
+    def after(events):
+        feed.deliver("product_events", events)
+        with configured(spark, AS_IF_LARGE), recorded_writes() as written:
+            counts = feed.run(streams.stream_events_ingest)
+        (accepted,) = (step for step in written if {"user_id", "event_date"} <= set(step.columns))
+        operators = operators_of(accepted)
+        assert operators.index("Exchange") < operators.index("HashAggregate")
+        widths = re.findall(r"hashpartitioning\(event_timestamp.*, (\d+)\)", plan_of(accepted))
+        return set(map(int, widths)), rows_of(counts, "rows_stored", "repeats_dropped")
+
+    assert after(rows) == ({tasks}, [(len(rows), 0)])
+    assert after([rows[0], event("2024-01-01", "signup")]) == ({tasks + 1}, [(len(rows) + 1, 1)])
+
+
 def test_a_late_signup_undoes_an_activation_and_can_bring_back_an_older_action(feed):
     def after(*events):
         feed.deliver("product_events", events)
