Shuffle daily usage once in usage_zero_fill

Symptom: usage_zero_fill shuffled about eight times its input.
Evidence: On 0.02 GB nearly every usage row moved twice: 83 MB by account and day for the sums, then 88 MB by account to find the quiet days.
Fix: The sums and the window now share one shuffle by account and block of 64 days, with a start row per block. The number of tasks follows the account-days to generate and the size of the usage.
Effect: at 1 GB of input CPU 530 -> 532 s, shuffle 1.84 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 2940 -> 2047 s, shuffle 10.98 -> 4.78 GB, spill 4.17 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 446 -> 475 s, shuffle 1.55 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -1,6 +1,7 @@
 """Daily and monthly consumption, and the warning signs that show in it."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from runrate.functions.columns import or_else, sums, total
 from runrate.functions.dates import date_of, each_between, first_of_month, month_end, month_number
 from runrate.functions.money import dollars, priced_cents
 from runrate.operators.calendar import calendar_bounds, within_calendar
-from runrate.operators.frames import stack
+from runrate.operators.frames import spread, stack
 from runrate.operators.intervals import consecutive_runs
 from runrate.operators.ledger import account_mrr
 from runrate.operators.terms import month_terms
 from runrate.vocabulary import ERROR_EVENT_PREFIX, METERED_EVENTS, USAGE_PLAN
 
+ACCOUNT_DAYS_PER_TASK = 1_000_000
+
 
 def daily_rollup(events: DataFrame) -> DataFrame:
     """Product events as one row per account and date. The case of event names does not matter."""
@@ -51,20 +54,25 @@ def monthly_rollup(usage: DataFrame) -> DataFrame:
 def zero_filled(usage: DataFrame, accounts: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per listed account and calendar day since it was first seen; quiet days are zeros.
 
-    Only the sparse rows are shuffled. Each then generates the quiet days up to the next one, so
-    the dense table is never joined or moved. An account has at most one row per date throughout.
+    Only the sparse rows are shuffled, once, by account and block of days. Each then generates the
+    quiet days up to the next one, so the dense table is never joined or moved. A hot account is
+    spread over its blocks, and summed to one row per date before the window sees it.
     """
-    opens, closes = calendar_bounds(calendar)
+    opens, closes = map(F.unix_date, calendar_bounds(calendar))
+    # An account starts anew in each of its blocks, so that no block needs the rows of another.
     starts = (
-        accounts.groupBy("account_id")
-        .agg(F.min("first_seen_date").alias("seen"))
-        .select(
-            "account_id", F.greatest("seen", opens).alias("usage_date"), F.lit(True).alias("start")
-        )
+        spread(accounts.groupBy("account_id").agg(F.min("first_seen_date").alias("seen")))
+        .withColumn("first", F.greatest(F.unix_date("seen"), opens))
+        .withColumn("block", each_between(daysets.block("first"), daysets.block(closes)))
+        .withColumn("first", F.greatest("first", daysets.first_day("block")))
+        .select("account_id", "first", F.lit(True).alias("start"))
     )
+    tasks = _filling_tasks(usage, accounts, calendar)
     sparse = (
-        stack(usage, starts)
-        .groupBy("account_id", F.unix_date("usage_date").alias("first"))
+        stack(usage.withColumn("first", F.unix_date("usage_date")), starts)
+        .repartition(tasks, "account_id", daysets.block("first"))
+        .withColumn("block", daysets.block("first"))
+        .groupBy("account_id", "block", "first")
         .agg(
             *sums("billable_units", "feature_events"),
             F.bool_or(or_else("api_error_flag", False)).alias("api_error_flag"),
@@ -72,12 +80,12 @@ def zero_filled(usage: DataFrame, accounts: DataFrame, calendar: DataFrame) -> D
             F.bool_or("start").alias("start"),
         )
     )
-    timeline = Window.partitionBy("account_id").orderBy("first")
+    timeline = Window.partitionBy("account_id", "block").orderBy("first")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = sparse.withColumns(
         {
             "started": F.bool_or("start").over(so_far),
-            "last": F.least(F.lead("first").over(timeline) - 1, F.unix_date(closes)),
+            "last": F.least(F.lead("first").over(timeline) - 1, daysets.last_day("block"), closes),
         }
     )
     given = F.col("day") == F.col("first")
@@ -96,6 +104,16 @@ def zero_filled(usage: DataFrame, accounts: DataFrame, calendar: DataFrame) -> D
     return within_calendar(dense, calendar, "usage_date")
 
 
+def _filling_tasks(usage: DataFrame, accounts: DataFrame, calendar: DataFrame) -> int:
+    """Enough tasks for the days they generate, which Spark cannot foresee, and for the usage.
+
+    A task holds its usage in two aggregates and a sort, so it takes a quarter of an input split.
+    """
+    for_days = ceil(accounts.count() * calendar.count() / ACCOUNT_DAYS_PER_TASK)
+    for_usage = 4 * usage.rdd.getNumPartitions()
+    return max(for_days, for_usage, usage.sparkSession.sparkContext.defaultParallelism)
+
+
 def against_commitment(
     usage: DataFrame, subscriptions: DataFrame, plans: DataFrame, calendar: DataFrame
 ) -> DataFrame:
